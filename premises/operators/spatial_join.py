@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premises.functions import geometry as geo
+from premises.session import shared_dir
 
 # Layers at or under this many exploded cell rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -178,7 +179,7 @@ def nearest_by_layer(points: DataFrame, key: str, specs: list[NearestSpec], poin
     branches = [points.select(F.col(key), F.struct(*[F.col(c) for c in point_cols]).alias("_row"))]
     for spec in specs:
         cands = point_candidates(
-            points.select(key, point), spec.polygons.select(*spec.order, *spec.values, "rings", "_edges", "min_x", "min_y", "max_x", "max_y"),
+            points.select(key, point), spec.polygons.select(*spec.order, *spec.values, "_edges", "min_x", "min_y", "max_x", "max_y"),
             spec.reach, spec.cell_size, point, spec.broadcast_polygons,
         )
         best = F.struct(F.col("distance_m"), *[F.col(c) for c in spec.order], *[F.col(c) for c in spec.values])
@@ -247,3 +248,42 @@ def polygon_pairs_within(
         cands.select(*keep, F.explode(F.array(dist)).alias("distance_m"))
         .where(F.col("distance_m") <= d)
     )
+
+
+def nearest_unbounded(
+    points: DataFrame,
+    key: str,
+    polygons: DataFrame,
+    order: list[str],
+    values: list[str],
+    start_reach: float,
+    cell_size: float,
+    point: str = "point",
+    growth: float = 10.0,
+    max_reach: float = 1.0e8,
+) -> DataFrame:
+    """Nearest polygon at any distance, by an expanding search.
+
+    Round ``k`` searches the points still unresolved within ``start_reach *
+    growth**k``, with a cell size no smaller than that reach so each polygon
+    covers a bounded number of cells. A nearest polygon found within the
+    round's reach is the true nearest, since every closer polygon is also in
+    reach. Returns ``key`` and ``nearest`` (``struct<distance_m, *order,
+    *values>``) for every point with a shape, as long as ``polygons`` is not
+    empty.
+    """
+    shared_dir(points.sparkSession)
+    pending = points.select(key, point).where(F.col(point).isNotNull())
+    found: DataFrame | None = None
+    reach = float(start_reach)
+    if polygons.limit(1).count() == 0:
+        return pending.select(key).withColumn("nearest", F.lit(None)).limit(0)
+    while True:
+        spec = NearestSpec("nearest", polygons, reach, max(cell_size, reach), order, values)
+        near = nearest_by_layer(pending, key, [spec], point)
+        hit = near.where(F.col("nearest").isNotNull()).select(key, "nearest").checkpoint(eager=True)
+        found = hit if found is None else found.unionByName(hit)
+        pending = pending.join(hit.select(key), key, "left_anti").checkpoint(eager=True)
+        if pending.limit(1).count() == 0 or reach >= max_reach:
+            return found
+        reach *= growth
