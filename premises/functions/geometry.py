@@ -275,7 +275,7 @@ def interior_point(rings: Column) -> Column:
             )
         )
         spans = F.transform(
-            F.sequence(F.lit(0), F.size(xs) / 2 - 1),
+            F.sequence(F.lit(0), F.greatest(F.floor(F.size(xs) / 2).cast("int") - 1, F.lit(0))),
             lambda k: F.struct(
                 (F.get(xs, 2 * k + 1) - F.get(xs, 2 * k)).alias("width"),
                 ((F.get(xs, 2 * k + 1) + F.get(xs, 2 * k)) / 2).alias("x"),

@@ -104,7 +104,7 @@ def street_label(full_add: Column | str, unit_type: Column | str, whole_word: bo
         pattern = F.concat(F.lit(r"(?:^|\s)\Q"), ut, F.lit(r"\E(?:\s|$).*$"))
         cut = strip(F.regexp_replace(street, pattern, F.lit("")))
     else:
-        cut = strip(F.substring_index(street, ut, 1))
+        cut = strip(F.call_function("substring_index", street, ut, F.lit(1)))
     street = F.when(is_blank(ut, BLANK_WITH_NONE), street).otherwise(cut)
     street = strip(F.substring_index(street, "#", 1))
     return remove_apostrophes(street)

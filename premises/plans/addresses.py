@@ -168,7 +168,7 @@ LATE_AFTER_SECONDS = 30 * 24 * 3600
 
 def late_address_rows(ap: DataFrame, after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Points loaded more than ``after_seconds`` after their last edit."""
-    lag_us = F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("edited_at"))
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("edited_at"), F.col("loaded_at"))
     return ap.where(lag_us > F.lit(after_seconds * 1_000_000)).select(
         "addr_id", "edited_at", "loaded_at", F.floor(lag_us / F.lit(86_400 * 1_000_000)).cast("long").alias("lag_days")
     )

@@ -23,7 +23,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "premises") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "premises",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A session with the settings the jobs expect; for local runs and tests."""
     builder = (
         SparkSession.builder.master(master)
@@ -31,7 +36,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
+    if checkpoint_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -42,20 +50,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
-    local-mode session without one gets a fresh temporary folder; a cluster
-    session without one is an error, because a machine-local folder is not
-    visible to every executor.
+    Reads ``spark.checkpoint.dir`` (or the folder already set on the
+    context). A local-mode session without one gets a fresh temporary
+    folder; a cluster session without one is an error, because a
+    machine-local folder is not visible to every executor.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
+        sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="premises-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
         sc.setCheckpointDir(folder)
         return folder
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")

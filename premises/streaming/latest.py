@@ -34,11 +34,11 @@ def run_to_sink(
     timeout_s: float | None = None,
 ) -> None:
     """Process everything available in ``source_path`` into ``sink_path`` and stop."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-        .parquet(source_path)
-    )
+    folder, name_filter = _stream_source(spark, source_path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+    if name_filter is not None:
+        reader = reader.option("pathGlobFilter", name_filter)
+    stream = reader.parquet(folder)
     query = (
         transform(stream)
         .writeStream.format("parquet")
@@ -55,6 +55,18 @@ def run_to_sink(
         raise RuntimeError(str(query.exception()))
 
 
+def _stream_source(spark: SparkSession, source_path: str) -> tuple[str, str | None]:
+    """A file source streams a folder. A single table file is streamed as its
+    folder filtered to the file's name, so files added beside it later with
+    other names are not picked up."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return source_path, None
+    return path.getParent().toString(), path.getName()
+
+
 def latest_per_key(df: DataFrame, key: str, order: list[Column], columns: list[str]) -> DataFrame:
     """One row per non-NULL key: the greatest by ``order`` (compared in turn).
 
