@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premises.functions import geometry as geo
+from premises.functions.geometry_sql import bbox_sql, edges_sql, point_polygon_distance_sql, utm_forward_sql
 from premises.functions.projection import from_lon_lat
 from premises.operators.spatial_join import points_within, polygon_pairs_within, prepare_polygons
 from premises.plans.layers import PARCEL_CELL_M, SITE_CELL_M
@@ -191,3 +192,107 @@ def flag_parcels(parcels: DataFrame, areas: DataFrame, distance: float = FLAG_RA
     hit = pairs.select(F.col("l_parcel_id").alias("parcel_id")).distinct().withColumn("_hit", F.lit(True))
     out = parcels.join(hit, "parcel_id", "left")
     return out.withColumn("flagged", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_PG_X, _PG_Y = utm_forward_sql("lon", "lat")
+_WORSHIP_LIST = ", ".join(f"'{v}'" for v in WORSHIP_EXACT)
+_PRIVATE_LIST = ", ".join(f"'{v}'" for v in PRIVATE_ACCESS)
+_PARCEL_BOX = bbox_sql("rings")
+_AREA_BOX = bbox_sql("rings")
+
+# Public playground elements, one row per element, with planar coordinates.
+PUBLIC_PLAYGROUNDS_SQL_CTE = f"""playgrounds AS (
+  SELECT element_id, element_type, name, access, lat, lon, {_PG_X} AS x, {_PG_Y} AS y FROM (
+    SELECT DISTINCT element_id, element_type, tags['name'] AS name, tags['access'] AS access,
+      CASE WHEN element_type = 'node' THEN lat ELSE center.lat END AS lat,
+      CASE WHEN element_type = 'node' THEN lon ELSE center.lon END AS lon
+    FROM osm_elements
+    WHERE element_type IN ('node', 'way') AND tags['leisure'] = 'playground'
+      AND (tags['access'] IS NULL OR tags['access'] NOT IN ({_PRIVATE_LIST}))
+  )
+)"""
+
+# Point sites (site_kind, site_id, site_name, px, py), parcels with edges,
+# site-parcel pairs within 10 m and the flag areas with their rings.
+FLAG_AREAS_SQL_CTES = f"""{PUBLIC_PLAYGROUNDS_SQL_CTE},
+sites AS (
+  SELECT 'church' AS site_kind, place_id AS site_id, name AS site_name, point.x AS px, point.y AS py FROM places
+    WHERE lower(category) LIKE '%{WORSHIP_CONTAINS}%' OR lower(category) IN ({_WORSHIP_LIST})
+  UNION ALL
+  SELECT kind, site_id, site_name, point.x, point.y FROM civic_sites WHERE kind IN ('library', 'school')
+  UNION ALL
+  SELECT 'playground', element_id, name, x, y FROM playgrounds
+),
+parcel_geo AS (
+  SELECT parcel_id, county_name, rings, {edges_sql('rings')} AS e,
+    {_PARCEL_BOX['min_x']} AS min_x, {_PARCEL_BOX['min_y']} AS min_y, {_PARCEL_BOX['max_x']} AS max_x, {_PARCEL_BOX['max_y']} AS max_y
+  FROM parcels WHERE rings IS NOT NULL AND len(flatten(rings)) > 0
+),
+site_parcels AS (
+  SELECT * FROM (
+    SELECT s.site_kind, s.site_id, s.site_name, p.parcel_id, p.county_name, p.rings,
+      {point_polygon_distance_sql('p.e', 's.px', 's.py')} AS distance_m
+    FROM sites s JOIN parcel_geo p
+      ON s.px BETWEEN p.min_x - {SITE_PARCEL_REACH_M} AND p.max_x + {SITE_PARCEL_REACH_M}
+     AND s.py BETWEEN p.min_y - {SITE_PARCEL_REACH_M} AND p.max_y + {SITE_PARCEL_REACH_M}
+  ) WHERE distance_m <= {SITE_PARCEL_REACH_M}
+),
+areas AS (
+  SELECT site_kind, site_id, parcel_id, site_name, county_name AS county, CAST({FLAG_RADIUS_M} AS DOUBLE) AS radius_m, rings FROM site_parcels
+  UNION ALL
+  SELECT 'park', park_id, CAST(NULL AS BIGINT), name, county, CAST({FLAG_RADIUS_M} AS DOUBLE), rings FROM parks
+    WHERE rings IS NOT NULL AND len(flatten(rings)) > 0
+),
+area_geo AS (
+  SELECT site_kind, site_id, parcel_id, {edges_sql('rings')} AS e,
+    {_AREA_BOX['min_x']} AS min_x, {_AREA_BOX['min_y']} AS min_y, {_AREA_BOX['max_x']} AS max_x, {_AREA_BOX['max_y']} AS max_y
+  FROM areas
+)"""
+
+
+def area_distances_sql(name: str, points: str, key: str, reach: float = POINT_FLAG_REACH_M) -> str:
+    """CTE ``<name>`` (key, site_kind, site_id, parcel_id, d): every point of
+    the ``points`` CTE (key, px, py) and flag area within ``reach``."""
+    d = point_polygon_distance_sql("a.e", "p.px", "p.py")
+    return f"""{name} AS (
+  SELECT * FROM (
+    SELECT p.{key}, a.site_kind, a.site_id, a.parcel_id, {d} AS d
+    FROM {points} p JOIN area_geo a
+      ON p.px BETWEEN a.min_x - {reach} AND a.max_x + {reach} AND p.py BETWEEN a.min_y - {reach} AND a.max_y + {reach}
+  ) WHERE d <= {reach}
+)"""
+
+
+PLACES_OF_WORSHIP_SQL = f"""
+SELECT place_id, name, category FROM places
+WHERE lower(category) LIKE '%{WORSHIP_CONTAINS}%' OR lower(category) IN ({_WORSHIP_LIST})
+"""
+
+INGEST_OSM_PLAYGROUNDS_SQL = f"""
+WITH {PUBLIC_PLAYGROUNDS_SQL_CTE}
+SELECT element_id, element_type, name, access, lat, lon FROM playgrounds
+"""
+
+PLAYGROUND_PROJECTED_POINTS_SQL = f"""
+WITH {PUBLIC_PLAYGROUNDS_SQL_CTE}
+SELECT element_id, x, y FROM playgrounds
+"""
+
+SITE_PARCEL_MATCHES_SQL = f"""
+WITH {FLAG_AREAS_SQL_CTES}
+SELECT site_kind, site_id, parcel_id, distance_m FROM site_parcels
+"""
+
+BUILD_FLAG_AREAS_SQL = f"""
+WITH {FLAG_AREAS_SQL_CTES}
+SELECT site_kind, site_id, parcel_id, site_name, county, radius_m FROM areas
+"""
+
+FLAG_AREA_BUFFERS_SQL = f"""
+WITH {FLAG_AREAS_SQL_CTES}
+SELECT site_kind, site_id, parcel_id, min_x - {FLAG_RADIUS_M} AS min_x, min_y - {FLAG_RADIUS_M} AS min_y,
+  max_x + {FLAG_RADIUS_M} AS max_x, max_y + {FLAG_RADIUS_M} AS max_y
+FROM area_geo
+"""

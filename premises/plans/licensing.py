@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premises.functions import text
+from premises.functions.geometry_sql import point_polygon_distance_sql, strip_sql, utm_inverse_sql
 from premises.functions.projection import to_lon_lat
 from premises.operators.spatial_join import (
     NearestSpec,
@@ -22,7 +23,15 @@ from premises.operators.spatial_join import (
     sized_broadcast,
 )
 from premises.plans import flags
-from premises.plans.layers import BOUNDARY_CELL_M, POINT_TOLERANCE_M, SITE_CELL_M, boundary_layer
+from premises.plans.layers import (
+    BOUNDARY_CELL_M,
+    POINT_TOLERANCE_M,
+    SITE_CELL_M,
+    boundary_geometry_sql,
+    boundary_layer,
+    nearest_boundary_sql,
+    points_sql,
+)
 
 # License-type dimension rows above this count are not broadcast.
 CODE_TABLE_BROADCAST_ROWS = 100_000
@@ -282,3 +291,169 @@ def license_address_geocode_check(licenses: DataFrame, address_points: DataFrame
     d = F.sqrt((F.col("lx") - F.col("ax")) ** 2 + (F.col("ly") - F.col("ay")) ** 2)
     nearest = joined.groupBy("lic_id").agg(F.min(d).alias("nearest_m"))
     return nearest.where(F.col("nearest_m") > far_m)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_LIC_TYPE = f"upper(substr({strip_sql('lic_number')}, 1, 2))"
+_LIC_POINTS = points_sql("licenses", "lic_id")
+_LON, _LAT = utm_inverse_sql("point.x", "point.y")
+
+_DECODED_CTE = f"""decoded AS (
+  SELECT l.*, t.description AS lic_descr, t.license_group AS lic_group, t.renew_on AS renew_date,
+    t.compliance_needed AS comp_needed
+  FROM (SELECT *, {_LIC_TYPE} AS lic_type FROM licenses) l LEFT JOIN license_types t ON t.type_code = l.lic_type
+)"""
+
+LICENSE_TYPE_DECODE_SQL = f"""
+WITH {_DECODED_CTE}
+SELECT lic_id, lic_type, lic_descr, lic_group, renew_date, comp_needed FROM decoded
+"""
+
+UNKNOWN_LICENSE_CODES_SQL = f"""
+WITH typed AS (SELECT lic_id, lic_number, {_LIC_TYPE} AS lic_type FROM licenses)
+SELECT lic_id, lic_number, CAST(NULL AS VARCHAR) AS lic_type, 'no_number' AS reason FROM typed WHERE lic_number IS NULL
+UNION ALL
+SELECT lic_id, lic_number, lic_type, 'unknown_code' FROM typed
+WHERE lic_number IS NOT NULL AND NOT EXISTS (SELECT 1 FROM license_types t WHERE t.type_code = typed.lic_type)
+"""
+
+DUPLICATE_LICENSE_NUMBERS_SQL = f"""
+SELECT upper({strip_sql('lic_number')}) AS lic_key, count(*) AS rows, list_sort(list(lic_id)) AS lic_ids
+FROM licenses WHERE lic_number IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+RENEWAL_CALENDAR_SQL = f"""
+WITH {_DECODED_CTE}
+SELECT renew_date, lic_group, count(*) AS licenses, count(DISTINCT lic_number) AS distinct_numbers
+FROM decoded GROUP BY renew_date, lic_group
+"""
+
+_ZONE_CTES = f"pts AS ({_LIC_POINTS}),\n{nearest_boundary_sql('zone', 'pts', 'lic_id', 'zone')}"
+_COUNTY_CTES = nearest_boundary_sql("county", "pts", "lic_id", "county")
+
+ASSIGN_ZONES_SQL = f"""
+WITH {_ZONE_CTES}
+SELECT l.lic_id,
+  CASE WHEN z.boundary_id IS NULL THEN '' ELSE z.b_name END AS comp_zone,
+  CASE WHEN z.boundary_id IS NULL THEN '' ELSE z.b_group END AS comp_group
+FROM licenses l LEFT JOIN zone z ON z.lic_id = l.lic_id
+"""
+
+ASSIGN_ADDRESS_SYSTEMS_SQL = f"""
+WITH pts AS ({_LIC_POINTS}),
+{nearest_boundary_sql('grid', 'pts', 'lic_id', 'address_grid')}
+SELECT l.lic_id, CASE WHEN g.boundary_id IS NULL THEN '' ELSE g.b_name END AS city
+FROM licenses l LEFT JOIN grid g ON g.lic_id = l.lic_id
+"""
+
+ZONE_LICENSE_SUMMARY_SQL = f"""
+WITH {_ZONE_CTES}, {_DECODED_CTE}
+SELECT CASE WHEN z.boundary_id IS NULL THEN '' ELSE z.b_name END AS comp_zone,
+  CASE WHEN z.boundary_id IS NULL THEN '' ELSE z.b_group END AS comp_group,
+  count(*) AS licenses, count(*) FILTER (WHERE d.comp_needed = 'yes') AS needing_compliance
+FROM decoded d LEFT JOIN zone z ON z.lic_id = d.lic_id
+GROUP BY 1, 2
+"""
+
+COUNTY_LICENSE_SUMMARY_SQL = f"""
+WITH pts AS ({_LIC_POINTS}), {_COUNTY_CTES}, {_DECODED_CTE}
+SELECT CASE WHEN c.boundary_id IS NULL THEN '' ELSE c.b_name END AS county, d.lic_group, count(*) AS licenses
+FROM decoded d LEFT JOIN county c ON c.lic_id = d.lic_id
+GROUP BY 1, 2
+"""
+
+PENDING_LICENSE_BACKLOG_SQL = f"""
+WITH pts AS ({_LIC_POINTS}), {_COUNTY_CTES}
+SELECT l.lic_id, c.boundary_id IS NULL AS stuck
+FROM licenses l LEFT JOIN county c ON c.lic_id = l.lic_id
+WHERE l.county IS NULL OR l.county IN ('', ' ')
+"""
+
+_ZONE_ALL = f"""zones AS ({boundary_geometry_sql('zone')}),
+zone_dist AS (
+  SELECT p.lic_id, z.boundary_id, z.name, {point_polygon_distance_sql('z.e', 'p.px', 'p.py')} AS d
+  FROM pts p CROSS JOIN zones z
+)"""
+
+LICENSES_OUTSIDE_ZONES_SQL = f"""
+WITH pts AS ({_LIC_POINTS}), {_ZONE_ALL}
+SELECT lic_id, name AS nearest_zone, d AS nearest_m FROM (
+  SELECT *, row_number() OVER (PARTITION BY lic_id ORDER BY d, boundary_id) AS rn FROM zone_dist
+) WHERE rn = 1 AND d > {POINT_TOLERANCE_M}
+"""
+
+LICENSES_ON_ZONE_EDGES_SQL = f"""
+WITH pts AS ({_LIC_POINTS}), {_ZONE_ALL}
+SELECT lic_id, count(*) AS zones, arg_min(name, (d, boundary_id)) AS chosen
+FROM zone_dist WHERE d <= {POINT_TOLERANCE_M}
+GROUP BY lic_id HAVING count(*) >= 2
+"""
+
+_AREA_CTES = f"""{flags.FLAG_AREAS_SQL_CTES},
+pts AS ({_LIC_POINTS}),
+{flags.area_distances_sql('near_areas', 'pts', 'lic_id')},
+flag_pick AS (
+  SELECT lic_id, site_kind AS category FROM (
+    SELECT *, row_number() OVER (PARTITION BY lic_id ORDER BY d, site_kind) AS rn FROM near_areas
+  ) WHERE rn = 1
+)"""
+
+LICENSES_NEAR_SITES_SQL = f"""
+WITH {_AREA_CTES}
+SELECT lic_id, site_kind, site_id, parcel_id, d AS distance_m FROM (
+  SELECT *, row_number() OVER (PARTITION BY lic_id ORDER BY d, site_kind, site_id, parcel_id NULLS FIRST) AS rn
+  FROM near_areas
+) WHERE rn = 1
+"""
+
+LICENSES_PER_PROTECTED_SITE_SQL = f"""
+WITH {_AREA_CTES}
+SELECT site_kind, site_id, parcel_id, count(*) AS licenses FROM near_areas GROUP BY 1, 2, 3
+"""
+
+COMPLIANCE_REVIEW_QUEUE_SQL = f"""
+WITH {_AREA_CTES}, {_DECODED_CTE}
+SELECT d.lic_id, d.lic_number, f.category AS flag
+FROM decoded d JOIN flag_pick f ON f.lic_id = d.lic_id
+WHERE d.comp_needed = 'yes'
+"""
+
+
+def _enriched_sql(flag: str, where: str) -> str:
+    return f"""
+WITH {_AREA_CTES}, {_DECODED_CTE},
+{nearest_boundary_sql('zone', 'pts', 'lic_id', 'zone')},
+{_COUNTY_CTES}
+SELECT d.lic_id, d.lic_type, d.lic_descr, d.lic_group, d.renew_date, d.comp_needed,
+  {_LON} AS longitude, {_LAT} AS latitude,
+  CASE WHEN z.boundary_id IS NULL THEN '' ELSE z.b_name END AS comp_zone,
+  CASE WHEN z.boundary_id IS NULL THEN '' ELSE z.b_group END AS comp_group,
+  CASE WHEN c.boundary_id IS NULL THEN '' ELSE c.b_name END AS county,
+  {flag} AS flag
+FROM decoded d
+LEFT JOIN zone z ON z.lic_id = d.lic_id
+LEFT JOIN county c ON c.lic_id = d.lic_id
+LEFT JOIN flag_pick f ON f.lic_id = d.lic_id
+{where}
+"""
+
+
+ENRICH_LICENSES_SQL = _enriched_sql("coalesce(f.category, '')", "")
+ENRICH_PENDING_LICENSES_SQL = _enriched_sql(
+    "CASE WHEN f.category IS NULL THEN 'no' ELSE 'yes' END", "WHERE d.county IS NULL OR d.county IN ('', ' ')"
+)
+
+LICENSE_ADDRESS_GEOCODE_CHECK_SQL = f"""
+WITH lic AS (
+  SELECT lic_id, upper({strip_sql("replace(trim(address, '(''\\,)\"'), '''', '')")}) AS k, point.x AS lx, point.y AS ly
+  FROM licenses WHERE point IS NOT NULL
+),
+addr AS (
+  SELECT DISTINCT upper({strip_sql("replace(full_add, '''', '')")}) AS k, point.x AS ax, point.y AS ay
+  FROM address_points WHERE point IS NOT NULL
+)
+SELECT lic_id, min(sqrt((lx - ax) * (lx - ax) + (ly - ay) * (ly - ay))) AS nearest_m
+FROM lic JOIN addr USING (k) WHERE k IS NOT NULL
+GROUP BY lic_id HAVING min(sqrt((lx - ax) * (lx - ax) + (ly - ay) * (ly - ay))) > 50
+"""
