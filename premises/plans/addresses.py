@@ -13,12 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premises.functions import text
+from premises.functions.geometry_sql import strip_sql, utm_inverse_sql
 from premises.functions.hexcell import hex_cell
 from premises.functions.projection import to_lon_lat
 from premises.operators.relational import keep_preferred
 from premises.operators.spatial_join import NearestSpec, nearest_by_layer
 from premises.plans import flags
-from premises.plans.layers import BOUNDARY_CELL_M, POINT_TOLERANCE_M, SITE_CELL_M, boundary_layer
+from premises.plans.layers import (
+    BOUNDARY_CELL_M,
+    POINT_TOLERANCE_M,
+    SITE_CELL_M,
+    boundary_layer,
+    nearest_boundary_sql,
+    points_sql,
+)
 from premises.plans.licensing import flag_polygons
 
 MAT_COLUMNS = (
@@ -216,3 +224,113 @@ def address_match_rate(current: DataFrame, previous: DataFrame) -> DataFrame:
         F.round(F.try_divide(F.col("matched") * 100.0, F.col("ids")), 2).alias("matched_pct"),
         F.round(F.try_divide(F.col("new_ids") * 100.0, F.col("ids")), 2).alias("new_pct"),
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+def _blank_to_empty_sql(col: str) -> str:
+    return f"(CASE WHEN {col} IS NULL OR {col} IN ('', ' ', 'None') THEN '' ELSE {col} END)"
+
+
+def _halve_sql(expr: str) -> str:
+    return f"replace(replace({expr}, '  ', ' '), '  ', ' ')"
+
+
+_STREET_AFTER = strip_sql("CASE WHEN instr(full_add, ' ') > 0 THEN substr(full_add, instr(full_add, ' ') + 1) END")
+_STREET_CUT = (
+    f"CASE WHEN unit_type IS NULL OR unit_type IN ('', ' ', 'None') THEN {_STREET_AFTER} "
+    f"ELSE {strip_sql(f'split_part({_STREET_AFTER}, unit_type, 1)')} END"
+)
+_SYSTEM_CITY = strip_sql(r"regexp_replace(add_system, '\([^(]*$', '')")
+_AP_LON, _AP_LAT = utm_inverse_sql("point.x", "point.y")
+_AP_POINTS = points_sql("address_points", "addr_id")
+
+ADDRESS_UNIT_STREET_LABELS_SQL = f"""
+SELECT addr_id,
+  {_halve_sql(strip_sql(f"{_blank_to_empty_sql('unit_type')} || ' ' || {_blank_to_empty_sql('unit_id')}"))} AS unit,
+  replace({strip_sql(f"split_part({_STREET_CUT}, '#', 1)")}, '''', '') AS street
+FROM address_points
+"""
+
+ADDRESS_SYSTEM_CITY_SQL = f"""
+SELECT addr_id, CASE WHEN length({_SYSTEM_CITY}) > 0 THEN {_SYSTEM_CITY} ELSE city END AS city FROM address_points
+"""
+
+ADDRESS_LICENSE_MEMBERSHIP_SQL = """
+WITH keys AS (
+  SELECT DISTINCT replace(trim(address, '(''\\,)"'), '''', '') AS k FROM licenses WHERE address IS NOT NULL
+)
+SELECT addr_id, CASE WHEN EXISTS (SELECT 1 FROM keys WHERE keys.k = replace(a.full_add, '''', '')) THEN 'yes' ELSE 'no' END
+  AS licensed
+FROM address_points a
+"""
+
+ADDRESS_LON_LAT_SQL = f"""
+SELECT addr_id, {_AP_LON} AS longitude, {_AP_LAT} AS latitude FROM address_points
+"""
+
+ADDRESS_DEDUP_REPORT_SQL = """
+SELECT count(*) AS rows_before,
+  count(DISTINCT source_uid) + max(CASE WHEN source_uid IS NULL THEN 1 ELSE 0 END) AS rows_after,
+  count(*) - count(DISTINCT source_uid) - max(CASE WHEN source_uid IS NULL THEN 1 ELSE 0 END) AS removed
+FROM address_points
+"""
+
+# Columns of the address point layer, ``point`` excluded.
+PROFILED_COLUMNS = (
+    "addr_id", "source_uid", "full_add", "add_num", "prefix_dir", "street_name", "suffix_dir", "street_type",
+    "unit_type", "unit_id", "add_system", "city", "zip_code", "state", "parcel_number", "edited_at", "loaded_at",
+)
+
+ADDRESS_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values, count(*) - count({c}) AS nulls "
+    "FROM address_points"
+    for c in PROFILED_COLUMNS
+)
+
+ADDRESSES_PER_PARCEL_SQL = """
+SELECT parcel_number, count(*) AS points,
+  count(*) FILTER (WHERE NOT (unit_id IS NULL OR unit_id IN ('', ' ', 'None'))) AS units,
+  count(DISTINCT full_add) AS distinct_full_add
+FROM address_points WHERE parcel_number IS NOT NULL GROUP BY parcel_number
+"""
+
+LATE_ADDRESS_ROWS_SQL = """
+SELECT addr_id, edited_at, loaded_at, (epoch_us(loaded_at) - epoch_us(edited_at)) // 86400000000 AS lag_days
+FROM address_points WHERE epoch_us(loaded_at) - epoch_us(edited_at) > 2592000000000
+"""
+
+PREVIEW_ADDRESSES_SQL = """
+SELECT addr_id, full_add, add_system FROM address_points ORDER BY addr_id LIMIT 5
+"""
+
+ADDRESS_POINT_QUARANTINE_SQL = f"""
+SELECT addr_id, reason FROM (
+  SELECT addr_id, CASE
+    WHEN point IS NULL THEN 'no_point'
+    WHEN coalesce(instr({strip_sql('full_add')}, ' ') = 0, true) THEN 'no_street'
+    WHEN source_uid IS NULL THEN 'no_source_id' END AS reason
+  FROM address_points
+) WHERE reason IS NOT NULL
+"""
+
+_GROUP_FLAG_CTES = f"""{flags.FLAG_AREAS_SQL_CTES},
+pts AS ({_AP_POINTS}),
+{nearest_boundary_sql('zone', 'pts', 'addr_id', 'zone')},
+{flags.area_distances_sql('near_areas', 'pts', 'addr_id')},
+group_flag AS (
+  SELECT a.addr_id, a.add_system,
+    CASE WHEN z.boundary_id IS NULL THEN '' ELSE z.b_group END AS comp_group,
+    CASE WHEN EXISTS (SELECT 1 FROM near_areas n WHERE n.addr_id = a.addr_id) THEN 'yes' ELSE 'no' END AS flag
+  FROM address_points a LEFT JOIN zone z ON z.addr_id = a.addr_id
+)"""
+
+ADDRESS_GROUP_AND_FLAG_SQL = f"""
+WITH {_GROUP_FLAG_CTES}
+SELECT addr_id, comp_group, flag FROM group_flag
+"""
+
+FLAGGED_ADDRESSES_BY_SYSTEM_SQL = f"""
+WITH {_GROUP_FLAG_CTES}
+SELECT add_system, count(*) AS points, count(*) FILTER (WHERE flag = 'yes') AS flagged FROM group_flag GROUP BY add_system
+"""

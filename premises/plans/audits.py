@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premises.functions import text
+from premises.functions.geometry_sql import strip_sql
 from premises.operators.relational import missing_keys
 
 ROSTER_COLUMNS = ("license_no", "dba_name", "holder_name", "premise_address", "license_status", "period", "issued_on")
@@ -142,3 +143,93 @@ def duplicate_proposals(proposed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("requests"), F.min("request_id").alias("first_request_id"))
         .where(F.col("requests") >= 2)
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+def _upper_strip_sql(col: str) -> str:
+    return f"upper({strip_sql(col)})"
+
+
+def _halve_sql(expr: str) -> str:
+    return f"replace(replace({expr}, '  ', ' '), '  ', ' ')"
+
+
+_ROSTER_CLEAN = ", ".join(
+    [f"{_upper_strip_sql(c)} AS {c}" for c in ROSTER_COLUMNS if c != "issued_on"] + ["issued_on"]
+)
+_LIC_KEY = "replace(trim(lic_number, '(''\\,)\"'), '''', '')"
+_LIC_ADDRESS = "replace(trim(address, '(''\\,)\"'), '''', '')"
+_LIC_CITY = "trim(city, '(\\,)')"
+_AP_KEY = strip_sql("replace(full_add, '''', '')")
+_AP_CITY = strip_sql(r"regexp_replace(add_system, '\([^(]*$', '')")
+_AP_PAIR = _halve_sql(f"trim(concat_ws(' ', {_AP_KEY}, {_AP_CITY}), '(\\,)\"')")
+
+
+def _pair_sql(a: str, b: str) -> str:
+    return f"(CASE WHEN {a} IS NULL AND {b} IS NULL THEN NULL ELSE concat_ws(' ', {a}, {b}) END)"
+
+
+INGEST_ROSTER_SQL = f"SELECT {_ROSTER_CLEAN} FROM roster"
+
+RECONCILE_ROSTER_SQL = f"""
+WITH r AS (SELECT {_ROSTER_CLEAN} FROM roster),
+lk AS (SELECT DISTINCT {_LIC_KEY} AS k FROM licenses WHERE lic_number IS NOT NULL)
+SELECT 'remove' AS action, k AS license_no, NULL AS dba_name, NULL AS holder_name, NULL AS premise_address,
+  NULL AS license_status, NULL AS period, CAST(NULL AS DATE) AS issued_on
+FROM lk WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.license_no = lk.k)
+UNION ALL
+SELECT 'add', * FROM r WHERE NOT EXISTS (SELECT 1 FROM lk WHERE lk.k = r.license_no)
+"""
+
+ROSTER_DUPLICATE_LINES_SQL = f"""
+WITH r AS (SELECT {_ROSTER_CLEAN} FROM roster)
+SELECT license_no, count(*) AS lines,
+  count(DISTINCT struct_pack(license_no, dba_name, holder_name, premise_address, license_status, period, issued_on))
+    AS distinct_rows
+FROM r GROUP BY license_no HAVING count(*) >= 2
+"""
+
+ROSTER_STATUS_COUNTS_SQL = f"""
+SELECT {_upper_strip_sql('license_status')} AS license_status, count(*) AS lines,
+  count(DISTINCT {_upper_strip_sql('license_no')}) AS licenses
+FROM roster GROUP BY 1
+"""
+
+INACTIVE_PUBLISHED_LICENSES_SQL = f"""
+WITH lic AS (SELECT lic_id, {_upper_strip_sql(_LIC_KEY)} AS k FROM licenses WHERE lic_number IS NOT NULL),
+st AS (
+  SELECT DISTINCT {_upper_strip_sql('license_no')} AS k, {_upper_strip_sql('license_status')} AS license_status FROM roster
+)
+SELECT DISTINCT lic.lic_id, st.license_status FROM lic JOIN st USING (k) WHERE st.license_status <> 'ACTIVE'
+"""
+
+AUDIT_LICENSE_ADDRESSES_SQL = f"""
+WITH lic AS (SELECT {_LIC_ADDRESS} AS k, {_pair_sql(_LIC_ADDRESS, _LIC_CITY)} AS pk FROM licenses),
+mat AS (SELECT {_AP_KEY} AS k, {_AP_PAIR} AS pk FROM address_points)
+SELECT 'address' AS "check", count(*) AS unmatched FROM (SELECT DISTINCT k FROM lic WHERE k IS NOT NULL) l
+  WHERE NOT EXISTS (SELECT 1 FROM mat WHERE mat.k = l.k)
+UNION ALL
+SELECT 'address_city', count(*) FROM (SELECT DISTINCT pk FROM lic WHERE pk IS NOT NULL) l
+  WHERE NOT EXISTS (SELECT 1 FROM mat WHERE mat.pk = l.pk)
+"""
+
+_PROPOSALS_CTE = f"""prop AS (
+  SELECT request_id, period, {_upper_strip_sql('address')} AS address, {_upper_strip_sql('city')} AS city
+  FROM proposed_addresses WHERE NOT (address IS NULL OR address IN ('', ' ', 'None'))
+)"""
+
+VALIDATE_PROPOSED_ADDRESSES_SQL = f"""
+WITH {_PROPOSALS_CTE},
+keys AS (SELECT address AS k, {_halve_sql(f"trim({_pair_sql('address', 'city')}, '(\\,)\"')")} AS pk FROM prop),
+mat AS (SELECT {_AP_KEY} AS k, {_AP_PAIR} AS pk FROM address_points)
+SELECT DISTINCT 'address' AS "check", k AS value FROM keys WHERE k IS NOT NULL AND NOT EXISTS (SELECT 1 FROM mat WHERE mat.k = keys.k)
+UNION ALL
+SELECT DISTINCT 'address_city', pk FROM keys WHERE pk IS NOT NULL AND NOT EXISTS (SELECT 1 FROM mat WHERE mat.pk = keys.pk)
+"""
+
+DUPLICATE_PROPOSALS_SQL = f"""
+WITH {_PROPOSALS_CTE}
+SELECT address, city, count(*) AS requests, min(request_id) AS first_request_id FROM prop
+GROUP BY address, city HAVING count(*) >= 2
+"""

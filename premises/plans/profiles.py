@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from premises.functions import text
 from premises.operators.spatial_join import NearestSpec, nearest_by_layer
-from premises.plans.layers import BOUNDARY_CELL_M, POINT_TOLERANCE_M, boundary_layer
+from premises.functions.geometry_sql import strip_sql
+from premises.plans.layers import BOUNDARY_CELL_M, POINT_TOLERANCE_M, boundary_layer, nearest_boundary_sql, points_sql
 from premises.sources.layers import LAYERS, read_layer
 
 # Relative standard deviation of the distinct-count sketch (1%, so 5% is five sigma).
@@ -78,3 +79,31 @@ def flagged_addresses_by_system(flagged_points: DataFrame) -> DataFrame:
     return flagged_points.groupBy("add_system").agg(
         F.count("*").alias("points"), F.count_if(F.col("flag") == "yes").alias("flagged")
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_SYSTEM_CITY = strip_sql(r"regexp_replace(add_system, '\([^(]*$', '')")
+
+LAYER_ROW_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{name}' AS layer, count(*) AS rows FROM {name}" for name in LAYERS)
+
+ADDRESS_POINTS_BY_ZONE_GROUP_SQL = f"""
+WITH pts AS ({points_sql('address_points', 'addr_id')}), {nearest_boundary_sql('zone', 'pts', 'addr_id', 'zone')}
+SELECT CASE WHEN z.boundary_id IS NULL THEN '' ELSE z.b_group END AS comp_group, count(*) AS points
+FROM address_points a LEFT JOIN zone z ON z.addr_id = a.addr_id GROUP BY 1
+"""
+
+ADDRESSES_OUTSIDE_COUNTIES_SQL = f"""
+WITH pts AS ({points_sql('address_points', 'addr_id', 'add_system')}),
+{nearest_boundary_sql('county', 'pts', 'addr_id', 'county')}
+SELECT p.add_system, count(*) AS outside FROM pts p
+WHERE NOT EXISTS (SELECT 1 FROM county c WHERE c.addr_id = p.addr_id)
+GROUP BY p.add_system
+"""
+
+ADDRESS_SYSTEM_MISMATCH_SQL = f"""
+WITH pts AS ({points_sql('address_points', 'addr_id', f'{_SYSTEM_CITY} AS stated')}),
+{nearest_boundary_sql('grid', 'pts', 'addr_id', 'address_grid')}
+SELECT p.addr_id, p.stated, g.b_name AS grid FROM pts p JOIN grid g ON g.addr_id = p.addr_id
+WHERE p.stated IS DISTINCT FROM g.b_name
+"""

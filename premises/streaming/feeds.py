@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premises.functions import text
+from premises.functions.geometry_sql import strip_sql
 from premises.plans.audits import clean_proposals
 from premises.streaming.latest import latest_per_key, run_to_sink, source_schema
 
@@ -80,3 +81,32 @@ def proposal_review(spark: SparkSession, source_path: str, address_points: DataF
     return subs.groupBy("period").agg(
         F.count("*").alias("submissions"), F.count_if(~F.col("matched")).alias("unmatched")
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+CURRENT_ADDRESSES_SQL = """
+SELECT source_uid, addr_id, edited_at, full_add FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_uid ORDER BY edited_at DESC, loaded_at DESC, addr_id DESC) AS rn
+  FROM address_points WHERE source_uid IS NOT NULL
+) WHERE rn = 1
+"""
+
+CURRENT_LICENSES_SQL = f"""
+SELECT lic_key, lic_id, edited_at, county FROM (
+  SELECT *, upper({strip_sql('lic_number')}) AS lic_key,
+    row_number() OVER (PARTITION BY upper({strip_sql('lic_number')}) ORDER BY edited_at DESC, lic_id DESC) AS rn
+  FROM licenses WHERE lic_number IS NOT NULL
+) WHERE rn = 1
+"""
+
+PROPOSAL_REVIEW_SQL = f"""
+WITH prop AS (
+  SELECT period, upper({strip_sql('address')}) AS address FROM proposed_addresses
+  WHERE NOT (address IS NULL OR address IN ('', ' ', 'None'))
+),
+keys AS (SELECT DISTINCT {strip_sql("replace(full_add, '''', '')")} AS k FROM address_points)
+SELECT period, count(*) AS submissions,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM keys WHERE keys.k = prop.address)) AS unmatched
+FROM prop GROUP BY period
+"""
