@@ -62,7 +62,8 @@ def _code_table(license_types: DataFrame) -> DataFrame:
 def decode_license_types(licenses: DataFrame, license_types: DataFrame) -> DataFrame:
     """Add lic_type and its decoded description, group, renewal day and
     compliance need; all NULL for an unknown code or a NULL number."""
-    typed = licenses.withColumn("lic_type", license_type(F.col("lic_number")))
+    # A table enriched by an earlier run already holds these columns; they are replaced.
+    typed = licenses.drop("lic_type", *DECODE_COLUMNS).withColumn("lic_type", license_type(F.col("lic_number")))
     dim = _code_table(license_types)
     return typed.join(dim, typed["lic_type"] == dim["type_code"], "left").drop("type_code")
 
