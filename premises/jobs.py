@@ -74,6 +74,26 @@ def enrich_pending_licenses(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*licensing.ENRICHED_COLUMNS)
 
 
+def update_license_table(spark: SparkSession, root: str, store: str) -> str:
+    """Incremental enrichment run against a stored license table.
+
+    Reads the newest complete copy under ``<store>/licenses`` (the published
+    layer on the first run), sets aside pending rows that cannot be decoded
+    under ``<store>/unknown_codes``, enriches the pending rows and writes the
+    merged table as a new complete copy. Rows that were not pending are
+    carried over unchanged; a run that stops half-way leaves the previous copy
+    as the newest complete one, so rerunning is safe. Returns the new path.
+    """
+    lt, b = _read(spark, root, "license_types", "boundaries")
+    current = files.read_table(spark, f"{store}/licenses")
+    if current is None:
+        current = read_layer(spark, root, "licenses")
+    pending = current.where(licensing.pending_predicate())
+    files.write_table(licensing.unknown_license_codes(pending, lt), f"{store}/unknown_codes")
+    enriched = licensing.enrich_pending_licenses(current, lt, b, _areas(spark, root))
+    return files.write_table(licensing.merge_pending(current, enriched), f"{store}/licenses")
+
+
 def zone_license_summary(spark: SparkSession, root: str) -> DataFrame:
     lic, b, lt = _read(spark, root, "licenses", "boundaries", "license_types")
     return licensing.zone_license_summary(lic, b, lt)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from premises.functions import text
 from premises.functions.geometry_sql import strip_sql
 from premises.operators.relational import missing_keys
+from premises.sources import files
 
 ROSTER_COLUMNS = ("license_no", "dba_name", "holder_name", "premise_address", "license_status", "period", "issued_on")
 
@@ -47,6 +48,21 @@ def reconcile_roster(roster: DataFrame, licenses: DataFrame) -> DataFrame:
     return remove.unionByName(add)
 
 
+def write_reconciliation(reconciled: DataFrame, folder: str) -> dict[str, str]:
+    """Write the two reconciliation files: ``licenses_to_remove`` (the keys,
+    sorted) and ``licenses_to_add`` (whole roster rows). Returns their paths.
+
+    The sort is a range-partitioned global sort, so the part files read in
+    name order give the keys in order without funnelling them through one task.
+    """
+    remove = reconciled.where(F.col("action") == "remove").select("license_no").orderBy("license_no")
+    add = reconciled.where(F.col("action") == "add").select(*ROSTER_COLUMNS)
+    return {
+        "licenses_to_remove": files.write_csv(remove, f"{folder.rstrip('/')}/licenses_to_remove"),
+        "licenses_to_add": files.write_csv(add, f"{folder.rstrip('/')}/licenses_to_add"),
+    }
+
+
 def roster_duplicate_lines(roster: DataFrame) -> DataFrame:
     """License numbers listed more than once, with how many distinct lines."""
     clean = ingest_roster(roster)

@@ -296,3 +296,8 @@ SELECT site_kind, site_id, parcel_id, min_x - {FLAG_RADIUS_M} AS min_x, min_y -
   max_x + {FLAG_RADIUS_M} AS max_x, max_y + {FLAG_RADIUS_M} AS max_y
 FROM area_geo
 """
+
+
+def flagged_parcel_count(flagged: DataFrame) -> DataFrame:
+    """The run's report line: parcels and flagged parcels."""
+    return flagged.agg(F.count("*").alias("parcels"), F.count_if(F.col("flagged")).alias("flagged"))

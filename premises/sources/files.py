@@ -58,6 +58,20 @@ def write_csv(df: DataFrame, folder: str) -> str:
     return path
 
 
+def write_table(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as Parquet into a new attempt under ``folder``; returns
+    the attempt path. Readers see it only once Spark marks it complete."""
+    path = f"{folder.rstrip('/')}/{new_attempt_name()}"
+    df.write.parquet(path)
+    return path
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest complete attempt under ``folder``, or None if there is none."""
+    path = newest_attempt(spark, folder)
+    return None if path is None else spark.read.parquet(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, columns: list[str] | None = None) -> DataFrame:
     """Read a CSV with a header. Without a schema every column is text; a
     leading unnamed index column (from other tools) is dropped."""
