@@ -169,35 +169,40 @@ class NearestSpec:
 def nearest_by_layer(points: DataFrame, key: str, specs: list[NearestSpec], point: str = "point") -> DataFrame:
     """For every point row, the nearest polygon of each layer within its reach.
 
-    All layers' candidates and the points themselves are unioned and grouped
-    once by ``key``, so the whole assignment costs a single shuffle whatever
-    the number of layers. Grouping uses ``min`` over a struct, which combines
-    map-side, so a point with many candidates never crowds one task. The
-    output has every input column, plus one struct column per layer.
+    The candidates of all layers are unioned and reduced once per point key
+    with ``min`` over a struct (distance first, then the tie-break columns),
+    which combines map-side, so a point with many candidates never crowds one
+    task. The per-key result is then left-joined back onto the points, so
+    every input row is kept, repeated keys included, and only narrow
+    candidate rows are aggregated. The output has every input column plus one
+    struct column per layer, NULL when nothing is within that layer's reach.
     """
-    point_cols = points.columns
-    branches = [points.select(F.col(key), F.struct(*[F.col(c) for c in point_cols]).alias("_row"))]
+    keyed = points.select(key, point).where(F.col(key).isNotNull())
+    branches = []
     for spec in specs:
         cands = point_candidates(
-            points.select(key, point), spec.polygons.select(*spec.order, *spec.values, "_edges", "min_x", "min_y", "max_x", "max_y"),
+            keyed,
+            spec.polygons.select(*spec.order, *spec.values, "_edges", "min_x", "min_y", "max_x", "max_y"),
             spec.reach, spec.cell_size, point, spec.broadcast_polygons,
         )
         best = F.struct(F.col("distance_m"), *[F.col(c) for c in spec.order], *[F.col(c) for c in spec.values])
-        branches.append(cands.select(F.col(key), best.alias(spec.name)))
+        branch = cands.select(F.col(key), best.alias(spec.name))
+        for other in specs:
+            if other.name != spec.name:
+                branch = branch.withColumn(other.name, F.lit(None))
+        branches.append(branch)
     union = branches[0]
     for b in branches[1:]:
         union = union.unionByName(b, allowMissingColumns=True)
-    aggs = [F.first("_row", ignorenulls=True).alias("_row")]
-    aggs += [F.min(spec.name).alias(spec.name) for spec in specs]
-    grouped = union.groupBy(key).agg(*aggs)
-    out = grouped.select(
-        *[F.col(f"_row.{c}").alias(c) for c in point_cols],
+    nearest = union.groupBy(key).agg(*[F.min(spec.name).alias(spec.name) for spec in specs])
+    within = nearest.select(
+        key,
         *[
             F.when(F.col(f"{spec.name}.distance_m") <= F.lit(float(spec.reach)), F.col(spec.name)).alias(spec.name)
             for spec in specs
         ],
     )
-    return out
+    return points.join(within, key, "left")
 
 
 def polygon_pairs_within(

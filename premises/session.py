@@ -20,6 +20,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Broadcast only on measured sizes: no plan-time broadcast from estimates
+    # (an exploded or filtered side can be far larger than estimated), while
+    # adaptive execution still broadcasts a side whose shuffle output it has
+    # measured to be small. Explicit broadcasts are made only after a count.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 
