@@ -45,6 +45,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return others.unionByName(own).distinct()
 
 
+def _differs(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two distinct edge sets differ, in one job: a full outer join
+    on the edge finds any edge present on one side only."""
+    a = old.select("u", "v", F.lit(True).alias("_a"))
+    b = new.select("u", "v", F.lit(True).alias("_b"))
+    one_sided = a.join(b, ["u", "v"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull())
+    return bool(one_sided.limit(1).count())
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """Label each vertex with the least vertex of its component.
 
@@ -62,9 +71,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "nod
     )
     for _ in range(MAX_ROUNDS):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        changed = _differs(e, nxt)
         e = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")
