@@ -50,5 +50,5 @@ def hex_cell(x: Column, y: Column, radius: float = CELL_RADIUS_M) -> Column:
     """The 15-character cell id of the point, NULL for a NULL point."""
     ax = hex_axial(x, y, radius)
     packed = F.shiftleft(ax["q"] + F.lit(_OFFSET), _AXIS_BITS) + (ax["r"] + F.lit(_OFFSET))
-    text = F.concat(F.lit(_PREFIX), F.lpad(F.lower(F.hex(packed)), 13, "0"))
-    return F.when(x.isNotNull() & y.isNotNull(), text)
+    # concat is NULL when any part is, so a NULL point gives a NULL cell.
+    return F.concat(F.lit(_PREFIX), F.lpad(F.lower(F.hex(packed)), 13, "0"))

@@ -89,7 +89,8 @@ DEFAULT_PROJECTION = utm_zone(12, north=True)
 
 
 def to_lon_lat(x: Column, y: Column, proj: TransverseMercator = DEFAULT_PROJECTION) -> Column:
-    """Inverse projection: planar easting/northing to ``struct<lon, lat>`` in degrees."""
+    """Inverse projection: planar easting/northing to ``struct<lon, lat>`` in
+    degrees; NULL coordinates give NULL fields."""
     scale = proj.k0 * proj.rectifying_radius
     xi = (y - F.lit(proj.false_northing)) / scale
     eta = (x - F.lit(proj.false_easting)) / scale
@@ -105,11 +106,14 @@ def to_lon_lat(x: Column, y: Column, proj: TransverseMercator = DEFAULT_PROJECTI
     lam = F.atan2(F.sinh(eta_p), F.cos(xi_p))
     lon = F.degrees(lam) + F.lit(proj.central_meridian_deg)
     lat = F.degrees(phi)
-    return F.when(x.isNotNull() & y.isNotNull(), F.struct(lon.alias("lon"), lat.alias("lat")))
+    # No CASE around the series: NULL inputs already give NULL fields, and an
+    # unconditional expression lets code generation compute each shared term once.
+    return F.struct(lon.alias("lon"), lat.alias("lat"))
 
 
 def from_lon_lat(lon: Column, lat: Column, proj: TransverseMercator = DEFAULT_PROJECTION) -> Column:
-    """Forward projection: degrees to planar ``struct<x, y>`` in metres."""
+    """Forward projection: degrees to planar ``struct<x, y>`` in metres; NULL
+    degrees give NULL fields."""
     n = proj.n
     c = 2 * math.sqrt(n) / (1 + n)
     phi = F.radians(lat)
@@ -125,4 +129,4 @@ def from_lon_lat(lon: Column, lat: Column, proj: TransverseMercator = DEFAULT_PR
     scale = proj.k0 * proj.rectifying_radius
     x = F.lit(proj.false_easting) + scale * eta
     y = F.lit(proj.false_northing) + scale * xi
-    return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
+    return F.struct(x.alias("x"), y.alias("y"))
