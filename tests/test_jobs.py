@@ -14,8 +14,8 @@ from tests import brute
 
 
 def _areas(spark, root):
-    r = lambda n: read_layer(spark, root, n)
-    return flags.flag_areas(r("parks"), r("parcels"), r("places"), r("civic_sites"), r("osm_elements"))
+    names = ("parks", "parcels", "places", "civic_sites", "osm_elements")
+    return flags.flag_areas(*[read_layer(spark, root, n) for n in names])
 
 
 def test_flag_parcels_matches_brute_force(spark, small):
@@ -56,7 +56,9 @@ def test_parcel_adjacency_groups_match_brute_force(spark, small):
 
 def test_flag_area_clusters_match_brute_force(spark, small):
     areas = _areas(spark, small).select("site_kind", "site_id", "parcel_id", "rings").collect()
-    key = lambda a: (a.site_kind, a.site_id, a.parcel_id is not None, a.parcel_id or 0)
+    def key(a):
+        return (a.site_kind, a.site_id, a.parcel_id is not None, a.parcel_id or 0)
+
     pairs = [
         (key(a), key(b))
         for i, a in enumerate(areas)
@@ -156,8 +158,7 @@ def test_address_table_ids_unique_and_stable(spark, small):
 
 
 def test_pending_merge_keeps_other_rows_and_is_idempotent(spark, small):
-    r = lambda n: read_layer(spark, small, n)
-    lic, lt, b = r("licenses"), r("license_types"), r("boundaries")
+    lic, lt, b = [read_layer(spark, small, n) for n in ("licenses", "license_types", "boundaries")]
     areas = _areas(spark, small)
     first = licensing.merge_pending(lic, licensing.enrich_pending_licenses(lic, lt, b, areas)).checkpoint()
     kept = lic.where(~licensing.pending_predicate())

@@ -60,8 +60,9 @@ def test_incremental_license_table_is_safe_to_rerun(spark, small, scratch):
     first = spark.read.parquet(jobs.update_license_table(spark, small, scratch))
     second = spark.read.parquet(jobs.update_license_table(spark, small, scratch))
     assert first.count() == read_layer(spark, small, "licenses").count()
-    key = lambda rows: sorted(map(tuple, rows), key=str)
-    assert key(second.select(*first.columns).collect()) == key(first.collect())
+    assert sorted(map(tuple, second.select(*first.columns).collect()), key=str) == sorted(
+        map(tuple, first.collect()), key=str
+    )
 
 
 def test_stream_resumes_and_keeps_latest(spark, small, scratch):
