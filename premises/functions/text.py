@@ -35,11 +35,14 @@ def strip(col: Column | str) -> Column:
 
 def is_blank(col: Column | str, blanks: Iterable[str | None] = BLANK_BASIC) -> Column:
     """True for NULL (when listed) and for the listed text values; never NULL."""
+    blanks = tuple(blanks)
     values = [b for b in blanks if b is not None]
     c = _c(col)
     test = c.isin(values) if values else F.lit(False)
-    if None in tuple(blanks):
-        test = c.isNull() | test
+    if None in blanks:
+        # Never NULL as it stands, and a plain OR of IS NULL and IN can be
+        # pushed into the Parquet scan.
+        return c.isNull() | test
     return F.coalesce(test, F.lit(False))
 
 

@@ -231,17 +231,26 @@ def address_points_outside_parcels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_flag_snapshot(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
-    """Publish the three flag layers under the run date and report row counts."""
-    parks, places, civic, osm = _read(spark, root, "parks", "places", "civic_sites", "osm_elements")
-    areas = _areas(spark, root)
-    flagged = flags.flag_parcels(read_layer(spark, root, "parcels"), areas).where(F.col("flagged"))
-    layers = {
-        "flag_locations": flags.flag_locations(parks, places, civic, osm),
-        "flag_areas": areas,
-        "flagged_parcels": flagged,
-    }
+    """Publish the three flag layers under the run date and report row counts.
+
+    Flag locations and flag areas are published first; the flagged parcels
+    are then computed from the flag areas just written, so the site-parcel
+    search runs once and the published layers agree with each other.
+    """
+    parks, places, civic, osm, parcel = _read(spark, root, "parks", "places", "civic_sites", "osm_elements", "parcels")
+    day = run_date or dt.date.today()
     out_root = _out(spark, root, "flag_snapshot")
-    latest = files.publish_snapshot(layers, out_root, run_date or dt.date.today())
+    latest = files.publish_snapshot(
+        {
+            "flag_locations": flags.flag_locations(parks, places, civic, osm),
+            "flag_areas": flags.flag_areas(parks, parcel, places, civic, osm),
+        },
+        out_root,
+        day,
+    )
+    areas = spark.read.parquet(latest["flag_areas"])
+    flagged = flags.flag_parcels(parcel, areas).where(F.col("flagged"))
+    latest.update(files.publish_snapshot({"flagged_parcels": flagged}, out_root, day))
     parts = [spark.read.parquet(p).agg(F.count("*").alias("rows")).select(F.lit(n).alias("layer"), "rows")
              for n, p in latest.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
