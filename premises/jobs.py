@@ -32,7 +32,8 @@ def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_layer(spark, root, n) for n in names]
 
 
-def _areas(spark: SparkSession, root: str) -> DataFrame:
+def load_flag_areas(spark: SparkSession, root: str) -> DataFrame:
+    """The flag areas (with their polygons) built from a dataset folder."""
     parks, parcel, places, civic, osm = _read(spark, root, "parks", "parcels", "places", "civic_sites", "osm_elements")
     return flags.flag_areas(parks, parcel, places, civic, osm)
 
@@ -64,13 +65,13 @@ def duplicate_license_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_licenses(spark: SparkSession, root: str) -> DataFrame:
     lic, lt, b = _read(spark, root, "licenses", "license_types", "boundaries")
-    out = licensing.enrich_licenses(lic, lt, b, _areas(spark, root))
+    out = licensing.enrich_licenses(lic, lt, b, load_flag_areas(spark, root))
     return out.select(*licensing.ENRICHED_COLUMNS)
 
 
 def enrich_pending_licenses(spark: SparkSession, root: str) -> DataFrame:
     lic, lt, b = _read(spark, root, "licenses", "license_types", "boundaries")
-    out = licensing.enrich_pending_licenses(lic, lt, b, _areas(spark, root))
+    out = licensing.enrich_pending_licenses(lic, lt, b, load_flag_areas(spark, root))
     return out.select(*licensing.ENRICHED_COLUMNS)
 
 
@@ -90,7 +91,7 @@ def update_license_table(spark: SparkSession, root: str, store: str) -> str:
         current = read_layer(spark, root, "licenses")
     pending = current.where(licensing.pending_predicate())
     files.write_table(licensing.unknown_license_codes(pending, lt), f"{store}/unknown_codes")
-    enriched = licensing.enrich_pending_licenses(current, lt, b, _areas(spark, root))
+    enriched = licensing.enrich_pending_licenses(current, lt, b, load_flag_areas(spark, root))
     return files.write_table(licensing.merge_pending(current, enriched), f"{store}/licenses")
 
 
@@ -125,16 +126,16 @@ def licenses_on_zone_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def licenses_near_sites(spark: SparkSession, root: str) -> DataFrame:
-    return licensing.licenses_near_sites(read_layer(spark, root, "licenses"), _areas(spark, root))
+    return licensing.licenses_near_sites(read_layer(spark, root, "licenses"), load_flag_areas(spark, root))
 
 
 def licenses_per_protected_site(spark: SparkSession, root: str) -> DataFrame:
-    return licensing.licenses_per_protected_site(read_layer(spark, root, "licenses"), _areas(spark, root))
+    return licensing.licenses_per_protected_site(read_layer(spark, root, "licenses"), load_flag_areas(spark, root))
 
 
 def compliance_review_queue(spark: SparkSession, root: str) -> DataFrame:
     lic, lt = _read(spark, root, "licenses", "license_types")
-    return licensing.compliance_review_queue(lic, lt, _areas(spark, root))
+    return licensing.compliance_review_queue(lic, lt, load_flag_areas(spark, root))
 
 
 def license_address_geocode_check(spark: SparkSession, root: str) -> DataFrame:
@@ -173,15 +174,15 @@ def site_parcel_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_flag_areas(spark: SparkSession, root: str) -> DataFrame:
-    return _areas(spark, root).select("site_kind", "site_id", "parcel_id", "site_name", "county", "radius_m")
+    return load_flag_areas(spark, root).select("site_kind", "site_id", "parcel_id", "site_name", "county", "radius_m")
 
 
 def flag_area_buffers(spark: SparkSession, root: str) -> DataFrame:
-    return flags.flag_area_buffers(_areas(spark, root))
+    return flags.flag_area_buffers(load_flag_areas(spark, root))
 
 
 def _flagged_parcels(spark: SparkSession, root: str) -> DataFrame:
-    return flags.flag_parcels(read_layer(spark, root, "parcels"), _areas(spark, root))
+    return flags.flag_parcels(read_layer(spark, root, "parcels"), load_flag_areas(spark, root))
 
 
 def flag_parcels(spark: SparkSession, root: str) -> DataFrame:
@@ -196,7 +197,7 @@ def flagged_parcels_by_county(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_area_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return parcels.flag_area_clusters(_areas(spark, root))
+    return parcels.flag_area_clusters(load_flag_areas(spark, root))
 
 
 def parcel_adjacency_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -274,13 +275,13 @@ def address_license_membership(spark: SparkSession, root: str) -> DataFrame:
 
 def address_group_and_flag(spark: SparkSession, root: str) -> DataFrame:
     ap, b = _read(spark, root, "address_points", "boundaries")
-    out = addresses.with_group_and_flag(ap.select("addr_id", "point"), b, _areas(spark, root))
+    out = addresses.with_group_and_flag(ap.select("addr_id", "point"), b, load_flag_areas(spark, root))
     return out.select("addr_id", "comp_group", "flag")
 
 
 def flagged_addresses_by_system(spark: SparkSession, root: str) -> DataFrame:
     ap, b = _read(spark, root, "address_points", "boundaries")
-    out = addresses.with_group_and_flag(ap.select("addr_id", "add_system", "point"), b, _areas(spark, root))
+    out = addresses.with_group_and_flag(ap.select("addr_id", "add_system", "point"), b, load_flag_areas(spark, root))
     return profiles.flagged_addresses_by_system(out)
 
 
@@ -330,22 +331,14 @@ def address_point_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def build_address_table(spark: SparkSession, root: str) -> DataFrame:
     ap, b, lic = _read(spark, root, "address_points", "boundaries", "licenses")
-    return addresses.build_address_table(ap, b, _areas(spark, root), lic)
+    return addresses.build_address_table(ap, b, load_flag_areas(spark, root), lic)
 
 
-def _previous_cutoff(ap: DataFrame, months_back: int = 12):
-    """Load time of the previous run: a year before the latest load."""
-    latest = ap.agg(F.max("loaded_at")).first()[0]
-    return F.lit(latest) - F.expr(f"INTERVAL {months_back} MONTHS")
-
-
-def address_match_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Address ids of this run against the run built from the layer as it
-    stood a year before its latest load."""
+def address_match_rate_against(spark: SparkSession, root: str, previous_csv: str) -> DataFrame:
+    """Address ids of this run against a previous run's CSV export."""
     ap, b, lic = _read(spark, root, "address_points", "boundaries", "licenses")
-    areas = _areas(spark, root)
-    current = addresses.build_address_table(ap, b, areas, lic)
-    previous = addresses.build_address_table(addresses.address_points_as_of(ap, _previous_cutoff(ap)), b, areas, lic)
+    current = addresses.build_address_table(ap, b, load_flag_areas(spark, root), lic)
+    previous = files.read_csv(spark, previous_csv, columns=["mat_id"])
     return addresses.address_match_rate(current, previous)
 
 
@@ -353,7 +346,7 @@ def export_address_table(spark: SparkSession, root: str) -> DataFrame:
     """Export the master address table as a dated CSV next to earlier runs and
     report the match rate against the newest earlier export."""
     ap, b, lic = _read(spark, root, "address_points", "boundaries", "licenses")
-    mat = addresses.build_address_table(ap, b, _areas(spark, root), lic)
+    mat = addresses.build_address_table(ap, b, load_flag_areas(spark, root), lic)
     folder = _out(spark, root, "address_table")
     previous = files.read_latest_csv(spark, folder, columns=["mat_id"])
     day = files.run_date_text(dt.date.today())
