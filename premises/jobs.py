@@ -95,6 +95,11 @@ def update_license_table(spark: SparkSession, root: str, store: str) -> str:
     return files.write_table(licensing.merge_pending(current, enriched), f"{store}/licenses")
 
 
+def stale_license_counties(spark: SparkSession, root: str) -> DataFrame:
+    lic, b = _read(spark, root, "licenses", "boundaries")
+    return licensing.stale_license_counties(lic, b)
+
+
 def zone_license_summary(spark: SparkSession, root: str) -> DataFrame:
     lic, b, lt = _read(spark, root, "licenses", "boundaries", "license_types")
     return licensing.zone_license_summary(lic, b, lt)
@@ -390,6 +395,11 @@ def validate_proposed_addresses(spark: SparkSession, root: str) -> DataFrame:
     return audits.validate_proposed_addresses(prop, ap)
 
 
+def proposal_site_check(spark: SparkSession, root: str) -> DataFrame:
+    prop, ap = _read(spark, root, "proposed_addresses", "address_points")
+    return audits.proposal_site_check(prop, ap, load_flag_areas(spark, root))
+
+
 def duplicate_proposals(spark: SparkSession, root: str) -> DataFrame:
     return audits.duplicate_proposals(read_layer(spark, root, "proposed_addresses"))
 

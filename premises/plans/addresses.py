@@ -114,6 +114,14 @@ def with_group_and_flag(ap: DataFrame, boundaries: DataFrame, areas: DataFrame)
     )
 
 
+def with_flag(ap: DataFrame, areas: DataFrame) -> DataFrame:
+    """``flag`` 'yes'/'no': a flag area lies within reach of the point."""
+    spec = NearestSpec("_flag", flag_polygons(areas), flags.POINT_FLAG_REACH_M, SITE_CELL_M, ["category"],
+                       broadcast_polygons=False)
+    near = nearest_by_layer(ap, "addr_id", [spec])
+    return near.withColumn("flag", text.to_yes_no(F.col("_flag.category"))).drop("_flag")
+
+
 def build_address_table(ap: DataFrame, boundaries: DataFrame, areas: DataFrame, licenses: DataFrame) -> DataFrame:
     """The de-duplicated master address table, one row per ``mat_id``."""
     base = with_group_and_flag(ap, boundaries, areas)

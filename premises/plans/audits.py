@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from premises.functions import text
 from premises.functions.geometry_sql import strip_sql
 from premises.operators.relational import missing_keys
+from premises.plans import flags
+from premises.plans.addresses import with_flag
+from premises.plans.layers import points_sql
 from premises.sources import files
 
 ROSTER_COLUMNS = ("license_no", "dba_name", "holder_name", "premise_address", "license_status", "period", "issued_on")
@@ -249,3 +252,48 @@ WITH {_PROPOSALS_CTE}
 SELECT address, city, count(*) AS requests, min(request_id) AS first_request_id FROM prop
 GROUP BY address, city HAVING count(*) >= 2
 """
+
+
+def proposal_site_check(proposed: DataFrame, address_points: DataFrame, areas: DataFrame) -> DataFrame:
+    """Protected-site check of each proposed license address.
+
+    Proposals are cleaned as in :func:`validate_proposed_addresses` and
+    matched to address points by the cleaned full address. For each
+    non-blank proposal: ``matched_points``, the address points carrying its
+    address, and ``flagged_points``, those of them within the 200 ft reach
+    (plus the 1 m tolerance) of a flag area. A proposal with flagged points
+    sits on restricted ground.
+    """
+    clean = clean_proposals(proposed).select("request_id", "address")
+    points = address_points.select(
+        "addr_id", text.strip(text.remove_apostrophes(F.col("full_add"))).alias("address"), "point"
+    )
+    matched = points.join(clean.select("address").distinct(), "address", "left_semi")
+    flagged = with_flag(matched, areas).select("address", "addr_id", "flag")
+    per_address = flagged.groupBy("address").agg(
+        F.count("*").alias("matched_points"), F.count_if(F.col("flag") == "yes").alias("flagged_points")
+    )
+    out = clean.join(per_address, "address", "left")
+    return out.select(
+        "request_id",
+        "address",
+        F.coalesce(F.col("matched_points"), F.lit(0)).cast("long").alias("matched_points"),
+        F.coalesce(F.col("flagged_points"), F.lit(0)).cast("long").alias("flagged_points"),
+    )
+
+
+PROPOSAL_SITE_CHECK_SQL = f"""
+WITH {flags.FLAG_AREAS_SQL_CTES},
+{_PROPOSALS_CTE},
+pts AS ({points_sql('address_points', 'addr_id')}),
+{flags.area_distances_sql('near_areas', 'pts', 'addr_id')},
+ap AS (SELECT addr_id, {_AP_KEY} AS address FROM address_points),
+per_address AS (
+  SELECT address, count(*) AS matched_points,
+    count(*) FILTER (WHERE EXISTS (SELECT 1 FROM near_areas n WHERE n.addr_id = ap.addr_id)) AS flagged_points
+  FROM ap WHERE address IN (SELECT address FROM prop) GROUP BY address
+)
+SELECT p.request_id, p.address, coalesce(a.matched_points, 0) AS matched_points,
+  coalesce(a.flagged_points, 0) AS flagged_points
+FROM prop p LEFT JOIN per_address a ON a.address = p.address
+"""

@@ -458,3 +458,29 @@ SELECT lic_id, min(sqrt((lx - ax) * (lx - ax) + (ly - ay) * (ly - ay))) AS neare
 FROM lic JOIN addr USING (k) WHERE k IS NOT NULL
 GROUP BY lic_id HAVING min(sqrt((lx - ax) * (lx - ax) + (ly - ay) * (ly - ay))) > 50
 """
+
+
+def stale_license_counties(licenses: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Licenses whose stored county disagrees with the county they lie in.
+
+    Only licenses with a stored (non-blank) county are checked; the county
+    they lie in follows the enrichment rule ('' when no county is within
+    1 m or the point is NULL). Such rows were enriched by an earlier run
+    against other boundaries or another point and are not pending, so the
+    incremental enrichment would never revisit them.
+    """
+    stored = licenses.where(~pending_predicate()).select("lic_id", "county", "point")
+    near = nearest_by_layer(stored, "lic_id", [_boundary_spec("_county", boundaries, "county")])
+    actual = F.when(F.col("_county").isNotNull(), F.col("_county.name")).otherwise(F.lit(""))
+    return near.select("lic_id", F.col("county").alias("stored_county"), actual.alias("county")).where(
+        F.col("stored_county") != F.col("county")
+    )
+
+
+STALE_LICENSE_COUNTIES_SQL = f"""
+WITH pts AS ({_LIC_POINTS}), {_COUNTY_CTES}
+SELECT l.lic_id, l.county AS stored_county, CASE WHEN c.boundary_id IS NULL THEN '' ELSE c.b_name END AS county
+FROM licenses l LEFT JOIN county c ON c.lic_id = l.lic_id
+WHERE NOT (l.county IS NULL OR l.county IN ('', ' '))
+  AND l.county <> CASE WHEN c.boundary_id IS NULL THEN '' ELSE c.b_name END
+"""
