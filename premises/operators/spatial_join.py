@@ -166,16 +166,55 @@ class NearestSpec:
     broadcast_polygons: bool | None = None
 
 
-def nearest_by_layer(points: DataFrame, key: str, specs: list[NearestSpec], point: str = "point") -> DataFrame:
-    """For every point row, the nearest polygon of each layer within its reach.
+# Broadcast a polygon layer's cell arrays only under both bounds, proven by a count.
+BROADCAST_MAX_EDGES = 20_000_000
+
+
+def _fits_broadcast(cells: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_edges: int = BROADCAST_MAX_EDGES) -> bool:
+    """Count the polygon-cell rows and the edges they carry."""
+    row = cells.agg(F.count("*").alias("rows"), F.sum(F.size("_edges")).alias("edges")).first()
+    return row["rows"] <= max_rows and (row["edges"] or 0) <= max_edges
+
 
-    The candidates of all layers are unioned and reduced once per point key
-    with ``min`` over a struct (distance first, then the tie-break columns),
-    which combines map-side, so a point with many candidates never crowds one
-    task. The per-key result is then left-joined back onto the points, so
-    every input row is kept, repeated keys included, and only narrow
-    candidate rows are aggregated. The output has every input column plus one
-    struct column per layer, NULL when nothing is within that layer's reach.
+def _nearest_from_cell_arrays(points: DataFrame, spec: NearestSpec, cells: DataFrame, point: str) -> DataFrame:
+    """Nearest polygon of a broadcast layer, picked inside each task.
+
+    The layer is grouped into one array of polygons per grid cell (each
+    polygon listed in every cell its grown box covers) and broadcast; each
+    point joins the single row of its own cell, so the join keeps exactly
+    the input rows, and the nearest polygon is picked from that short array.
+    The points are never shuffled.
+    """
+    fields = [*spec.order, *spec.values]
+    gx, gy, arr, best = (f"_{spec.name}_{s}" for s in ("gx", "gy", "polys", "best"))
+    packed = F.struct(*fields, "_edges", "min_x", "min_y", "max_x", "max_y")
+    per_cell = cells.groupBy(F.col("gx").alias(gx), F.col("gy").alias(gy)).agg(F.collect_list(packed).alias(arr))
+    px, py = F.col(point)["x"], F.col(point)["y"]
+    tagged = points.withColumn(gx, _cell_of(px, spec.cell_size)).withColumn(gy, _cell_of(py, spec.cell_size))
+    joined = tagged.join(F.broadcast(per_cell), [gx, gy], "left")
+    r = F.lit(float(spec.reach))
+    in_box = F.filter(
+        F.col(arr),
+        lambda p: (px >= p["min_x"] - r) & (px <= p["max_x"] + r) & (py >= p["min_y"] - r) & (py <= p["max_y"] + r),
+    )
+    scored = F.transform(
+        in_box,
+        lambda p: F.struct(geo.point_polygon_distance(p["_edges"], px, py).alias("distance_m"), *[p[c].alias(c) for c in fields]),
+    )
+    # The pick is a column of its own, so the reach test and the value read
+    # the same computed struct instead of evaluating the geometry twice.
+    picked = joined.withColumn(best, F.array_min(scored))
+    return picked.withColumn(spec.name, F.when(F.col(best)["distance_m"] <= r, F.col(best))).drop(gx, gy, arr, best)
+
+
+def _nearest_from_candidates(points: DataFrame, key: str, specs: list[NearestSpec], point: str) -> DataFrame:
+    """Nearest polygons of layers too large to broadcast.
+
+    Candidate pairs come from a shuffled equi-join on grid cells (adaptive
+    execution splits a crowded cell); the candidates of all these layers are
+    reduced once per point key with ``min`` over a struct, which combines
+    map-side, and the result is left-joined back onto the points, so every
+    point row is kept and the rows are spread by the key, not by the cell.
     """
     keyed = points.select(key, point).where(F.col(key).isNotNull())
     branches = []
@@ -183,7 +222,7 @@ def nearest_by_layer(points: DataFrame, key: str, specs: list[NearestSpec], poin
         cands = point_candidates(
             keyed,
             spec.polygons.select(*spec.order, *spec.values, "_edges", "min_x", "min_y", "max_x", "max_y"),
-            spec.reach, spec.cell_size, point, spec.broadcast_polygons,
+            spec.reach, spec.cell_size, point, broadcast_polygons=False,
         )
         best = F.struct(F.col("distance_m"), *[F.col(c) for c in spec.order], *[F.col(c) for c in spec.values])
         branch = cands.select(F.col(key), best.alias(spec.name))
@@ -205,6 +244,31 @@ def nearest_by_layer(points: DataFrame, key: str, specs: list[NearestSpec], poin
     return points.join(within, key, "left")
 
 
+def nearest_by_layer(points: DataFrame, key: str, specs: list[NearestSpec], point: str = "point") -> DataFrame:
+    """For every point row, the nearest polygon of each layer within its reach.
+
+    Adds one column per layer, ``struct<distance_m, *order, *values>`` or
+    NULL when no polygon is within that layer's reach (or the point is
+    NULL). Ties in distance go to the least ``order`` values. Every input
+    row is kept. Layers proven small by a count (or marked for broadcast)
+    are searched inside each task with no shuffle of the points; the others
+    share one candidate reduction by ``key``.
+    """
+    out = points
+    large = []
+    for spec in specs:
+        polys = spec.polygons.select(*spec.order, *spec.values, "_edges", "min_x", "min_y", "max_x", "max_y")
+        cells = polygon_cells(polys, spec.reach, spec.cell_size)
+        small = spec.broadcast_polygons if spec.broadcast_polygons is not None else _fits_broadcast(cells)
+        if small:
+            out = _nearest_from_cell_arrays(out, spec, cells, point)
+        else:
+            large.append(spec)
+    if large:
+        out = _nearest_from_candidates(out, key, large, point)
+    return out
+
+
 def polygon_pairs_within(
     left: DataFrame,
     right: DataFrame,
