@@ -1,6 +1,6 @@
-"""DuckDB SQL text for the planar geometry used by the reference queries.
+"""DuckDB SQL text for the planar geometry used by the check queries.
 
-The reference SQL of the spatial jobs restates their results with no grid
+The check SQL of the spatial jobs restates their results with no grid
 and no partitioning: every point is compared with every polygon by brute
 force, using DuckDB list lambdas over the same ``rings`` layout. These
 helpers return SQL expression text to splice into those statements.

@@ -14,8 +14,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premises.functions.hexcell import hex_cell
-from premises.functions.projection import from_lon_lat, to_lon_lat
 from premises.plans import addresses, audits, flags, licensing, parcels, profiles, zoning
 from premises.session import work_dir
 from premises.sources import files
@@ -296,7 +294,7 @@ def address_lon_lat(spark: SparkSession, root: str) -> DataFrame:
 
 def address_hex_cells(spark: SparkSession, root: str) -> DataFrame:
     ap = read_layer(spark, root, "address_points")
-    return ap.select("addr_id", hex_cell(F.col("point.x"), F.col("point.y")).alias("cell"))
+    return addresses.with_cells(ap).select("addr_id", "cell")
 
 
 def address_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -443,5 +441,3 @@ def proposed_address_feed(spark: SparkSession, root: str) -> DataFrame:
     ap = read_layer(spark, root, "address_points")
     return feeds.proposal_review(spark, table_path(root, "proposed_addresses"), ap, _out(spark, root, "streams"))
 
-
-__all__ = ["from_lon_lat", "to_lon_lat"]

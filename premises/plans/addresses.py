@@ -71,6 +71,11 @@ def with_license_membership(ap: DataFrame, licenses: DataFrame) -> DataFrame:
 
 
 def with_cells(ap: DataFrame) -> DataFrame:
+    """``cell`` of each address point. A layer that already carries a
+    ``cell`` column (cells of a hierarchical hexagonal index computed
+    upstream) keeps it; otherwise the planar hexagon grid assigns one."""
+    if "cell" in ap.columns:
+        return ap
     return ap.withColumn("cell", hex_cell(F.col("point.x"), F.col("point.y")))
 
 
@@ -245,7 +250,7 @@ def address_match_rate(current: DataFrame, previous: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Check SQL (DuckDB) ----------------------------------------------------------
 
 def _blank_to_empty_sql(col: str) -> str:
     return f"(CASE WHEN {col} IS NULL OR {col} IN ('', ' ', 'None') THEN '' ELSE {col} END)"

@@ -164,7 +164,7 @@ def duplicate_proposals(proposed: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Check SQL (DuckDB) ----------------------------------------------------------
 
 def _upper_strip_sql(col: str) -> str:
     return f"upper({strip_sql(col)})"

@@ -194,7 +194,7 @@ def flag_parcels(parcels: DataFrame, areas: DataFrame, distance: float = FLAG_RA
     return out.withColumn("flagged", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Check SQL (DuckDB) ----------------------------------------------------------
 
 _PG_X, _PG_Y = utm_forward_sql("lon", "lat")
 _WORSHIP_LIST = ", ".join(f"'{v}'" for v in WORSHIP_EXACT)

@@ -28,10 +28,10 @@ def boundary_layer(boundaries: DataFrame, layer: str) -> DataFrame:
     return prepare_polygons(picked)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Check SQL (DuckDB) ----------------------------------------------------------
 
 def boundary_geometry_sql(layer: str) -> str:
-    """Select of one boundary layer with its edges and box, for reference SQL."""
+    """Select of one boundary layer with its edges and box, for check SQL."""
     box = bbox_sql("rings")
     return (
         f"SELECT boundary_id, name, group_name, {edges_sql('rings')} AS e, "

@@ -294,7 +294,7 @@ def license_address_geocode_check(licenses: DataFrame, address_points: DataFrame
     return nearest.where(F.col("nearest_m") > far_m)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Check SQL (DuckDB) ----------------------------------------------------------
 
 _LIC_TYPE = f"upper(substr({strip_sql('lic_number')}, 1, 2))"
 _LIC_POINTS = points_sql("licenses", "lic_id")

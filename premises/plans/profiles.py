@@ -81,7 +81,7 @@ def flagged_addresses_by_system(flagged_points: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Check SQL (DuckDB) ----------------------------------------------------------
 
 _SYSTEM_CITY = strip_sql(r"regexp_replace(add_system, '\([^(]*$', '')")
 

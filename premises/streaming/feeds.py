@@ -83,7 +83,7 @@ def proposal_review(spark: SparkSession, source_path: str, address_points: DataF
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Check SQL (DuckDB) ----------------------------------------------------------
 
 CURRENT_ADDRESSES_SQL = """
 SELECT source_uid, addr_id, edited_at, full_add FROM (

@@ -1,4 +1,4 @@
-"""Jobs whose results no reference SQL states, checked by brute force on the
+"""Jobs whose results no check SQL states, checked by brute force on the
 smallest dataset or by the properties their purpose promises."""
 
 from __future__ import annotations
