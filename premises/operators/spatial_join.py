@@ -45,6 +45,16 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return df
 
 
+# A polygon layer is broadcast only under both bounds, proven by a count.
+BROADCAST_MAX_EDGES = 20_000_000
+
+
+def _fits_broadcast(cells: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_edges: int = BROADCAST_MAX_EDGES) -> bool:
+    """Count the polygon-cell rows and the edges they carry."""
+    row = cells.agg(F.count("*").alias("rows"), F.sum(F.size("_edges")).alias("edges")).first()
+    return row["rows"] <= max_rows and (row["edges"] or 0) <= max_edges
+
+
 def prepare_polygons(df: DataFrame, rings: str = "rings") -> DataFrame:
     """Drop rows without a shape and add ``_edges`` and the bounding box."""
     shaped = df.where(F.col(rings).isNotNull() & (F.size(F.flatten(F.col(rings))) > 0))
@@ -111,8 +121,8 @@ def point_candidates(
     """
     cells = polygon_cells(polygons, reach, cell_size)
     if broadcast_polygons is None:
-        cells = sized_broadcast(cells)
-    elif broadcast_polygons:
+        broadcast_polygons = _fits_broadcast(cells)
+    if broadcast_polygons:
         cells = F.broadcast(cells)
     pts = point_cells(points, point, cell_size)
     r = F.lit(float(reach))
@@ -166,16 +176,6 @@ class NearestSpec:
     broadcast_polygons: bool | None = None
 
 
-# Broadcast a polygon layer's cell arrays only under both bounds, proven by a count.
-BROADCAST_MAX_EDGES = 20_000_000
-
-
-def _fits_broadcast(cells: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_edges: int = BROADCAST_MAX_EDGES) -> bool:
-    """Count the polygon-cell rows and the edges they carry."""
-    row = cells.agg(F.count("*").alias("rows"), F.sum(F.size("_edges")).alias("edges")).first()
-    return row["rows"] <= max_rows and (row["edges"] or 0) <= max_edges
-
-
 def _nearest_from_cell_arrays(points: DataFrame, spec: NearestSpec, cells: DataFrame, point: str) -> DataFrame:
     """Nearest polygon of a broadcast layer, picked inside each task.
 
