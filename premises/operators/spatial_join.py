@@ -33,7 +33,7 @@ from premises.functions import geometry as geo
 from premises.session import shared_dir
 
 # Layers at or under this many exploded cell rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -46,7 +46,8 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 
 
 # A polygon layer is broadcast only under both bounds, proven by a count.
-BROADCAST_MAX_EDGES = 20_000_000
+# An edge is four doubles, so 2,000,000 edges is about 64 MB of coordinates.
+BROADCAST_MAX_EDGES = 2_000_000
 
 
 def _fits_broadcast(cells: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_edges: int = BROADCAST_MAX_EDGES) -> bool:
