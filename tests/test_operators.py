@@ -26,7 +26,8 @@ def _boxes(spark, n, seed):
     return spark.createDataFrame(rows, f"pid long, name string, rings {RINGS}"), rows
 
 
-def test_nearest_is_independent_of_cell_size_and_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast", [None, True, False], ids=["counted", "broadcast", "shuffled"])
+def test_nearest_is_independent_of_cell_size_and_matches_brute_force(spark, broadcast):
     polys, rows = _boxes(spark, 40, 3)
     rnd = random.Random(5)
     pts = [(i, {"x": rnd.uniform(-20, 240), "y": rnd.uniform(-20, 240)}) for i in range(300)] + [(300, None)]
@@ -34,7 +35,7 @@ def test_nearest_is_independent_of_cell_size_and_matches_brute_force(spark):
     prepared = prepare_polygons(polys)
     results = []
     for cell in (7.0, 50.0, 1000.0):
-        spec = NearestSpec("near", prepared, 12.0, cell, ["pid"], ["name"])
+        spec = NearestSpec("near", prepared, 12.0, cell, ["pid"], ["name"], broadcast_polygons=broadcast)
         out = nearest_by_layer(points, "id", [spec]).select("id", "near").collect()
         results.append({r.id: (None if r.near is None else (round(r.near.distance_m, 9), r.near.pid)) for r in out})
     assert results[0] == results[1] == results[2]
