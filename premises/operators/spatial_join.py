@@ -52,7 +52,8 @@ BROADCAST_MAX_EDGES = 2_000_000
 
 def _fits_broadcast(cells: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_edges: int = BROADCAST_MAX_EDGES) -> bool:
     """Count the polygon-cell rows and the edges they carry."""
-    row = cells.agg(F.count("*").alias("rows"), F.sum(F.size("_edges")).alias("edges")).first()
+    edges = F.size("_edges") + (F.size("_cell_edges") if "_cell_edges" in cells.columns else F.lit(0))
+    row = cells.agg(F.count("*").alias("rows"), F.sum(edges).alias("edges")).first()
     return row["rows"] <= max_rows and (row["edges"] or 0) <= max_edges
 
 
@@ -93,6 +94,34 @@ def polygon_cells(polygons: DataFrame, reach: float, cell_size: float) -> DataFr
     )
 
 
+# Margin of a cell's clipping window, as a share of the cell size: points of
+# the cell then lie strictly inside the window despite rounding in floor().
+CLIP_MARGIN = 1e-6
+
+
+def point_search_cells(polygons: DataFrame, reach: float, cell_size: float) -> DataFrame:
+    """Polygon cells for point searches, each carrying only its local edges.
+
+    ``_cell_edges`` are the edges of the polygon clipped to the cell (plus a
+    hair of margin), which decide containment for every point of the cell;
+    ``_edges`` keeps the original edges within ``reach`` of the cell, which
+    give every boundary distance up to ``reach`` exactly. A point therefore
+    walks the edges near its cell, not every vertex of a large polygon. The
+    clipping runs once per polygon and cell, on the polygon side.
+    """
+    s = float(cell_size)
+    m = s * CLIP_MARGIN
+    r = float(reach)
+    cells = polygon_cells(polygons, reach, cell_size)
+    x0 = F.col("gx") * F.lit(s) - F.lit(m)
+    y0 = F.col("gy") * F.lit(s) - F.lit(m)
+    x1 = (F.col("gx") + 1) * F.lit(s) + F.lit(m)
+    y1 = (F.col("gy") + 1) * F.lit(s) + F.lit(m)
+    clipped = cells.withColumn("_cell_edges", geo.ring_edges(geo.clip_rings_to_box(F.col("rings"), x0, y0, x1, y1)))
+    near = geo.edges_near_box(F.col("_edges"), x0 - F.lit(r), y0 - F.lit(r), x1 + F.lit(r), y1 + F.lit(r))
+    return clipped.withColumn("_edges", near).drop("rings")
+
+
 def point_cells(points: DataFrame, point: str, cell_size: float) -> DataFrame:
     """Points with a shape, with ``_px``, ``_py`` and their grid cell."""
     return (
@@ -113,14 +142,16 @@ def point_candidates(
     broadcast_polygons: bool | None = None,
 ) -> DataFrame:
     """Every (point, polygon) pair whose grown box holds the point, with
-    ``distance_m``, the exact point-to-polygon distance.
-
-    ``polygons`` must come from :func:`prepare_polygons`. The caller decides
-    what to keep: a filter ``distance_m <= reach`` for all pairs, or the least
-    distance per point for the nearest polygon. ``broadcast_polygons`` forces
-    or forbids a broadcast of the polygon cells; ``None`` counts them first.
+    ``distance_m``, the point-to-polygon distance: exact up to ``reach``,
+    and greater than ``reach`` for a polygon farther away.
+
+    ``polygons`` must come from :func:`prepare_polygons` (with ``rings``).
+    The caller decides what to keep: a filter ``distance_m <= reach`` for all
+    pairs, or the least distance per point for the nearest polygon.
+    ``broadcast_polygons`` forces or forbids a broadcast of the polygon
+    cells; ``None`` counts them first.
     """
-    cells = polygon_cells(polygons, reach, cell_size)
+    cells = point_search_cells(polygons, reach, cell_size)
     if broadcast_polygons is None:
         broadcast_polygons = _fits_broadcast(cells)
     if broadcast_polygons:
@@ -134,8 +165,8 @@ def point_candidates(
         & (F.col("_py") <= F.col("max_y") + r)
     )
     return joined.withColumn(
-        "distance_m", geo.point_polygon_distance(F.col("_edges"), F.col("_px"), F.col("_py"))
-    ).drop("gx", "gy", "_edges", "min_x", "min_y", "max_x", "max_y")
+        "distance_m", geo.point_distance_with(F.col("_cell_edges"), F.col("_edges"), F.col("_px"), F.col("_py"))
+    ).drop("gx", "gy", "_edges", "_cell_edges", "min_x", "min_y", "max_x", "max_y")
 
 
 def points_within(
@@ -188,7 +219,7 @@ def _nearest_from_cell_arrays(points: DataFrame, spec: NearestSpec, cells: DataF
     """
     fields = [*spec.order, *spec.values]
     gx, gy, arr, best = (f"_{spec.name}_{s}" for s in ("gx", "gy", "polys", "best"))
-    packed = F.struct(*fields, "_edges", "min_x", "min_y", "max_x", "max_y")
+    packed = F.struct(*fields, "_edges", "_cell_edges", "min_x", "min_y", "max_x", "max_y")
     per_cell = cells.groupBy(F.col("gx").alias(gx), F.col("gy").alias(gy)).agg(F.collect_list(packed).alias(arr))
     px, py = F.col(point)["x"], F.col(point)["y"]
     tagged = points.withColumn(gx, _cell_of(px, spec.cell_size)).withColumn(gy, _cell_of(py, spec.cell_size))
@@ -200,7 +231,10 @@ def _nearest_from_cell_arrays(points: DataFrame, spec: NearestSpec, cells: DataF
     )
     scored = F.transform(
         in_box,
-        lambda p: F.struct(geo.point_polygon_distance(p["_edges"], px, py).alias("distance_m"), *[p[c].alias(c) for c in fields]),
+        lambda p: F.struct(
+            geo.point_distance_with(p["_cell_edges"], p["_edges"], px, py).alias("distance_m"),
+            *[p[c].alias(c) for c in fields],
+        ),
     )
     # The pick is a column of its own, so the reach test and the value read
     # the same computed struct instead of evaluating the geometry twice.
@@ -222,7 +256,7 @@ def _nearest_from_candidates(points: DataFrame, key: str, specs: list[NearestSpe
     for spec in specs:
         cands = point_candidates(
             keyed,
-            spec.polygons.select(*spec.order, *spec.values, "_edges", "min_x", "min_y", "max_x", "max_y"),
+            spec.polygons.select(*spec.order, *spec.values, "rings", "_edges", "min_x", "min_y", "max_x", "max_y"),
             spec.reach, spec.cell_size, point, broadcast_polygons=False,
         )
         best = F.struct(F.col("distance_m"), *[F.col(c) for c in spec.order], *[F.col(c) for c in spec.values])
@@ -258,8 +292,8 @@ def nearest_by_layer(points: DataFrame, key: str, specs: list[NearestSpec], poin
     out = points
     large = []
     for spec in specs:
-        polys = spec.polygons.select(*spec.order, *spec.values, "_edges", "min_x", "min_y", "max_x", "max_y")
-        cells = polygon_cells(polys, spec.reach, spec.cell_size)
+        polys = spec.polygons.select(*spec.order, *spec.values, "rings", "_edges", "min_x", "min_y", "max_x", "max_y")
+        cells = point_search_cells(polys, spec.reach, spec.cell_size)
         small = spec.broadcast_polygons if spec.broadcast_polygons is not None else _fits_broadcast(cells)
         if small:
             out = _nearest_from_cell_arrays(out, spec, cells, point)

@@ -124,7 +124,7 @@ def site_parcel_matches(sites: DataFrame, parcels: DataFrame) -> DataFrame:
     """Every (site, parcel) pair within 10 m: site_kind, site_id, site_name,
     parcel_id, county_name, distance_m."""
     return points_within(
-        sites, parcel_polygons(parcels).select("parcel_id", "county_name", "_edges", "min_x", "min_y", "max_x", "max_y"),
+        sites, parcel_polygons(parcels).select("parcel_id", "county_name", "rings", "_edges", "min_x", "min_y", "max_x", "max_y"),
         SITE_PARCEL_REACH_M, SITE_CELL_M, broadcast_polygons=False,
     ).drop("point")
 

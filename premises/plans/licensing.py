@@ -220,7 +220,7 @@ def pending_license_backlog(licenses: DataFrame, boundaries: DataFrame) -> DataF
 def licenses_on_zone_edges(licenses: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Licenses within 1 m of two or more zones, with the zone the tie rule picks."""
     zones = boundary_layer(boundaries, "zone")
-    pairs = points_within(licenses.select("lic_id", "point"), zones.select("boundary_id", "name", "_edges", "min_x", "min_y", "max_x", "max_y"),
+    pairs = points_within(licenses.select("lic_id", "point"), zones.select("boundary_id", "name", "rings", "_edges", "min_x", "min_y", "max_x", "max_y"),
                           POINT_TOLERANCE_M, BOUNDARY_CELL_M)
     agg = pairs.groupBy("lic_id").agg(
         F.count("*").alias("zones"), F.min(F.struct("distance_m", "boundary_id", "name")).alias("_best")
@@ -256,7 +256,7 @@ def licenses_near_sites(licenses: DataFrame, areas: DataFrame) -> DataFrame:
 def licenses_per_protected_site(licenses: DataFrame, areas: DataFrame) -> DataFrame:
     """Flag areas with the number of licenses within their reach."""
     polys = prepare_polygons(areas.select("site_kind", "site_id", "parcel_id", "rings"))
-    pairs = points_within(licenses.select("lic_id", "point"), polys.drop("rings"), flags.POINT_FLAG_REACH_M,
+    pairs = points_within(licenses.select("lic_id", "point"), polys, flags.POINT_FLAG_REACH_M,
                           SITE_CELL_M, broadcast_polygons=False)
     return pairs.groupBy("site_kind", "site_id", "parcel_id").agg(F.count("*").alias("licenses"))
 
