@@ -286,67 +286,3 @@ def interior_point(rings: Column) -> Column:
 
     best = F.array_max(F.filter(F.transform(lines, best_span), lambda s: s.isNotNull()))
     return F.when(best.isNotNull(), F.struct(best["x"].alias("x"), best["y"].alias("y")))
-
-
-def point_distance_with(parity_edges: Column, near_edges: Column, px: Column, py: Column) -> Column:
-    """Point-to-polygon distance from two edge lists: ``parity_edges``
-    decide containment (0 inside) and ``near_edges`` give the distance to
-    the boundary. With the whole edge list for both this is
-    :func:`point_polygon_distance`; with cell-clipped lists it needs only
-    the edges near the point's grid cell."""
-    return F.when(point_in_polygon(parity_edges, px, py), F.lit(0.0)).otherwise(edge_distance(near_edges, px, py))
-
-
-def clip_ring(ring: Column, axis: str, bound: Column, keep_greater: bool) -> Column:
-    """One Sutherland-Hodgman pass: the ring clipped to the half-plane
-    ``axis >= bound`` (or ``<=``). Points are ``struct<x, y>``; the ring is
-    walked cyclically, so closed and unclosed rings both work."""
-    other = "y" if axis == "x" else "x"
-
-    def inside(p: Column) -> Column:
-        return p[axis] >= bound if keep_greater else p[axis] <= bound
-
-    def cut(p: Column, c: Column) -> Column:
-        # Only called when p and c lie on opposite sides, so they differ on the axis.
-        t = (bound - p[axis]) / (c[axis] - p[axis])
-        moved = p[other] + t * (c[other] - p[other])
-        return F.struct(bound.alias("x"), moved.alias("y")) if axis == "x" else F.struct(moved.alias("x"), bound.alias("y"))
-
-    def nothing(c: Column) -> Column:
-        return F.filter(F.array(c), lambda _: F.lit(False))
-
-    n = F.size(ring)
-    previous = F.concat(F.slice(ring, -1, 1), F.slice(ring, 1, F.greatest(n - 1, F.lit(0))))
-    pieces = F.zip_with(
-        previous,
-        ring,
-        lambda p, c: F.when(inside(c), F.when(inside(p), F.array(c)).otherwise(F.array(cut(p, c), c))).otherwise(
-            F.when(inside(p), F.array(cut(p, c))).otherwise(nothing(c))
-        ),
-    )
-    return F.when(n > 0, F.flatten(pieces)).otherwise(ring)
-
-
-def clip_rings_to_box(rings: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
-    """Every ring clipped to the box. For points strictly inside the box the
-    even-odd test on the clipped rings equals the test on the originals."""
-
-    def clip(r: Column) -> Column:
-        r = clip_ring(r, "x", x0, True)
-        r = clip_ring(r, "x", x1, False)
-        r = clip_ring(r, "y", y0, True)
-        return clip_ring(r, "y", y1, False)
-
-    return F.transform(rings, clip)
-
-
-def edges_near_box(edges: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
-    """The edges whose bounding box meets the box: every edge that comes
-    within the box, so distances up to the box's margin stay exact."""
-    return F.filter(
-        edges,
-        lambda e: (F.least(e["ax"], e["bx"]) <= x1)
-        & (F.greatest(e["ax"], e["bx"]) >= x0)
-        & (F.least(e["ay"], e["by"]) <= y1)
-        & (F.greatest(e["ay"], e["by"]) >= y0),
-    )

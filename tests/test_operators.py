@@ -104,29 +104,3 @@ def test_hex_cells(spark):
         assert ((r.c.x - r.x) ** 2 + (r.c.y - r.y) ** 2) ** 0.5 <= CELL_RADIUS_M + 1e-9
     area = 3 * 3 ** 0.5 / 2 * CELL_RADIUS_M**2
     assert area == pytest.approx(CELL_AREA_M2)
-
-
-@pytest.mark.parametrize("cell", [1.3, 2.5, 3.0, 50.0])
-def test_cell_clipped_search_matches_whole_polygons(spark, cell):
-    from premises.operators.spatial_join import points_within
-    from tests.test_geometry import SHAPES, _rings
-
-    polys = spark.createDataFrame(
-        [(i, _rings(s)) for i, s in enumerate(SHAPES)], f"pid long, rings {RINGS}"
-    )
-    rnd = random.Random(int(cell * 10))
-    # Grid-aligned points and vertices land exactly on cell borders on purpose.
-    pts = [(i, {"x": rnd.uniform(-2, 12), "y": rnd.uniform(-2, 12)}) for i in range(300)]
-    pts += [(1000 + i, {"x": float(x), "y": float(y)}) for i, (x, y) in enumerate((x, y) for x in range(-1, 12, 3) for y in range(-1, 12, 3))]
-    points = spark.createDataFrame(pts, "id long, point struct<x:double,y:double>")
-    reach = 1.5
-    got = {(r.id, r.pid): r.distance_m for r in points_within(points, prepare_polygons(polys), reach, cell).collect()}
-    want = {}
-    for i, p in pts:
-        for pid, shape in enumerate(SHAPES):
-            d = brute.point_distance(_rings(shape), p["x"], p["y"])
-            if d <= reach:
-                want[(i, pid)] = d
-    assert set(got) == set(want)
-    for k, d in want.items():
-        assert got[k] == pytest.approx(d, abs=1e-9), k
