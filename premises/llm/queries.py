@@ -13,6 +13,7 @@ from premises.llm import (
     mixing,
     neighbours,
     personal_data,
+    repeated_text,
     secrets,
     simhash,
     toxicity,
@@ -44,6 +45,12 @@ def leaked_test_items(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.leaked_items(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
 
 
+def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once text held by an earlier one is gone: sizes and a digest."""
+    left = repeated_text.remove_repeated_text(_read(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: counts by kind, a digest of the basic spans, and all spans."""
     found = personal_data.personal_data(_read(spark, root, "documents"))
