@@ -4,9 +4,9 @@ A byte goes if some string of ``LENGTH`` bytes that covers it also starts in a
 document with a smaller id. Sorting every suffix of a corpus is out of reach,
 so only suffixes near anchors are sorted:
 
-1. Every string of LENGTH bytes holds an anchor, its 16-byte piece with the
+1. Every string of LENGTH bytes holds an anchor, its 24-byte piece with the
    least hash, so equal strings hold equal anchors at equal places. About one
-   position in eighteen is one.
+   position in fourteen is one.
 2. A bitmap of fixed size marks anchors seen in two documents or more. It may
    mark others too; that costs work, never a result.
 3. Marked anchors travel with the bytes around them to the task that owns
@@ -18,7 +18,6 @@ so only suffixes near anchors are sorted:
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
 REACH = LENGTH - GRAM
 WIDTH = REACH + LENGTH
 # Bytes looked at together, with a margin on both sides.
@@ -58,10 +57,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
         text = np.concatenate([data[begin:stop], np.zeros(8, np.uint8)])
         words = np.ndarray((stop - begin - 7,), "<u8", text, strides=(1,))
         count = stop - begin - GRAM + 1
-        hashes = words[:count] * np.uint64(0x9E3779B97F4A7C15) ^ (words[8 : 8 + count] + np.uint64(0x7F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
-        hashes ^= hashes >> np.uint64(29)
-        hashes *= np.uint64(0xBF58476D1CE4E5B9)
-        hashes ^= hashes >> np.uint64(32)
+        hashes = np.zeros(count, np.uint64)
+        for at in range(0, GRAM, 8):
+            hashes ^= words[at : at + count]
+            hashes *= np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> np.uint64(32)
         hashes |= np.uint64(1)
         least = _running(hashes, REACH + 1, np.minimum)
         # A string that would run over its document's end has no anchor.
@@ -132,7 +132,7 @@ def _strings(around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.arange(REACH + 1)
     owner, back = np.nonzero((before <= left[:, None]) & (LENGTH - before <= right[:, None]))
     windows = np.lib.stride_tricks.sliding_window_view(around[:, :WIDTH], LENGTH, axis=1)
-    padded = np.zeros((len(owner), 56), np.uint8)
+    padded = np.zeros((len(owner), 56), np.uint8)  # whole words
     padded[:, :LENGTH] = windows[owner, REACH - back]
     return owner, back, padded.view(">u8").astype(np.uint64)
 
@@ -247,8 +247,8 @@ def removed_spans(texts: DataFrame) -> DataFrame:
         if waiting:
             yield spans(pa.Table.from_batches(waiting))
 
-    found = texts.select("doc_id", "text", "key").mapInArrow(emit, "hash long, around binary, doc_id long, key long, place long")
-    return found.repartition("hash").sortWithinPartitions("hash", "around", "doc_id").mapInArrow(settle, "doc_id long, key long, start long, end long")
+    found = texts.select("doc_id", "text", "key").mapInArrow(emit, "hash long, around binary, doc_id long, key int, place long")
+    return found.repartition("hash").sortWithinPartitions("hash", "around", "doc_id").mapInArrow(settle, "doc_id long, key int, start long, end long")
 
 
 def without_repeats(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -272,7 +272,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     without an id keeps all of its own and removes nothing elsewhere.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("text"))  # tells rows with equal ids apart
+    texts = texts.withColumn("key", F.hash("text"))  # tells rows with equal ids apart
     spans = removed_spans(texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH)))
     # A document's spans are at most as many as its anchors.
     lists = spans.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
