@@ -30,7 +30,9 @@ WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
-BLOCK_ITEMS = 8
+BLOCK_ITEMS = 4
+# More than the rounding error of the bounds.
+SLACK = 1e-4
 # Items in one broadcast index; more are searched index by index.
 INDEX_ITEMS = 4000
 GRAM = 3
@@ -89,9 +91,9 @@ class ItemIndex:
                 places, shares = self.postings[self.terms[word]]
                 places.append(place)
                 shares.append(weight / whole)
-        self.bounds = np.zeros((len(self.postings), math.ceil(len(texts) / BLOCK_ITEMS)))
+        self.bounds = np.zeros((len(self.postings), math.ceil(len(texts) / BLOCK_ITEMS)), np.float32)
         for term, (places, shares) in enumerate(self.postings):
-            np.maximum.at(self.bounds[term], np.array(places) // BLOCK_ITEMS, shares)
+            np.maximum.at(self.bounds[term], np.array(places) // BLOCK_ITEMS, np.array(shares, np.float32))
 
     def retrieve(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """Every item at or above the threshold, by block-max WAND over the terms' postings."""
@@ -111,7 +113,7 @@ class ItemIndex:
                 if item == end:
                     break
                 reach += most[term]
-                if reach >= threshold:
+                if reach >= threshold - SLACK:
                     pivot = item
                     break
             if pivot is None:
@@ -119,7 +121,7 @@ class ItemIndex:
             while n + 1 < len(cursors) and cursors[n + 1][0] == pivot:
                 n += 1
             block = pivot // BLOCK_ITEMS
-            if sum(self.bounds[c[2], block] for c in cursors[: n + 1]) < threshold:
+            if sum(self.bounds[c[2], block] for c in cursors[: n + 1]) < threshold - SLACK:
                 # Nothing in this block before the next cursor can reach it.
                 following = cursors[n + 1][0] if n + 1 < len(cursors) else end
                 target = max(pivot + 1, min((block + 1) * BLOCK_ITEMS, following))
@@ -142,18 +144,22 @@ class ItemIndex:
         known = np.nonzero(numbers >= 0)[0]
         if not len(known):
             return []
-        # Upper bounds of all passages at once: most need no cursor at all.
+        # Upper bounds of all passages at once: most need no cursor at all. A word
+        # in both of a passage's chunks counts twice here, and once further down.
         width = len(self.postings)
         pairs = np.unique(known // self.chunk * width + numbers[known])
         chunks, starts = np.unique(pairs // width, return_index=True)
-        reach = np.zeros((len(words) // self.chunk + 2, self.bounds.shape[1]))
+        reach = np.zeros((len(words) // self.chunk + 2, self.bounds.shape[1]), np.float32)
         reach[chunks] = np.add.reduceat(self.bounds[pairs % width], starts, axis=0)
         best: dict[int, tuple] = {}
-        for chunk in np.nonzero((reach[:-1] + reach[1:]).max(axis=1) >= threshold - 1e-9)[0]:
+        for chunk in np.nonzero((reach[:-1] + reach[1:]).max(axis=1) >= threshold - SLACK)[0]:
             first = int(chunk) * self.chunk
             passage = words[first : first + 2 * self.chunk]
-            terms = sorted({self.terms[w] for w in passage if w in self.terms})
-            hits = self.retrieve(terms, threshold) if terms else []
+            terms = np.unique(numbers[first : first + 2 * self.chunk])
+            terms = terms[terms >= 0]
+            if self.bounds[terms].sum(axis=0).max() < threshold - SLACK:
+                continue
+            hits = self.retrieve(terms.tolist(), threshold)
             if not hits:
                 continue
             grams, single = set(zip(*(passage[i:] for i in range(GRAM)))), set(passage)

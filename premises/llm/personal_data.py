@@ -51,7 +51,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"(?:[0-9][\x20-]?){12}[0-9]", 0.8, r"card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.8, r"phone|call|tel|mobile|fax"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.7, r"iban|account|bank|transfer", False),
-    Kind("local_phone", r"(?<![0-9A-Za-z+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9A-Za-z-])", "[0-9]{3}[.-][0-9]{4}", 0.4, r"phone|call|tel|mobile|fax", False),
+    Kind("local_phone", r"(?<![0-9A-Za-z+.-])(?<!\+[0-9]{1,3}[\x20-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9A-Za-z-])", "[0-9]{3}[.-][0-9]{4}", 0.4, r"phone|call|tel|mobile|fax", False),
 )
 # The kinds reported whatever their score.
 BASE = tuple(k.name for k in KINDS if k.always)
