@@ -196,20 +196,28 @@ def _ring_signed_terms(ring: Column) -> Column:
 
 
 def _ring_parity(rings: Column) -> Column:
-    """+1 for rings nested in an even number of other rings, -1 for odd (holes)."""
-    indexed = F.transform(rings, lambda r, i: F.struct(r.alias("ring"), i.alias("i")))
+    """+1 for rings nested in an even number of other rings, -1 for odd (holes).
+
+    A ring lies in a larger one if a point strictly inside it does; its
+    vertices may touch the other ring and decide nothing.
+    """
+    indexed = F.transform(
+        rings,
+        lambda r, i: F.struct(r.alias("ring"), i.alias("i"), F.abs(_ring_signed_terms(r)["a2"]).alias("area"), interior_point(F.array(r)).alias("at")),
+    )
 
     def depth(item: Column) -> Column:
-        start = F.get(item["ring"], 0)
+        larger = lambda other: (other["area"] > item["area"]) | ((other["area"] == item["area"]) & (other["i"] < item["i"]))
         return F.size(
             F.filter(
                 indexed,
-                lambda other: (other["i"] != item["i"])
-                & point_in_polygon(ring_edges(F.array(other["ring"])), start["x"], start["y"]),
+                lambda other: larger(other) & point_in_polygon(ring_edges(F.array(other["ring"])), item["at"]["x"], item["at"]["y"]),
             )
         )
 
-    return F.transform(indexed, lambda item: F.when(depth(item) % 2 == 0, 1.0).otherwise(-1.0))
+    # A single ring, the usual case, needs no search.
+    nested = F.transform(indexed, lambda item: F.when(depth(item) % 2 == 0, 1.0).otherwise(-1.0))
+    return F.when(F.size(rings) == 1, F.array(F.lit(1.0))).otherwise(nested)
 
 
 def _weighted_terms(rings: Column) -> Column:

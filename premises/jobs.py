@@ -14,8 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premises.plans import addresses, audits, flags, licensing, parcels, profiles, zoning
-from premises.session import work_dir
+from premises.plans import addresses, audits, flags, history, licensing, parcels, profiles, zoning
+from premises.session import lasting_dir
 from premises.sources import files
 from premises.sources.layers import read_layer, table_path
 from premises.streaming import feeds
@@ -23,7 +23,7 @@ from premises.streaming import feeds
 
 def _out(spark: SparkSession, root: str, job: str) -> str:
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return work_dir(spark, "premises-output", job, tag)
+    return lasting_dir(spark, "premises-output", job, tag)
 
 
 def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -244,7 +244,7 @@ def publish_flag_snapshot(spark: SparkSession, root: str, run_date: dt.date | No
     parks, places, civic, osm, parcel = _read(spark, root, "parks", "places", "civic_sites", "osm_elements", "parcels")
     day = run_date or dt.date.today()
     out_root = _out(spark, root, "flag_snapshot")
-    latest = files.publish_snapshot(
+    stored = files.publish_snapshot(
         {
             "flag_locations": flags.flag_locations(parks, places, civic, osm),
             "flag_areas": flags.flag_areas(parks, parcel, places, civic, osm),
@@ -252,11 +252,11 @@ def publish_flag_snapshot(spark: SparkSession, root: str, run_date: dt.date | No
         out_root,
         day,
     )
-    areas = spark.read.parquet(latest["flag_areas"])
+    areas = spark.read.parquet(stored["flag_areas"])
     flagged = flags.flag_parcels(parcel, areas).where(F.col("flagged"))
-    latest.update(files.publish_snapshot({"flagged_parcels": flagged}, out_root, day))
+    stored.update(files.publish_snapshot({"flagged_parcels": flagged}, out_root, day))
     parts = [spark.read.parquet(p).agg(F.count("*").alias("rows")).select(F.lit(n).alias("layer"), "rows")
-             for n, p in latest.items()]
+             for n, p in stored.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -351,7 +351,8 @@ def export_address_table(spark: SparkSession, root: str) -> DataFrame:
     ap, b, lic = _read(spark, root, "address_points", "boundaries", "licenses")
     mat = addresses.build_address_table(ap, b, load_flag_areas(spark, root), lic)
     folder = _out(spark, root, "address_table")
-    previous = files.read_latest_csv(spark, folder, columns=["mat_id"])
+    earlier = files.newest_dated_attempt(spark, folder)
+    previous = None if earlier is None else files.read_csv(spark, earlier, columns=["mat_id"])
     day = files.run_date_text(dt.date.today())
     path = files.write_csv(mat, f"{folder}/run_date={day}")
     current = files.read_csv(spark, path, columns=["mat_id"])
@@ -359,6 +360,21 @@ def export_address_table(spark: SparkSession, root: str) -> DataFrame:
     return report.select(F.lit(path).alias("path"), "*")
 
 
+def license_table_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.license_table_history(read_layer(spark, root, "license_copies"))
+
+
+def address_table_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Ids added and removed between exports; the counts per address system are stored beside them."""
+    diff = history.address_table_diff(read_layer(spark, root, "address_exports"))
+    files.write_table(history.address_diff_counts(diff), _out(spark, root, "address_diff_counts"))
+    return diff
+
+
+def address_id_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    return history.address_id_crosswalk(read_layer(spark, root, "address_exports"))
+
+
 # Roster and proposals -------------------------------------------------------
 
 def ingest_roster(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from premises.session import shared_dir
 
-MAX_ROUNDS = 200
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -69,14 +67,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "nod
         .distinct()
         .checkpoint(eager=True)
     )
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         changed = _differs(e, nxt)
         e = nxt
         if not changed:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # At convergence every edge links a node to its component's least node.
     labels = e.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", node)
     out = vertices.select(node).distinct().join(labels, node, "left")

@@ -213,11 +213,12 @@ def _nearest_from_candidates(points: DataFrame, key: str, specs: list[NearestSpe
 
     Candidate pairs come from a shuffled equi-join on grid cells (adaptive
     execution splits a crowded cell); the candidates of all these layers are
-    reduced once per point key with ``min`` over a struct, which combines
+    reduced once per key and point with ``min`` over a struct, which combines
     map-side, and the result is left-joined back onto the points, so every
     point row is kept and the rows are spread by the key, not by the cell.
+    Rows that share a key, or have none, are told apart by their point.
     """
-    keyed = points.select(key, point).where(F.col(key).isNotNull())
+    keyed = points.select(key, point)
     branches = []
     for spec in specs:
         cands = point_candidates(
@@ -226,7 +227,7 @@ def _nearest_from_candidates(points: DataFrame, key: str, specs: list[NearestSpe
             spec.reach, spec.cell_size, point, broadcast_polygons=False,
         )
         best = F.struct(F.col("distance_m"), *[F.col(c) for c in spec.order], *[F.col(c) for c in spec.values])
-        branch = cands.select(F.col(key), best.alias(spec.name))
+        branch = cands.select(F.col(key).alias("_key"), "_px", "_py", best.alias(spec.name))
         for other in specs:
             if other.name != spec.name:
                 branch = branch.withColumn(other.name, F.lit(None))
@@ -234,15 +235,18 @@ def _nearest_from_candidates(points: DataFrame, key: str, specs: list[NearestSpe
     union = branches[0]
     for b in branches[1:]:
         union = union.unionByName(b, allowMissingColumns=True)
-    nearest = union.groupBy(key).agg(*[F.min(spec.name).alias(spec.name) for spec in specs])
+    nearest = union.groupBy("_key", "_px", "_py").agg(*[F.min(spec.name).alias(spec.name) for spec in specs])
     within = nearest.select(
-        key,
+        "_key",
+        "_px",
+        "_py",
         *[
             F.when(F.col(f"{spec.name}.distance_m") <= F.lit(float(spec.reach)), F.col(spec.name)).alias(spec.name)
             for spec in specs
         ],
     )
-    return points.join(within, key, "left")
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col(point)["x"] == F.col("_px")) & (F.col(point)["y"] == F.col("_py"))
+    return points.join(within, same, "left").drop("_key", "_px", "_py")
 
 
 def nearest_by_layer(points: DataFrame, key: str, specs: list[NearestSpec], point: str = "point") -> DataFrame:
@@ -330,7 +334,6 @@ def nearest_unbounded(
     cell_size: float,
     point: str = "point",
     growth: float = 10.0,
-    max_reach: float = 1.0e8,
 ) -> DataFrame:
     """Nearest polygon at any distance, by an expanding search.
 
@@ -338,22 +341,35 @@ def nearest_unbounded(
     growth**k``, with a cell size no smaller than that reach so each polygon
     covers a bounded number of cells. A nearest polygon found within the
     round's reach is the true nearest, since every closer polygon is also in
-    reach. Returns ``key`` and ``nearest`` (``struct<distance_m, *order,
-    *values>``) for every point with a shape, as long as ``polygons`` is not
-    empty.
+    reach. The last round reaches across the extents of both layers, so it
+    resolves every point. Returns ``key`` and ``nearest`` (``struct<distance_m,
+    *order, *values>``) for every point with finite coordinates, and nothing
+    if there are no polygons.
     """
     shared_dir(points.sparkSession)
-    pending = points.select(key, point).where(F.col(point).isNotNull())
+    px, py = F.col(point)["x"], F.col(point)["y"]
+    finite = [(c > float("-inf")) & (c < float("inf")) for c in (px, py)]  # NaN counts as larger than any number
+    pending = points.select(key, point).where(finite[0] & finite[1])
     found: DataFrame | None = None
     reach = float(start_reach)
     if polygons.limit(1).count() == 0:
-        return pending.select(key).withColumn("nearest", F.lit(None)).limit(0)
+        fields = F.struct(F.lit(0.0).alias("distance_m"), *order, *values).alias("nearest")
+        return pending.select(key).join(polygons.select(fields), F.lit(False))
+    boxes = polygons.agg(F.min("min_x"), F.max("max_x"), F.min("min_y"), F.max("max_y")).first()
+    places = pending.agg(F.min(px), F.max(px), F.min(py), F.max(py)).first()
+    if places[0] is None:
+        places = boxes
+    wide, high = (max(boxes[i + 1], places[i + 1]) - min(boxes[i], places[i]) for i in (0, 2))
+    farthest = max(reach, 1.01 * (wide + high))
     while True:
         spec = NearestSpec("nearest", polygons, reach, max(cell_size, reach), order, values)
         near = nearest_by_layer(pending, key, [spec], point)
-        hit = near.where(F.col("nearest").isNotNull()).select(key, "nearest").checkpoint(eager=True)
+        near = near.checkpoint(eager=True)
+        hit = near.where(F.col("nearest").isNotNull()).select(key, "nearest")
         found = hit if found is None else found.unionByName(hit)
-        pending = pending.join(hit.select(key), key, "left_anti").checkpoint(eager=True)
-        if pending.limit(1).count() == 0 or reach >= max_reach:
+        pending = near.where(F.col("nearest").isNull()).select(key, point)
+        if pending.limit(1).count() == 0:
             return found
-        reach *= growth
+        if reach >= farthest:
+            raise RuntimeError("points remain without a nearest polygon")
+        reach = min(reach * growth, farthest)

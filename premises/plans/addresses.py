@@ -128,8 +128,13 @@ def with_flag(ap: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def build_address_table(ap: DataFrame, boundaries: DataFrame, areas: DataFrame, licenses: DataFrame) -> DataFrame:
-    """The de-duplicated master address table, one row per ``mat_id``."""
-    base = with_group_and_flag(ap, boundaries, areas)
+    """The de-duplicated master address table, one row per ``mat_id``.
+
+    Rows without a point, street or source id can't be told from unrelated
+    ones and are left out; :func:`split_quarantine` gives them with a reason.
+    """
+    usable, _ = split_quarantine(ap)
+    base = with_group_and_flag(usable, boundaries, areas)
     base = base.withColumn("city", system_city(F.col("add_system"), F.col("city")))
     base = with_labels(base)
     base = with_license_membership(base, licenses)
@@ -158,11 +163,13 @@ def address_column_profile(ap: DataFrame) -> DataFrame:
     """Exact distinct non-NULL values and NULLs per column (``point`` excluded).
 
     Columns are unpivoted to (column_name, value text) so one shuffle of
-    distinct pairs serves every column; casts to text keep values distinct.
+    distinct pairs serves every column. Times are compared as instants: their
+    local text can repeat when clocks are set back.
     """
-    cols = [c for c in ap.columns if c != "point"]
+    kinds = {c: kind for c, kind in ap.dtypes if c != "point"}
+    texts = {c: (F.unix_micros(c) if kind == "timestamp" else F.col(c)).cast("string") for c, kind in kinds.items()}
     long = ap.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])).alias("_kv")
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), v.alias("value")) for c, v in texts.items()])).alias("_kv")
     ).select("_kv.column_name", "_kv.value")
     per_value = long.groupBy("column_name", "value").agg(F.count("*").alias("_n"))
     return per_value.groupBy("column_name").agg(

@@ -68,14 +68,23 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
+        return sc.getCheckpointDir().rstrip("/")
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="premises-ckpt-")
         sc.setCheckpointDir(folder)
-        return folder
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def lasting_dir(spark: SparkSession, *parts: str) -> str:
+    """A path for results that later sessions read again.
+
+    Spark makes a new folder below ``spark.checkpoint.dir`` for every session;
+    results stand beside those folders.
+    """
+    return os.path.join(os.path.dirname(shared_dir(spark)), *parts)
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, for tables a job writes for itself."""
     return os.path.join(shared_dir(spark), *parts)

@@ -50,6 +50,12 @@ def newest_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def newest_dated_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete attempt of any ``run_date=...`` below ``folder``, or None."""
+    attempts = [newest_attempt(spark, f"{folder}/{d}") for d in list_dirs(spark, folder) if d.startswith("run_date=")]
+    return max((a for a in attempts if a), key=lambda a: a.rsplit("/", 1)[-1], default=None)
+
+
 def write_csv(df: DataFrame, folder: str) -> str:
     """Write ``df`` as CSV with a header and no row index into a new attempt
     under ``folder``; returns the attempt path."""
@@ -96,8 +102,8 @@ def publish_snapshot(layers: dict[str, DataFrame], root: str, run_date: dt.date)
 
     Layout: ``<root>/<layer>/run_date=<YYYYMMDD>/attempt=...`` and
     ``<root>/latest/<layer>/attempt=...``. The latest copy is rewritten from
-    the dated data just written, so it always equals the newest date's data.
-    Returns the latest-copy path per layer.
+    the newest date with complete data, which an earlier date's run leaves as
+    it is. Returns the path just written under the run date, per layer.
     """
     out = {}
     day = run_date_text(run_date)
@@ -105,11 +111,11 @@ def publish_snapshot(layers: dict[str, DataFrame], root: str, run_date: dt.date)
         spark = df.sparkSession
         dated = f"{root.rstrip('/')}/{name}/run_date={day}/{new_attempt_name()}"
         df.write.parquet(dated)
-        newest_day = max(d for d in list_dirs(spark, f"{root.rstrip('/')}/{name}") if d.startswith("run_date="))
-        source = newest_attempt(spark, f"{root.rstrip('/')}/{name}/{newest_day}")
+        days = sorted((d for d in list_dirs(spark, f"{root.rstrip('/')}/{name}") if d.startswith("run_date=")), reverse=True)
+        source = next(p for d in days if (p := newest_attempt(spark, f"{root.rstrip('/')}/{name}/{d}")))
         latest = f"{root.rstrip('/')}/latest/{name}/{new_attempt_name()}"
         spark.read.parquet(source).write.parquet(latest)
-        out[name] = latest
+        out[name] = dated
     return out
 
 

@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 # Files taken per micro-batch.
 MAX_FILES_PER_TRIGGER = 64
+# The file source skips files much older than the newest one; edits may come
+# in files of any age.
+MAX_FILE_AGE = "36500d"
 
 
 def run_to_sink(
@@ -35,7 +38,7 @@ def run_to_sink(
 ) -> None:
     """Process everything available in ``source_path`` into ``sink_path`` and stop."""
     folder, name_filter = _stream_source(spark, source_path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).option("maxFileAge", MAX_FILE_AGE)
     if name_filter is not None:
         reader = reader.option("pathGlobFilter", name_filter)
     stream = reader.parquet(folder)
