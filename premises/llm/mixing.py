@@ -31,6 +31,8 @@ SHARE = 1.5
 MOST_PASSES = 2
 BLOCK_WORDS = 256
 SHARD_SLOTS = 8192
+# Slots one task works out: their counts are too small for Spark to spread by size.
+TASK_SLOTS = 1 << 15
 SEED = 17
 # Rounds of the swap-or-not shuffle (Hoang, Morris and Rogaway).
 ROUNDS = 24
@@ -179,6 +181,7 @@ def _slots(spark, plan: list[SourcePlan]) -> DataFrame:
         (F.sum("count").over(across) - F.col("count")).alias("before"),
         (F.sum("count").over(in_shard) - F.col("count")).alias("slot_before"),
     )
+    placed = placed.repartition(math.ceil(bounds[-1] / TASK_SLOTS) or 1, "shard", "s")
     each = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)).alias("i"))
     numbered = each.select("shard", (F.col("slot_before") + F.col("i")).alias("slot"), "s", (F.col("before") + F.col("i")).alias("k"))
     # A draw beyond the target: its place among all such draws names the source that gets it.
