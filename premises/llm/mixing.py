@@ -208,7 +208,9 @@ def _slots(spark, plan: list[SourcePlan]) -> DataFrame:
 
 def _mixed(numbered: DataFrame, plan: list[SourcePlan]) -> DataFrame:
     """Every piece of a document in the mix: where it stands and which words it holds."""
-    joined = _slots(numbered.sparkSession, plan).join(_pieces(numbered), ["s", "block"]).where(F.col("at") < F.col("take"))
+    # Slots come from a few counts, whose size would have Spark broadcast them all.
+    slots = _slots(numbered.sparkSession, plan).hint("merge")
+    joined = slots.join(_pieces(numbered), ["s", "block"]).where(F.col("at") < F.col("take"))
     words = F.least(F.col("words"), F.col("take") - F.col("at"))
     return joined.select("shard", "slot", "at", "row", "doc_id", "first_word", words.alias("words"))
 
