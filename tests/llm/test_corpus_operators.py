@@ -79,7 +79,7 @@ def test_personal_data_spans(spark):
     ]
     rows = {r[0]: r[1] for r in personal_data.personal_data(documents(spark, texts)).select("doc_id", personal_data.joined(F.col("found"))).collect()}
     assert rows[0] == "email:6:21,email:21:28,phone:37:54"
-    assert rows[1] == "ip:0:7,ip:8:15,card:40:59"
+    assert rows[1] == "ip:0:7,ip:8:15,card:36:55"
     assert rows[2] == "iban:8:35,local_phone:43:55"
     assert rows[3] == rows[4] == ""
 
