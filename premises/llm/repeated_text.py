@@ -9,7 +9,10 @@ so only suffixes near anchors are sorted:
    position in fourteen is one.
 2. A bitmap of fixed size marks anchors seen in two documents or more. It may
    mark others too; that costs work, never a result.
-3. Marked anchors travel with the bytes around them to the task that owns
+3. If a task meets an anchor with the same bytes around it in two documents, it
+   settles the later one at once, so text that many documents share hardly
+   travels.
+4. Other marked anchors travel with the bytes around them to the task that owns
    their hash. There the strings over an anchor are put in suffix order: by a
    few leading bytes first, and then, only among strings still tied, by the
    rest. Neighbours equal over LENGTH bytes are repeats; the smallest id keeps
@@ -36,6 +39,8 @@ PIECE = 1 << 20
 BITMAP_BITS = 28
 OWNER_BITS = 7
 KEPT_BYTES = 5
+# Surroundings a task remembers between batches; it sends again what it forgot.
+RECALLED = 1 << 20
 SHALLOW_WORDS = 2
 
 
@@ -71,7 +76,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
         padded = np.concatenate([np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)])
         places = np.nonzero(_running(padded, REACH + 1, np.maximum)[:count] == hashes)[0]
         places = places[(places + begin >= low) & (places + begin < low + PIECE)]
-        yield hashes[places], places + begin
+        # Anchors have small hashes; the product spreads them over all values.
+        yield hashes[places] * np.uint64(0xD6E8FEB86659FD93), places + begin
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -195,11 +201,49 @@ def _joined_spans(docs: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends:
     return docs[first], keys[first], starts[first], np.maximum.reduceat(ends, first) if len(first) else ends
 
 
+def _digests(around: np.ndarray) -> np.ndarray:
+    """64-bit digests of the rows of a byte table."""
+    padded = np.zeros((len(around), -(-around.shape[1] // 8) * 8), np.uint8)
+    padded[:, : around.shape[1]] = around
+    digests = np.zeros(len(around), np.uint64)
+    for word in padded.view(np.uint64).T:
+        digests ^= word
+        digests *= np.uint64(0x9E3779B97F4A7C15)
+        digests ^= digests >> np.uint64(32)
+    return digests
+
+
+class Recall:
+    """The smallest document seen with an anchor and its surroundings, in a table of fixed size."""
+
+    def __init__(self, slots: int = RECALLED) -> None:
+        self.keys = np.zeros((slots, 2), np.uint64)
+        self.docs = np.zeros(slots, np.int64)
+
+    def settled(self, hashes: np.ndarray, digests: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """True where a smaller document is known to hold the same anchor and surroundings."""
+        order = np.lexsort((docs, digests, hashes))
+        keys, ids = np.stack([hashes[order], digests[order]], axis=1), docs[order]
+        new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(keys)]
+        keys, least = keys[new], ids[new]
+        slots = ((keys[:, 0] ^ keys[:, 1]) % np.uint64(len(self.docs))).astype(np.int64)
+        known = (self.keys[slots] == keys).all(axis=1)
+        least = np.where(known, np.minimum(least, self.docs[slots]), least)
+        slots, kept = np.unique(slots, return_index=True)
+        self.keys[slots], self.docs[slots] = keys[kept], least[kept]
+        result = np.zeros(len(docs), bool)
+        result[order] = ids > least[np.cumsum(new) - 1]
+        return result
+
+
 def removed_spans(texts: DataFrame) -> DataFrame:
     """``doc_id, key, start, end`` of repeated stretches; stretches of a document may touch or overlap."""
     bitmap = texts.sparkSession.sparkContext.broadcast(shared_anchor_bitmap(texts))
 
+    names = ["hash", "around", "doc_id", "key", "place", "end"]
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recall = Recall()
         for batch in batches:
             data, offsets = _flat(batch.column(1))
             ids, keys = batch.column(0).to_numpy(), batch.column(2).to_numpy()
@@ -216,23 +260,29 @@ def removed_spans(texts: DataFrame) -> DataFrame:
                 around = data[np.clip(places[:, None] + step, 0, len(data) - 1)]
                 around = np.where((step >= -left[:, None]) & (step < right[:, None]), around, 0).astype(np.uint8)
                 around = np.concatenate([around, left[:, None].astype(np.uint8), right[:, None].astype(np.uint8)], axis=1)
+                places = places - offsets[doc]
+                done = recall.settled(hashes, _digests(around), ids[doc])
+                docs, own, starts, ends = _joined_spans(ids[doc[done]], keys[doc[done]], (places - left)[done], (places + right)[done])
+                # Settled spans need no anchor: they pass through any task, with nothing around them.
+                nothing = pa.array([b""] * len(docs), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (docs, nothing, docs, own, starts, ends)], names)
+                hashes, around, doc, places = hashes[~done], around[~done], doc[~done], places[~done]
+                packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(WIDTH + 2), len(around), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes.view(np.int64)),
-                        pa.FixedSizeBinaryArray.from_buffers(pa.binary(WIDTH + 2), len(around), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary()),
-                        pa.array(ids[doc]),
-                        pa.array(keys[doc]),
-                        pa.array(places - offsets[doc]),
-                    ],
-                    ["hash", "around", "doc_id", "key", "place"],
+                    [pa.array(c) for c in (hashes.view(np.int64), packed, ids[doc], keys[doc], places, np.zeros(len(doc), np.int64))], names
                 )
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(table: pa.Table) -> pa.RecordBatch:
-            around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, WIDTH + 2)
-            hashes, docs, keys, places = (table[c].to_numpy() for c in ("hash", "doc_id", "key", "place"))
-            rows, starts, ends = repeated_spans(hashes, around, docs, places)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in _joined_spans(docs[rows], keys[rows], starts, ends)], ["doc_id", "key", "start", "end"])
+            around, bounds = _flat(table["around"].combine_chunks())
+            columns = [table[c].to_numpy() for c in ("hash", "doc_id", "key", "place", "end")]
+            done = np.diff(bounds) == 0
+            _, *settled = (c[done] for c in columns)
+            hashes, docs, keys, places, _ = (c[~done] for c in columns)
+            rows, starts, ends = repeated_spans(hashes, around.reshape(-1, WIDTH + 2), docs, places)
+            found = (docs[rows], keys[rows], starts, ends)
+            joined = _joined_spans(*(np.concatenate(pair) for pair in zip(settled, found)))
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in joined], ["doc_id", "key", "start", "end"])
 
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
@@ -247,7 +297,7 @@ def removed_spans(texts: DataFrame) -> DataFrame:
         if waiting:
             yield spans(pa.Table.from_batches(waiting))
 
-    found = texts.select("doc_id", "text", "key").mapInArrow(emit, "hash long, around binary, doc_id long, key int, place long")
+    found = texts.select("doc_id", "text", "key").mapInArrow(emit, "hash long, around binary, doc_id long, key int, place long, end long")
     return found.repartition("hash").sortWithinPartitions("hash", "around", "doc_id").mapInArrow(settle, "doc_id long, key int, start long, end long")
 
 
