@@ -12,8 +12,8 @@ so only suffixes near anchors are sorted:
 3. If a task meets an anchor with the same bytes around it in two documents, it
    settles the later one at once, so text that many documents share hardly
    travels.
-4. Other marked anchors travel with the bytes around them to the task that owns
-   their hash. There the strings over an anchor are put in suffix order: by a
+4. Other marked anchors travel, with the bytes around them, to the task that
+   owns the anchor. There the strings over an anchor are put in suffix order: by a
    few leading bytes first, and then, only among strings still tied, by the
    rest. Neighbours equal over LENGTH bytes are repeats; the smallest id keeps
    its copy.
@@ -21,6 +21,7 @@ so only suffixes near anchors are sorted:
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,10 @@ PIECE = 1 << 20
 # The bitmap has 2**BITMAP_BITS bits, dealt to 2**OWNER_BITS tasks.
 BITMAP_BITS = 28
 OWNER_BITS = 7
-KEPT_BYTES = 5
+# An anchor lies in rows as its own bytes, those before it and those after it.
+STEPS = np.r_[0:GRAM, -REACH:0, GRAM:LENGTH]
+# Spans are one number: start * SPAN + end.
+SPAN = 1 << 31
 # Surroundings a task remembers between batches; it sends again what it forgot.
 RECALLED = 1 << 20
 SHALLOW_WORDS = 2
@@ -102,7 +106,7 @@ def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sent = np.sort(np.concatenate([hashes[fresh], np.unique(hashes[other])]))
             owners = (sent >> np.uint64(64 - OWNER_BITS)).astype(np.int64)
             bounds = np.searchsorted(owners, np.arange((1 << OWNER_BITS) + 1))
-            kept = sent.view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES :]
+            kept = (sent >> np.uint64(32 - OWNER_BITS)).astype(np.uint32)  # the bits below the owner's
             used = [o for o in range(1 << OWNER_BITS) if bounds[o] < bounds[o + 1]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(used, pa.int32()), pa.array([kept[bounds[o] : bounds[o + 1]].tobytes() for o in used], pa.binary())], ["owner", "hashes"]
@@ -111,14 +115,11 @@ def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _marked(part: pd.DataFrame) -> pd.DataFrame:
     """An owner's stretch of the bitmap: hashes that came more than once."""
-    packed = np.frombuffer(b"".join(part["hashes"]), np.uint8).reshape(-1, KEPT_BYTES)
-    hashes = np.zeros((len(packed), 8), np.uint8)
-    hashes[:, 8 - KEPT_BYTES :] = packed
-    hashes = np.sort(hashes.view(np.uint64).ravel())
+    hashes = np.sort(np.frombuffer(b"".join(part["hashes"]), np.uint32))
     shared = hashes[1:][hashes[1:] == hashes[:-1]]
     size = 1 << (BITMAP_BITS - OWNER_BITS)
     bits = np.zeros(size, bool)
-    bits[(shared >> np.uint64(64 - BITMAP_BITS)).astype(np.int64) % size] = True
+    bits[shared >> np.uint32(32 - BITMAP_BITS + OWNER_BITS)] = True
     return pd.DataFrame({"owner": [part["owner"].iloc[0]], "bits": [np.packbits(bits).tobytes()]})
 
 
@@ -154,13 +155,13 @@ def _suffix_order(groups: np.ndarray, words: np.ndarray, docs: np.ndarray) -> np
     return order
 
 
-def repeated_spans(hashes: np.ndarray, around: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, starts and ends of repeats among whole groups of anchors, sorted by hash, surroundings and document."""
-    count = len(hashes)
+def repeated_spans(anchor: np.ndarray, around: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, starts and ends of repeats among whole groups of equal anchors, sorted by anchor, surroundings and document."""
+    count = len(anchor)
     if not count:
         return (np.zeros(0, np.int64),) * 3
-    new_hash = np.append(True, hashes[1:] != hashes[:-1])
-    fresh = new_hash | np.append(True, (around[1:] != around[:-1]).any(axis=1))
+    new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+    fresh = new_anchor | np.append(True, (around[1:] != around[:-1]).any(axis=1))
     kind = np.cumsum(fresh) - 1
     firsts = np.nonzero(fresh)[0]
     later = docs > docs[firsts][kind]
@@ -170,11 +171,11 @@ def repeated_spans(hashes: np.ndarray, around: np.ndarray, docs: np.ndarray, pla
     starts = [places[later] - left[later]]
     ends = [places[later] + right[later]]
     # Elsewhere, compare the strings of the different surroundings of one anchor.
-    group = np.cumsum(new_hash)[firsts]
+    group = np.cumsum(new_anchor)[firsts]
     mixed = firsts[np.bincount(group)[group] > 1]
     if len(mixed):
         owner, back, words = _strings(around[mixed])
-        groups, ids = np.cumsum(new_hash)[mixed][owner], docs[mixed][owner]
+        groups, ids = np.cumsum(new_anchor)[mixed][owner], docs[mixed][owner]
         order = _suffix_order(groups, words, ids)
         equal = (groups[order][1:] == groups[order][:-1]) & (words[order[1:]] == words[order[:-1]]).all(axis=1)
         run = np.cumsum(np.append(True, ~equal)) - 1
@@ -237,10 +238,10 @@ class Recall:
 
 
 def removed_spans(texts: DataFrame) -> DataFrame:
-    """``doc_id, key, start, end`` of repeated stretches; stretches of a document may touch or overlap."""
+    """``doc_id, key, span`` of repeated stretches; stretches of a document may touch or overlap."""
     bitmap = texts.sparkSession.sparkContext.broadcast(shared_anchor_bitmap(texts))
 
-    names = ["hash", "around", "doc_id", "key", "place", "end"]
+    names = ["around", "doc_id", "key", "place", "end"]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recall = Recall()
@@ -256,49 +257,54 @@ def removed_spans(texts: DataFrame) -> DataFrame:
                 doc = np.searchsorted(offsets, places, "right") - 1
                 left = np.minimum(REACH, places - offsets[doc])
                 right = np.minimum(LENGTH, offsets[doc + 1] - places)
-                step = np.arange(-REACH, LENGTH)
-                around = data[np.clip(places[:, None] + step, 0, len(data) - 1)]
-                around = np.where((step >= -left[:, None]) & (step < right[:, None]), around, 0).astype(np.uint8)
+                around = data[np.clip(places[:, None] + STEPS, 0, len(data) - 1)]
+                around = np.where((STEPS >= -left[:, None]) & (STEPS < right[:, None]), around, 0).astype(np.uint8)
                 around = np.concatenate([around, left[:, None].astype(np.uint8), right[:, None].astype(np.uint8)], axis=1)
                 places = places - offsets[doc]
                 done = recall.settled(hashes, _digests(around), ids[doc])
                 docs, own, starts, ends = _joined_spans(ids[doc[done]], keys[doc[done]], (places - left)[done], (places + right)[done])
-                # Settled spans need no anchor: they pass through any task, with nothing around them.
-                nothing = pa.array([b""] * len(docs), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (docs, nothing, docs, own, starts, ends)], names)
-                hashes, around, doc, places = hashes[~done], around[~done], doc[~done], places[~done]
+                # Settled spans need no anchor: they pass through any task, told apart by their short first column.
+                short = pa.array([d.tobytes() for d in docs], pa.binary())
+                yield pa.RecordBatch.from_arrays([short, *(pa.array(c) for c in (docs, own, starts, ends))], names)
+                around, doc, places = around[~done], doc[~done], places[~done]
                 packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(WIDTH + 2), len(around), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (hashes.view(np.int64), packed, ids[doc], keys[doc], places, np.zeros(len(doc), np.int64))], names
-                )
+                yield pa.RecordBatch.from_arrays([packed, *(pa.array(c) for c in (ids[doc], keys[doc], places, np.zeros(len(doc), np.int64)))], names)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(table: pa.Table) -> pa.RecordBatch:
-            around, bounds = _flat(table["around"].combine_chunks())
-            columns = [table[c].to_numpy() for c in ("hash", "doc_id", "key", "place", "end")]
-            done = np.diff(bounds) == 0
-            _, *settled = (c[done] for c in columns)
-            hashes, docs, keys, places, _ = (c[~done] for c in columns)
-            rows, starts, ends = repeated_spans(hashes, around.reshape(-1, WIDTH + 2), docs, places)
+            data, bounds = _flat(table["around"].combine_chunks())
+            columns = [table[c].to_numpy() for c in names[1:]]
+            done = np.diff(bounds) < WIDTH + 2
+            settled = [c[done] for c in columns]
+            docs, keys, places, _ = (c[~done] for c in columns)
+            around = data[np.repeat(~done, np.diff(bounds))].reshape(-1, WIDTH + 2)
+            anchor = np.cumsum(np.append(True, (around[1:, :GRAM] != around[:-1, :GRAM]).any(axis=1)))[: len(around)]
+            in_place = np.concatenate([np.argsort(STEPS), [WIDTH, WIDTH + 1]])
+            rows, starts, ends = repeated_spans(anchor, around[:, in_place], docs, places)
             found = (docs[rows], keys[rows], starts, ends)
-            joined = _joined_spans(*(np.concatenate(pair) for pair in zip(settled, found)))
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in joined], ["doc_id", "key", "start", "end"])
+            docs, keys, starts, ends = _joined_spans(*(np.concatenate(pair) for pair in zip(settled, found)))
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (docs, keys, starts * SPAN + ends)], ["doc_id", "key", "span"])
+
+        def anchor_at(column: pa.Array, row: int) -> bytes:
+            return column[row].as_py()[:GRAM]
 
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
-            hashes = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(hashes, hashes[-1]))  # the last anchor's group may go on
-            if cut or (waiting and waiting[-1].column(0)[-1].as_py() != hashes[0]):
+            around = batch.column(0)
+            last = anchor_at(around, -1)  # its group may go on
+            cut = bisect_left(range(len(around)), last, key=lambda row: anchor_at(around, row))
+            if cut or (waiting and anchor_at(waiting[-1].column(0), -1) != last):
                 yield spans(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
                 waiting = []
             waiting.append(batch.slice(cut))
         if waiting:
             yield spans(pa.Table.from_batches(waiting))
 
-    found = texts.select("doc_id", "text", "key").mapInArrow(emit, "hash long, around binary, doc_id long, key int, place long, end long")
-    return found.repartition("hash").sortWithinPartitions("hash", "around", "doc_id").mapInArrow(settle, "doc_id long, key int, start long, end long")
+    found = texts.select("doc_id", "text", "key").mapInArrow(emit, "around binary, doc_id long, key int, place long, end long")
+    owned = found.repartition(F.substring("around", 1, GRAM)).sortWithinPartitions("around", "doc_id")
+    return owned.mapInArrow(settle, "doc_id long, key int, span long")
 
 
 def without_repeats(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -325,7 +331,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     texts = texts.withColumn("key", F.hash("text"))  # tells rows with equal ids apart
     spans = removed_spans(texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH)))
     # A document's spans are at most as many as its anchors.
-    lists = spans.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    lists = spans.groupBy("doc_id", "key").agg(F.collect_list("span").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -335,7 +341,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
                 for text, found in zip(texts.slice(low, 500), spans.slice(low, 500)):
                     text = text.as_py()
                     sizes.append(len(text))
-                    results.append(without_repeats(text, [(s["start"], s["end"]) for s in found.as_py() or ()]))
+                    results.append(without_repeats(text, [divmod(span, SPAN) for span in found.as_py() or ()]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(low, 500),

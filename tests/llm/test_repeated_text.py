@@ -49,6 +49,19 @@ def test_matches_brute_force(spark, monkeypatch, piece):
     assert found(spark, rows) == expected(rows)
 
 
+def test_small_batches_agree(spark):
+    """What a task remembers from one batch to the next changes no result."""
+    rng = random.Random(11)
+    lines = ["".join(rng.choices("abcdefgh ", k=rng.randint(40, 160))) for _ in range(8)]
+    rows = [(i, "\n".join(rng.choices(lines, k=3)) + str(rng.random())) for i in range(120)]
+    rng.shuffle(rows)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert found(spark, rows) == expected(rows)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_equal_ids_and_no_rows(spark):
     text = "the same words again and again, in a line that is long enough"
     assert [r[2] for r in found(spark, [(1, text), (1, text), (2, text)])] == [0, 0, len(text)]
