@@ -241,7 +241,11 @@ def removed_spans(texts: DataFrame) -> DataFrame:
     """``doc_id, key, span`` of repeated stretches; stretches of a document may touch or overlap."""
     bitmap = texts.sparkSession.sparkContext.broadcast(shared_anchor_bitmap(texts))
 
-    names = ["around", "doc_id", "key", "place", "end"]
+    names = ["around", "doc_id", "at"]
+
+    def placed(places: np.ndarray, keys: np.ndarray) -> pa.Array:
+        """A place and a row's key as one number: narrow rows make a smaller shuffle."""
+        return pa.array(places << 32 | keys.astype(np.int64) & 0xFFFFFFFF)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recall = Recall()
@@ -264,19 +268,21 @@ def removed_spans(texts: DataFrame) -> DataFrame:
                 done = recall.settled(hashes, _digests(around), ids[doc])
                 docs, own, starts, ends = _joined_spans(ids[doc[done]], keys[doc[done]], (places - left)[done], (places + right)[done])
                 # Settled spans need no anchor: they pass through any task, told apart by their short first column.
-                short = pa.array([d.tobytes() for d in docs], pa.binary())
-                yield pa.RecordBatch.from_arrays([short, *(pa.array(c) for c in (docs, own, starts, ends))], names)
+                short = pa.array([pair.tobytes() for pair in np.stack([docs, ends], axis=1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([short, pa.array(docs), placed(starts, own)], names)
                 around, doc, places = around[~done], doc[~done], places[~done]
                 packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(WIDTH + 2), len(around), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([packed, *(pa.array(c) for c in (ids[doc], keys[doc], places, np.zeros(len(doc), np.int64)))], names)
+                yield pa.RecordBatch.from_arrays([packed, pa.array(ids[doc]), placed(places, keys[doc])], names)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(table: pa.Table) -> pa.RecordBatch:
             data, bounds = _flat(table["around"].combine_chunks())
-            columns = [table[c].to_numpy() for c in names[1:]]
+            ids, at = table["doc_id"].to_numpy(), table["at"].to_numpy()
+            columns = [ids, at.astype(np.int32), at >> 32]  # the key is the lower half
             done = np.diff(bounds) < WIDTH + 2
-            settled = [c[done] for c in columns]
-            docs, keys, places, _ = (c[~done] for c in columns)
+            ends_done = data[np.repeat(done, np.diff(bounds))].view(np.int64)[1::2]
+            settled = [*(c[done] for c in columns), ends_done]
+            docs, keys, places = (c[~done] for c in columns)
             around = data[np.repeat(~done, np.diff(bounds))].reshape(-1, WIDTH + 2)
             anchor = np.cumsum(np.append(True, (around[1:, :GRAM] != around[:-1, :GRAM]).any(axis=1)))[: len(around)]
             in_place = np.concatenate([np.argsort(STEPS), [WIDTH, WIDTH + 1]])
@@ -302,7 +308,7 @@ def removed_spans(texts: DataFrame) -> DataFrame:
         if waiting:
             yield spans(pa.Table.from_batches(waiting))
 
-    found = texts.select("doc_id", "text", "key").mapInArrow(emit, "around binary, doc_id long, key int, place long, end long")
+    found = texts.select("doc_id", "text", "key").mapInArrow(emit, "around binary, doc_id long, at long")
     owned = found.repartition(F.substring("around", 1, GRAM)).sortWithinPartitions("around", "doc_id")
     return owned.mapInArrow(settle, "doc_id long, key int, span long")
 
