@@ -7,8 +7,9 @@ query opens next. How many leaves a query visits is calibrated: visits widen
 until the leaves seen hold the wanted share of the true neighbours of test
 queries, which are searched by brute force over all vectors.
 
-Equal vectors are searched once. Leaves and their visitors are cut into
-chunks, so that no task holds more than a fixed number of either.
+Equal vectors are searched once. Neighbouring leaves stand on one shelf of
+bounded size, and a query takes only its best rows from each shelf, however
+many leaves it visits there. A leaf too large for a shelf is cut into chunks.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ TEST_QUERIES = 200
 RECALL = 0.97
 BRANCHES = 8
 LEAF_ROWS = 200
-CHUNK_ROWS = 4096
+SHELF_ROWS = 8192
 VISITS_AT_ONCE = 8192
 
 
@@ -95,6 +96,22 @@ class Tree:
                 heapq.heappush(queue, (-float(score), child))
 
 
+def shelves(sizes: dict[int, int], nodes: int) -> np.ndarray:
+    """Shelf and number of chunks of every tree node; 0 chunks for those that hold no vector.
+
+    Leaves are numbered in tree order, so neighbours share a shelf of up to
+    SHELF_ROWS vectors. A larger leaf has one for itself, in chunks.
+    """
+    places = np.zeros((nodes, 2), np.int64)
+    shelf = held = 0
+    for leaf in sorted(sizes):
+        if held and held + sizes[leaf] > SHELF_ROWS:
+            shelf, held = shelf + 1, 0
+        places[leaf] = shelf, math.ceil(sizes[leaf] / SHELF_ROWS)
+        held += sizes[leaf]
+    return places
+
+
 def best_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Places of the k largest scores, ties to the smaller id, largest first."""
     if len(scores) > k:
@@ -184,40 +201,59 @@ def nearest(
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.file(_matrix(batch.column(1)))), batch.column(1)], ["key", "leaf", "embedding"])
 
     filed = stored(points.select("key", "embedding").mapInArrow(file, "key long, leaf long, embedding array<double>"), "leaves")
-    sizes = {r["leaf"]: math.ceil(r["count"] / CHUNK_ROWS) for r in filed.groupBy("leaf").count().collect()}
+    places = shelves({r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}, len(tree.children))
+
+    def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, (shelf, chunks) = batch.column(0).to_numpy().astype(np.uint64), places[batch.column(1).to_numpy()].T
+            chunk = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % np.maximum(chunks, 1)
+            yield pa.RecordBatch.from_arrays([pa.array(shelf), pa.array(chunk), *batch.columns], ["shelf", "chunk", "key", "leaf", "embedding"])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, leaves, chunks, places = [], [], [], []
-            for place, (key, query) in enumerate(zip(batch.column(0).to_pylist(), _matrix(batch.column(1)) if batch.num_rows else ())):
+            rows, at = [], []
+            for row, (key, query) in enumerate(zip(batch.column(0).to_pylist(), _matrix(batch.column(1)) if batch.num_rows else ())):
+                near: dict[tuple[int, int], list[int]] = {}
                 for _, leaf in zip(range(visits), shared.value.walk(query)):
-                    for chunk in range(sizes.get(leaf, 0)):
-                        keys.append(key), leaves.append(leaf), chunks.append(chunk), places.append(place)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(leaves, pa.int64()), pa.array(chunks, pa.int64()), batch.column(1).take(pa.array(places, pa.int64()))],
-                ["query", "leaf", "chunk", "embedding"],
-            )
-
-    splits = max(1, math.ceil(asked.count() * visits / max(1, tree.leaves) / VISITS_AT_ONCE))
-    chunks = F.create_map(*(F.lit(v).cast("long") for pair in sizes.items() for v in pair))
-    parts = filed.withColumn("chunk", F.pmod(F.xxhash64("key"), chunks[F.col("leaf")])).withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
-    visitors = asked.mapInArrow(visit, "query long, leaf long, chunk long, embedding array<double>").withColumn(
+                    near.setdefault(tuple(places[leaf].tolist()), []).append(leaf)
+                found = [(key, shelf, chunk, leaves) for (shelf, chunks), leaves in near.items() for chunk in range(chunks)]
+                rows += found
+                at += [row] * len(found)
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(1).take(pa.array(at, pa.int64()))], ["query", "shelf", "chunk", "leaves", "embedding"])
+
+    used = int(places[:, 0].max()) + 1
+    splits = max(1, math.ceil(asked.count() * min(visits, used) / used / VISITS_AT_ONCE))
+    parts = filed.mapInArrow(shelve, "shelf long, chunk long, key long, leaf long, embedding array<double>")
+    parts = parts.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
+    visitors = asked.mapInArrow(visit, "query long, shelf long, chunk long, leaves array<long>, embedding array<double>").withColumn(
         "split", F.pmod(F.xxhash64("query"), F.lit(splits)).cast("int")
     )
 
     def search(part: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(part) or not len(queries):
             return pd.DataFrame({"query": np.array([], np.int64), "key": np.array([], np.int64), "score": np.array([], float)})
+        part = part.sort_values("leaf")
         ids, points = part["key"].to_numpy(), _matrix(part["embedding"])
-        keys, near, scores = [], [], []
-        for start in range(0, len(queries), 512):
-            block = queries.iloc[start : start + 512]
-            for query, row in zip(block["query"], _matrix(block["embedding"]) @ points.T):
+        leaves, starts = np.unique(part["leaf"].to_numpy(), return_index=True)
+        ends = np.append(starts[1:], len(ids))
+        keys, near, best_scores = [], [], []
+        for low in range(0, len(queries), 256):
+            block = queries.iloc[low : low + 256]
+            vectors = _matrix(block["embedding"])
+            visited = np.array([np.isin(leaves, own) for own in block["leaves"]])
+            scores = np.full((len(block), len(ids)), -np.inf)
+            for leaf, (start, end) in enumerate(zip(starts, ends)):
+                who = np.nonzero(visited[:, leaf])[0]
+                scores[who, start:end] = vectors[who] @ points[start:end].T
+            for query, row in zip(block["query"], scores):
                 best = best_rows(row, ids, k + 1)
-                keys.append(np.full(len(best), query)), near.append(ids[best]), scores.append(row[best])
-        return pd.DataFrame({"query": np.concatenate(keys), "key": np.concatenate(near), "score": np.concatenate(scores)})
+                best = best[row[best] > -np.inf]  # the rest lie in leaves the query does not visit
+                keys.append(np.full(len(best), query)), near.append(ids[best]), best_scores.append(row[best])
+        return pd.DataFrame({"query": np.concatenate(keys), "key": np.concatenate(near), "score": np.concatenate(best_scores)})
 
-    by = ["leaf", "chunk", "split"]
+    by = ["shelf", "chunk", "split"]
     found = parts.groupBy(*by).cogroup(visitors.groupBy(*by)).applyInPandas(search, "query long, key long, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     best = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
