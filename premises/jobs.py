@@ -14,18 +14,24 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premises.plans import addresses, audits, flags, history, licensing, parcels, profiles, zoning
+from premises.plans import address_links, addresses, audits, flags, history, licensing, parcels, profiles, zoning
 from premises.session import lasting_dir
 from premises.sources import files
 from premises.sources.layers import read_layer, table_path
 from premises.streaming import feeds
 
 
-def _out(spark: SparkSession, root: str, job: str) -> str:
+def output_dir(spark: SparkSession, root: str, job: str) -> str:
+    """Where a job's stored results for a dataset folder stand."""
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
     return lasting_dir(spark, "premises-output", job, tag)
 
 
+def stored(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Store a result table beside its earlier copies and read it back."""
+    return spark.read.schema(df.schema).parquet(files.write_table(df, output_dir(spark, root, name)))
+
+
 def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_layer(spark, root, n) for n in names]
 
@@ -39,11 +45,15 @@ def load_flag_areas(spark: SparkSession, root: str) -> DataFrame:
 # Zones, grids and licenses -------------------------------------------------
 
 def assign_zones(spark: SparkSession, root: str) -> DataFrame:
-    return zoning.run_assign_zones(spark, root)
+    """Zone and group of every license; the license table with both columns is stored."""
+    lic, b = _read(spark, root, "licenses", "boundaries")
+    return stored(spark, root, "license_zones", zoning.assign_zones(lic, b)).select("lic_id", "comp_zone", "comp_group")
 
 
 def assign_address_systems(spark: SparkSession, root: str) -> DataFrame:
-    return zoning.run_assign_address_systems(spark, root)
+    """City of every license by address grid; the license table with it is stored."""
+    lic, b = _read(spark, root, "licenses", "boundaries")
+    return stored(spark, root, "license_cities", zoning.assign_address_systems(lic, b)).select("lic_id", "city")
 
 
 def license_type_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +73,8 @@ def duplicate_license_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_licenses(spark: SparkSession, root: str) -> DataFrame:
     lic, lt, b = _read(spark, root, "licenses", "license_types", "boundaries")
-    out = licensing.enrich_licenses(lic, lt, b, load_flag_areas(spark, root))
+    stored(spark, root, "licenses_set_aside", licensing.unknown_license_codes(lic, lt))
+    out = stored(spark, root, "licenses_enriched", licensing.enrich_licenses(lic, lt, b, load_flag_areas(spark, root)))
     return out.select(*licensing.ENRICHED_COLUMNS)
 
 
@@ -141,6 +152,11 @@ def compliance_review_queue(spark: SparkSession, root: str) -> DataFrame:
     return licensing.compliance_review_queue(lic, lt, load_flag_areas(spark, root))
 
 
+def link_licenses_to_addresses(spark: SparkSession, root: str) -> DataFrame:
+    lic, ap = _read(spark, root, "licenses", "address_points")
+    return address_links.link_licenses_to_addresses(lic, ap)
+
+
 def license_address_geocode_check(spark: SparkSession, root: str) -> DataFrame:
     lic, ap = _read(spark, root, "licenses", "address_points")
     return licensing.license_address_geocode_check(lic, ap)
@@ -177,7 +193,10 @@ def site_parcel_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_flag_areas(spark: SparkSession, root: str) -> DataFrame:
-    return load_flag_areas(spark, root).select("site_kind", "site_id", "parcel_id", "site_name", "county", "radius_m")
+    """The flag areas; they and the protected sites as points are stored."""
+    stored(spark, root, "flag_locations", build_flag_locations(spark, root))
+    areas = stored(spark, root, "flag_areas", load_flag_areas(spark, root))
+    return areas.select("site_kind", "site_id", "parcel_id", "site_name", "county", "radius_m")
 
 
 def flag_area_buffers(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +208,9 @@ def _flagged_parcels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_parcels(spark: SparkSession, root: str) -> DataFrame:
-    out = _flagged_parcels(spark, root)
+    """Every parcel with its flag; the parcel table and the count of flagged ones are stored."""
+    out = stored(spark, root, "parcels_flagged", _flagged_parcels(spark, root))
+    stored(spark, root, "parcels_flagged_count", flags.flagged_parcel_count(out))
     return out.select(
         "parcel_id", "flagged", F.when(F.col("flagged"), F.lit("True")).otherwise(F.lit("False")).alias("flag_text")
     )
@@ -243,7 +264,7 @@ def publish_flag_snapshot(spark: SparkSession, root: str, run_date: dt.date | No
     """
     parks, places, civic, osm, parcel = _read(spark, root, "parks", "places", "civic_sites", "osm_elements", "parcels")
     day = run_date or dt.date.today()
-    out_root = _out(spark, root, "flag_snapshot")
+    out_root = output_dir(spark, root, "flag_snapshot")
     stored = files.publish_snapshot(
         {
             "flag_locations": flags.flag_locations(parks, places, civic, osm),
@@ -328,7 +349,10 @@ def preview_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_point_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    _, bad = addresses.split_quarantine(read_layer(spark, root, "address_points"))
+    """Unusable address points with a reason; they and the usable ones are stored apart."""
+    ap = read_layer(spark, root, "address_points")
+    addresses.write_quarantine(ap, output_dir(spark, root, "address_points_checked"))
+    _, bad = addresses.split_quarantine(ap)
     return bad.select("addr_id", "reason")
 
 
@@ -350,7 +374,7 @@ def export_address_table(spark: SparkSession, root: str) -> DataFrame:
     report the match rate against the newest earlier export."""
     ap, b, lic = _read(spark, root, "address_points", "boundaries", "licenses")
     mat = addresses.build_address_table(ap, b, load_flag_areas(spark, root), lic)
-    folder = _out(spark, root, "address_table")
+    folder = output_dir(spark, root, "address_table")
     earlier = files.newest_dated_attempt(spark, folder)
     previous = None if earlier is None else files.read_csv(spark, earlier, columns=["mat_id"])
     day = files.run_date_text(dt.date.today())
@@ -367,7 +391,7 @@ def license_table_history(spark: SparkSession, root: str) -> DataFrame:
 def address_table_diff(spark: SparkSession, root: str) -> DataFrame:
     """Ids added and removed between exports; the counts per address system are stored beside them."""
     diff = history.address_table_diff(read_layer(spark, root, "address_exports"))
-    files.write_table(history.address_diff_counts(diff), _out(spark, root, "address_diff_counts"))
+    files.write_table(history.address_diff_counts(diff), output_dir(spark, root, "address_diff_counts"))
     return diff
 
 
@@ -382,8 +406,11 @@ def ingest_roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses to remove and roster rows to add; a file of each is written."""
     roster, lic = _read(spark, root, "roster", "licenses")
-    return audits.reconcile_roster(roster, lic)
+    changes = stored(spark, root, "roster_changes", audits.reconcile_roster(roster, lic))
+    audits.write_reconciliation(changes, output_dir(spark, root, "roster_files"))
+    return changes
 
 
 def roster_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -405,8 +432,11 @@ def audit_license_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_proposed_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed values missing from the address list; they and their counts are stored."""
     prop, ap = _read(spark, root, "proposed_addresses", "address_points")
-    return audits.validate_proposed_addresses(prop, ap)
+    unmatched = stored(spark, root, "proposals_unmatched", audits.validate_proposed_addresses(prop, ap))
+    stored(spark, root, "proposals_unmatched_count", audits.unmatched_counts(unmatched))
+    return unmatched
 
 
 def proposal_site_check(spark: SparkSession, root: str) -> DataFrame:
@@ -446,14 +476,14 @@ def address_system_mismatch(spark: SparkSession, root: str) -> DataFrame:
 # Streams ------------------------------------------------------------------
 
 def latest_address_by_source(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.current_addresses(spark, table_path(root, "address_points"), _out(spark, root, "streams"))
+    return feeds.current_addresses(spark, table_path(root, "address_points"), output_dir(spark, root, "streams"))
 
 
 def license_edit_stream_latest(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.current_licenses(spark, table_path(root, "licenses"), _out(spark, root, "streams"))
+    return feeds.current_licenses(spark, table_path(root, "licenses"), output_dir(spark, root, "streams"))
 
 
 def proposed_address_feed(spark: SparkSession, root: str) -> DataFrame:
     ap = read_layer(spark, root, "address_points")
-    return feeds.proposal_review(spark, table_path(root, "proposed_addresses"), ap, _out(spark, root, "streams"))
+    return feeds.proposal_review(spark, table_path(root, "proposed_addresses"), ap, output_dir(spark, root, "streams"))
 
