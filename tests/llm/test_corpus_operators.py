@@ -105,7 +105,15 @@ def test_targets_reshare_what_small_sources_cannot_give():
     assert mixing.targets([0, 10]) == [0.0, 15.0]
 
 
-def test_nearest_vectors(spark):
+def test_neighbouring_leaves_share_a_shelf(monkeypatch):
+    monkeypatch.setattr(neighbours, "SHELF_ROWS", 10)
+    places = neighbours.shelves({2: 4, 3: 5, 5: 25, 7: 1}, 8)
+    assert {leaf: tuple(places[leaf].tolist()) for leaf in (2, 3, 4, 5, 7)} == {2: (0, 1), 3: (0, 1), 4: (0, 0), 5: (1, 3), 7: (2, 1)}
+
+
+@pytest.mark.parametrize("shelf_rows", [8192, 16])
+def test_nearest_vectors(spark, monkeypatch, shelf_rows):
+    monkeypatch.setattr(neighbours, "SHELF_ROWS", shelf_rows)
     rng = np.random.default_rng(2)
     vectors = [v.tolist() for v in rng.normal(size=(1500, 8))]
     vectors[7] = vectors[40] = vectors[60] = vectors[3]
