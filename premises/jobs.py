@@ -484,6 +484,7 @@ def license_edit_stream_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def proposed_address_feed(spark: SparkSession, root: str) -> DataFrame:
-    ap = read_layer(spark, root, "address_points")
-    return feeds.proposal_review(spark, table_path(root, "proposed_addresses"), ap, output_dir(spark, root, "streams"))
+    return feeds.proposal_review(
+        spark, table_path(root, "proposed_addresses"), table_path(root, "address_points"), output_dir(spark, root, "streams")
+    )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,25 @@ from pyspark.sql import functions as F
 from premises.functions import text
 from premises.functions.geometry_sql import strip_sql
 from premises.plans.audits import clean_proposals
-from premises.streaming.latest import latest_per_key, run_to_sink, source_schema
+from premises.streaming.latest import latest_per_key, run_lasting, run_to_sink, source_schema
+
+
+def _ingested(
+    spark: SparkSession,
+    source_path: str,
+    transform: Callable[[DataFrame], DataFrame],
+    state_root: str,
+    name: str,
+    compared_path: str | None = None,
+) -> DataFrame:
+    """The sink table of a stream, once everything in the source is in it."""
+    schema = source_schema(spark, source_path)
 
+    def stream(folder: str) -> None:
+        run_to_sink(spark, source_path, schema, transform, os.path.join(folder, "table"), os.path.join(folder, "checkpoint"))
 
-def _paths(state_root: str, name: str) -> tuple[str, str]:
-    base = os.path.join(state_root, name)
-    return os.path.join(base, "table"), os.path.join(base, "checkpoint")
+    folder = run_lasting(spark, os.path.join(state_root, name), source_path, stream, compared_path)
+    return spark.read.parquet(os.path.join(folder, "table"))
 
 
 def current_addresses(spark: SparkSession, source_path: str, state_root: str) -> DataFrame:
@@ -24,13 +38,10 @@ def current_addresses(spark: SparkSession, source_path: str, state_root: str) ->
     For each non-NULL source_uid the row with the greatest edited_at wins,
     then the greatest loaded_at, then the greatest addr_id.
     """
-    sink, ckpt = _paths(state_root, "current_addresses")
     cols = ["source_uid", "addr_id", "edited_at", "loaded_at", "full_add"]
-    run_to_sink(
-        spark, source_path, source_schema(spark, source_path),
-        lambda s: s.where(F.col("source_uid").isNotNull()).select(*cols), sink, ckpt,
+    log = _ingested(
+        spark, source_path, lambda s: s.where(F.col("source_uid").isNotNull()).select(*cols), state_root, "current_addresses"
     )
-    log = spark.read.parquet(sink)
     latest = latest_per_key(log, "source_uid", [F.col("edited_at"), F.col("loaded_at"), F.col("addr_id")], cols)
     return latest.select("source_uid", "addr_id", "edited_at", "full_add")
 
@@ -41,27 +52,27 @@ def current_licenses(spark: SparkSession, source_path: str, state_root: str) ->
     The key is the stripped, upper-cased number; NULL numbers are dropped.
     The greatest edited_at wins, then the greatest lic_id.
     """
-    sink, ckpt = _paths(state_root, "current_licenses")
-    run_to_sink(
-        spark, source_path, source_schema(spark, source_path),
+    log = _ingested(
+        spark, source_path,
         lambda s: s.select(text.upper_strip(F.col("lic_number")).alias("lic_key"), "lic_id", "edited_at", "county")
         .where(F.col("lic_key").isNotNull()),
-        sink, ckpt,
+        state_root, "current_licenses",
     )
-    log = spark.read.parquet(sink)
     return latest_per_key(log, "lic_key", [F.col("edited_at"), F.col("lic_id")], ["lic_key", "lic_id", "edited_at", "county"])
 
 
-def proposal_review(spark: SparkSession, source_path: str, address_points: DataFrame, state_root: str) -> DataFrame:
+def proposal_review(spark: SparkSession, source_path: str, address_path: str, state_root: str) -> DataFrame:
     """Validate proposals as they arrive; count submissions and unmatched per period.
 
     Each non-blank proposal is matched against the address list (a
     stream-static join on the cleaned full address). Every validated
     submission is appended to a submissions table and the unmatched ones to a
-    review table; the counts are read from the submissions table.
+    review table; the counts are read from the submissions table. When the
+    address list changes, all proposals are validated anew.
     """
     keys = (
-        address_points.select(text.strip(text.remove_apostrophes(F.col("full_add"))).alias("address"))
+        spark.read.parquet(address_path)
+        .select(text.strip(text.remove_apostrophes(F.col("full_add"))).alias("address"))
         .where(F.col("address").isNotNull())
         .distinct()
         .withColumn("_matched", F.lit(True))
@@ -72,12 +83,8 @@ def proposal_review(spark: SparkSession, source_path: str, address_points: DataF
         joined = clean.join(keys, "address", "left")
         return joined.withColumn("matched", F.coalesce(F.col("_matched"), F.lit(False))).drop("_matched")
 
-    schema = source_schema(spark, source_path)
-    sub_sink, sub_ckpt = _paths(state_root, "proposal_submissions")
-    rev_sink, rev_ckpt = _paths(state_root, "proposal_review")
-    run_to_sink(spark, source_path, schema, validate, sub_sink, sub_ckpt)
-    run_to_sink(spark, source_path, schema, lambda s: validate(s).where(~F.col("matched")), rev_sink, rev_ckpt)
-    subs = spark.read.parquet(sub_sink)
+    subs = _ingested(spark, source_path, validate, state_root, "proposal_submissions", address_path)
+    _ingested(spark, source_path, lambda s: validate(s).where(~F.col("matched")), state_root, "proposal_review", address_path)
     return subs.groupBy("period").agg(
         F.count("*").alias("submissions"), F.count_if(~F.col("matched")).alias("unmatched")
     )

@@ -5,6 +5,8 @@ query reads them, keeps only what the current table needs, and appends it to
 a Parquet file sink. The file sink and the query checkpoint make the ingest
 exactly-once: after a stop the query resumes from its last committed offsets,
 and files of a batch that did not commit are ignored by readers of the sink.
+A query knows a file by its path only, so what it keeps is resumed only while
+the files it has read stand unchanged.
 
 The current table (one row per key) is the sink merged on read: the latest
 version of each key by the given ordering, which a map-side aggregate
@@ -20,11 +22,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from premises.sources.files import list_dirs
+
 # Files taken per micro-batch.
 MAX_FILES_PER_TRIGGER = 64
 # The file source skips files much older than the newest one; edits may come
 # in files of any age.
 MAX_FILE_AGE = "36500d"
+# What a state was made from: files streamed, and files of tables the rows were compared with.
+FILES_READ = "state int, streamed boolean, path string, length long, modificationTime timestamp"
+
+
+def run_lasting(
+    spark: SparkSession, base: str, source_path: str, stream: Callable[[str], None], compared_path: str | None = None
+) -> str:
+    """Bring the state under ``base`` up to date with the source; returns its folder.
+
+    ``stream`` gets a folder for its sink and checkpoint and processes what is
+    new. If a file changes meanwhile, it runs again.
+    """
+    folder = None
+    while (current := _state_folder(spark, base, source_path, compared_path)) != folder:
+        folder = current
+        stream(folder)
+    return folder
+
+
+def _state_folder(spark: SparkSession, base: str, source_path: str, compared_path: str | None) -> str:
+    """The folder of the newest state, or of a new one if that one is outdated.
+
+    Files added to the source since are noted and the state resumed. It is
+    outdated once a file it has read was replaced (another size or time of
+    change) or removed, or once the compared table changed in any way.
+    """
+    present = _files(spark, source_path, True)
+    if compared_path is not None:
+        present |= _files(spark, compared_path, False)
+    held = list_dirs(spark, base)
+    notes = spark.read.schema(FILES_READ).parquet(f"{base}/files_read").collect() if "files_read" in held else []
+    # A state without notes may stem from any files.
+    state = max((r["state"] for r in notes), default=int("checkpoint" in held))
+    noted = {tuple(r)[1:] for r in notes if r["state"] == state}
+    if noted and (noted - present or any(not streamed for streamed, *_ in present - noted)):
+        state, noted = state + 1, set()
+    if present - noted:
+        rows = [(state, *f) for f in sorted(present - noted)]
+        spark.createDataFrame(rows, FILES_READ).coalesce(1).write.mode("append").parquet(f"{base}/files_read")
+    return f"{base}/{state}" if state else base
+
+
+def _files(spark: SparkSession, path: str, streamed: bool) -> set[tuple]:
+    """Path, size and time of change of the files at a path, whose contents are not read."""
+    found = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    return {(streamed, *r) for r in found.collect()}
 
 
 def run_to_sink(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -86,3 +87,33 @@ def test_stream_resumes_and_keeps_latest(spark, small, scratch):
     # Resumed, not replayed: the sink holds each input row once.
     log = spark.read.parquet(f"{state}/current_addresses/table")
     assert log.count() == read_layer(spark, small, "address_points").where(F.col("source_uid").isNotNull()).count() + 1
+
+
+def test_replaced_files_start_a_stream_afresh(spark, scratch):
+    # Addresses and proposals made up for the test.
+    points, proposals = f"{scratch}/address_points.parquet", f"{scratch}/proposed_addresses.parquet"
+    at = dt.datetime(2026, 1, 1)
+
+    def replace_points(*rows):
+        """The table is one file, which keeps its name."""
+        folder = f"{tempfile.mkdtemp(dir=scratch)}/table"
+        schema = "source_uid string, addr_id long, edited_at timestamp, loaded_at timestamp, full_add string"
+        spark.createDataFrame([(uid, 1, at, at, place) for uid, place in rows], schema).coalesce(1).write.parquet(folder)
+        shutil.copyfile(next(f"{folder}/{f}" for f in os.listdir(folder) if f.endswith(".parquet")), points)
+
+    def replace_proposals(*rows):
+        """The table is a folder, whose files get new names."""
+        spark.createDataFrame(rows, "period string, address string, city string").write.mode("overwrite").parquet(proposals)
+
+    def current():
+        latest = jobs.latest_address_by_source(spark, scratch).collect()
+        review = jobs.proposed_address_feed(spark, scratch).collect()
+        return sorted((r["source_uid"], r["full_add"]) for r in latest), [tuple(r) for r in review]
+
+    replace_points(("a", "1 ELM ST"), ("b", "2 ELM ST"))
+    replace_proposals(("2026-01", "1 Elm St", "X"), ("2026-01", "3 Elm St", "X"))
+    assert current() == ([("a", "1 ELM ST"), ("b", "2 ELM ST")], [("2026-01", 2, 1)])
+    replace_points(("a", "1 ELM ST"), ("c", "3 ELM ST"))
+    assert current() == ([("a", "1 ELM ST"), ("c", "3 ELM ST")], [("2026-01", 2, 0)])
+    replace_proposals(("2026-02", "9 Elm St", "X"))
+    assert current() == ([("a", "1 ELM ST"), ("c", "3 ELM ST")], [("2026-02", 1, 1)])
