@@ -11,17 +11,17 @@ of ordinary words does.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from premises.llm.common import thinned
-
 KINDS = ("assign", "access", "hex")
 # A-Z count like a-z in the keyword; the long s and the Kelvin sign do not.
 KEYWORD = "|".join("".join(f"[{c.upper()}{c}]" for c in w) for w in ("password", "passwd", "secret", "token", "api")) + "_?[Kk][Ee][Yy]"
@@ -32,9 +32,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 END = ""
-# Credentials per kind an automaton is inferred from, and documents searched for them.
+# Credentials per kind an automaton is inferred from.
 EXAMPLES = 300
-SEARCHED_DOCUMENTS = 20_000
+# Share of ordinary words' character pairs that any pair may take.
+ANY_PAIR = 0.01
+# Marks counts of what follows a character among the rows of kinds and credentials.
+AFTER = "after "
 # Natural-log gain per character over ordinary words at which a token counts.
 MIN_GAIN = 1.0
 MASK = "[SECRET]"
@@ -142,18 +145,32 @@ class Automaton:
         return total
 
 
+def count_pairs(text: str, counts: np.ndarray) -> None:
+    """Add the character pairs of a text's ordinary words, which are all letters, to a table of 128 by 128.
+
+    A space stands for a word's start and end. Characters outside ASCII, which
+    no token holds, count as 127.
+    """
+    words = " ".join(["", *(w for w in text.split() if w.isalpha()), ""])
+    codes = np.frombuffer(words.encode("utf-32-le"), np.uint32)
+    codes = np.minimum(codes, 127).astype(np.uint16)
+    if len(codes) > 2:
+        counts += np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128)
+
+
 class WordModel:
-    """Character pairs of ordinary words: what a token is if it is no credential."""
+    """Character pairs of ordinary words: what a token is if it is no credential.
 
-    def __init__(self, words: Iterable[str]):
-        self.pairs: dict[str, Counter] = defaultdict(Counter)
-        for word in words:
-            for a, b in zip(" " + word, word + " "):
-                self.pairs[a][b] += 1
+    It holds shares and not counts, so a token's likelihood does not hang on
+    the size of the corpus.
+    """
+
+    def __init__(self, pairs: dict[str, dict[str, int]]):
+        self.shares = {a: {b: n / sum(after.values()) for b, n in after.items()} for a, after in pairs.items()}
 
     def log_likelihood(self, string: str, alphabet: int = 66) -> float:
         return sum(
-            math.log((self.pairs[a][b] + 0.5) / (self.pairs[a].total() + 0.5 * alphabet)) if a in self.pairs else -math.log(alphabet)
+            math.log((1 - ANY_PAIR) * self.shares[a].get(b, 0.0) + ANY_PAIR / alphabet) if a in self.shares else -math.log(alphabet)
             for a, b in zip(" " + string, string + " ")
         )
 
@@ -161,12 +178,9 @@ class WordModel:
 class SecretScanner:
     """Fixed patterns plus one inferred automaton per kind of credential."""
 
-    def __init__(self, labelled: Iterable[tuple[str, str]], words: Iterable[str]):
-        examples: dict[str, set[str]] = defaultdict(set)
-        for kind, value in labelled:
-            examples[kind].add(value)
-        self.automata = {kind: Automaton(sorted(values)[:EXAMPLES]) for kind, values in sorted(examples.items())}
-        self.words = WordModel(words)
+    def __init__(self, examples: dict[str, list[str]], pairs: dict[str, dict[str, int]]):
+        self.automata = {kind: Automaton(sorted(values)) for kind, values in sorted(examples.items())}
+        self.words = WordModel(pairs)
 
     def gain(self, token: str) -> tuple[float, str]:
         """The best automaton's gain per character over ordinary words, and its kind."""
@@ -194,33 +208,46 @@ def joined(spans: Iterable[tuple[int, int, str]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-def fit_scanner(docs: DataFrame, at_most: int = SEARCHED_DOCUMENTS) -> SecretScanner:
-    """Infer formats from credentials that a keyword or prefix labels in about ``at_most`` documents.
+def least_hashed(values: Iterable[str]) -> list[str]:
+    """The EXAMPLES values of least hash."""
+    return heapq.nsmallest(EXAMPLES, values, key=lambda v: hashlib.md5(v.encode()).digest())
+
+
+def fit_scanner(docs: DataFrame) -> SecretScanner:
+    """Infer formats from credentials that a keyword or prefix labels anywhere in the documents.
 
-    Documents are chosen by a hash of their id; ordinary words come from the same ones.
+    Of each kind, the EXAMPLES credentials of least hash are learned from,
+    however rare the kind is. Ordinary words are those of all documents.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        credentials, words = set(), Counter()
+        credentials: dict[str, set[str]] = defaultdict(set)
+        counts = np.zeros(128 * 128, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                text = value.as_py() or ""
+                text = value.as_py()
                 for start, end, kind in base_spans(text):
-                    match = ASSIGN.match(text, start)
-                    credentials.add((kind, match[2] if match else text[start:end]))
-                words.update(w for w in text[:2000].split() if w.isalpha())
-        few = sorted(credentials, key=lambda c: hashlib.md5(c[1].encode()).digest())[: 3 * EXAMPLES]
-        rows = few + [("", w) for w, _ in words.most_common(2000)]
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows])], ["kind", "value"]) if rows else pa.RecordBatch.from_arrays([pa.array([], pa.string())] * 2, ["kind", "value"])
-
-    chosen = thinned(docs.select("doc_id", "text").where("text IS NOT NULL AND doc_id IS NOT NULL"), F.col("doc_id"), at_most)
-    rows = chosen.select("text").mapInArrow(run, "kind string, value string").distinct()
-    ranked = sorted(rows.collect(), key=lambda r: hashlib.md5(r["value"].encode()).digest())
-    labelled: dict[str, list[str]] = defaultdict(list)
-    for row in ranked:
-        labelled[row["kind"]].append(row["value"])
-    words = labelled.pop("", [])
-    return SecretScanner([(k, v) for k, values in labelled.items() for v in values[:EXAMPLES]], words)
+                    credentials[kind].add(ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end])
+                    if len(credentials[kind]) > 10 * EXAMPLES:
+                        credentials[kind] = set(least_hashed(credentials[kind]))
+                count_pairs(text, counts)
+        rows = [(kind, value, 1) for kind, values in credentials.items() for value in least_hashed(values)]
+        rows += [(AFTER + chr(pair // 128), chr(pair % 128), int(counts[pair])) for pair in np.nonzero(counts)[0]]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["kind", "value", "n"])
+
+    texts = docs.select(F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
+    found = texts.mapInArrow(run, "kind string, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
+    # No character has more than 128 followers, so only credentials are left out here.
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.md5("value"), "value"))
+    examples: dict[str, list[str]] = defaultdict(list)
+    pairs: dict[str, dict[str, int]] = defaultdict(dict)
+    for row in found.withColumn("place", place).where(F.col("place") <= EXAMPLES).collect():
+        if row["kind"].startswith(AFTER):
+            pairs[row["kind"].removeprefix(AFTER)][row["value"]] = row["n"]
+        else:
+            examples[row["kind"]].append(row["value"])
+    return SecretScanner(examples, pairs)
 
 
 def scan_documents(docs: DataFrame, scanner: SecretScanner) -> DataFrame:

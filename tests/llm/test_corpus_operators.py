@@ -177,6 +177,17 @@ def test_secrets_by_pattern_and_by_format(spark):
     assert masked[0] == 'some words here [SECRET]" more words' and masked[82] is None
 
 
+def test_rare_secrets_and_late_words_are_learned(spark, monkeypatch):
+    # Credentials made up for the test: many of one kind, and a single one of another behind a long text.
+    monkeypatch.setattr(secrets, "EXAMPLES", 20)
+    rng = random.Random(4)
+    texts = [f"some words here token = {''.join(rng.choices('ghijkmnpqrstuvwxyz23456789', k=24))} more words" for _ in range(400)]
+    texts.append(f"{'plain words ' * 300}{''.join(rng.choices('0123456789abcdef', k=40))} {'zebu ' * 50}")
+    scanner = secrets.fit_scanner(documents(spark, texts).coalesce(1))
+    assert set(scanner.automata) == {"assign", "hex"}
+    assert scanner.words.log_likelihood("zebu") > scanner.words.log_likelihood("zuzu") + 5
+
+
 def test_toxicity_is_learned_from_document_labels(spark):
     rng = random.Random(8)
     words = [f"plain{chr(97 + i % 26)}{i}" for i in range(200)]
