@@ -84,6 +84,22 @@ def test_personal_data_spans(spark):
     assert rows[3] == rows[4] == ""
 
 
+def test_account_numbers_end_where_the_next_word_begins(spark):
+    # The usual sample numbers of several countries.
+    accounts = [
+        "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874",
+        "SE45 5000 0000 0583 9825 7466", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606",
+    ]
+    accounts += [a.replace(" ", "") for a in accounts]
+    followers = ["", " Bitte", " BIC", " EUR", " 2024", " A", ", and", " BE68 5390 0754 7034"]
+    cases = [(a, f) for a in accounts for f in followers]
+    found = personal_data.personal_data(documents(spark, [f"to {a}{f}" for a, f in cases])).select("doc_id", F.expr("filter(found, s -> s.kind = 'iban')").alias("found"))
+    for row in found.collect():
+        account, follower = cases[row["doc_id"]]
+        ends = [3 + len(account)] + [3 + len(account) + len(follower)] * follower.startswith(" BE68")
+        assert [s["end"] for s in row["found"]] == ends, (account, follower)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     texts = [" ".join(["w"] * rng.choice([0, 1, 40, 700])) for _ in range(300)] + [None]
