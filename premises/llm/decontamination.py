@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
 BLOCK_ITEMS = 4
@@ -45,14 +44,12 @@ def words_of(text: str) -> list[str]:
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
-    """The words up to the last question mark or, without one, all sentences but the last; then the rest.
+    """The words up to the last question mark, then the rest.
 
-    A single sentence is cut in the middle.
+    If either has no words, the text is cut in the middle: a last sentence may
+    be so short that one changed word leaves nothing of it.
     """
-    head, mark, tail = text.rpartition("?")
-    if not mark or not WORD.search(tail):
-        *first, tail = SENTENCE_END.split(text.strip())
-        head = " ".join(first)
+    head, _, tail = text.rpartition("?")
     question, answer = words_of(head), words_of(tail)
     if not question or not answer:
         every = question + answer

@@ -52,6 +52,16 @@ def test_leaked_items_are_found_and_clean_documents_left_alone(spark):
     assert decontamination.leaked_items(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_a_changed_word_in_a_short_last_sentence_hides_no_leak(spark):
+    # Items made up for the test.
+    start = "The river rises in the northern hills and crosses four valleys before it meets the sea near an old harbour town."
+    items = [f"{start} {end}" for end in ("Boats rest there.", "Quiet.", "Fish are sold every morning.")]
+    texts = [f"{start} {end}" for end in ("Boats sleep there.", "Silent.", "Fish are bought every morning.")]
+    for item, text in zip(items, texts):
+        benchmark = spark.createDataFrame([(1, item), (2, "Another item about something else entirely.")], "item_id long, text string")
+        assert [r["item_id"] for r in decontamination.leaked_items(documents(spark, [text]), benchmark).collect()] == [1]
+
+
 def test_block_max_search_equals_scoring_every_item():
     rng = random.Random(9)
     words = [f"t{i}" for i in range(60)]
