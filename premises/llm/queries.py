@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,9 @@ from premises.llm import (
     language,
     mixing,
     neighbours,
+    packing,
     personal_data,
+    ranking,
     repeated_text,
     secrets,
     simhash,
@@ -95,3 +98,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = _read(spark, root, "documents"), _read(spark, root, "labels")
     scored = toxicity.score_documents(docs, toxicity.fit_on(docs, labels, ~_held_out(4, 2)))
     return scored.select("doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "sentences")
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranking.ranked_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document's tokens in training sequences; TOKENIZER_DIR names the tokenizers' folder."""
+    pieces = packing.packed(_read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pieces.drop("ids")
