@@ -41,7 +41,7 @@ MOST_PATTERNS_TRIED = 2000
 # Tokens of padding from which on a sequence is filled by cutting pieces.
 CUT_FROM = 16
 # Words whose ids a task keeps at hand.
-WORDS_KEPT = 2_000_000
+WORDS_KEPT = 500_000
 PIECES = "doc_id long, start long, length int, ids array<int>, ids_crc32 long, doc_tokens long, task int, place long"
 PLACES = "length int, first_rank long, last_rank long, skip int, take int, sequence long, per_sequence int, offset int"
 
