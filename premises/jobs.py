@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from premises.plans import address_links, addresses, audits, flags, history, licensing, parcels, profiles, zoning
 from premises.session import lasting_dir
-from premises.sources import files
+from premises.sources import files, tables
 from premises.sources.layers import read_layer, table_path
 from premises.streaming import feeds
 
@@ -28,8 +28,10 @@ def output_dir(spark: SparkSession, root: str, job: str) -> str:
 
 
 def stored(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    """Store a result table beside its earlier copies and read it back."""
-    return spark.read.schema(df.schema).parquet(files.write_table(df, output_dir(spark, root, name)))
+    """Store a result table in place of the one before and read it back."""
+    table = output_dir(spark, root, name)
+    tables.replace_table(df, table)
+    return spark.read.schema(df.schema).parquet(table)
 
 
 def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -79,29 +81,38 @@ def enrich_licenses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_pending_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses waiting for enrichment, enriched; the license table is updated with them.
+
+    The table holds the license layer with its pending rows enriched. Only
+    buckets in which a row changed are written anew.
+    """
     lic, lt, b = _read(spark, root, "licenses", "license_types", "boundaries")
-    out = licensing.enrich_pending_licenses(lic, lt, b, load_flag_areas(spark, root))
+    out = stored(spark, root, "licenses_newly_enriched", licensing.enrich_pending_licenses(lic, lt, b, load_flag_areas(spark, root)))
+    tables.match_by_key(licensing.merge_pending(lic, out), output_dir(spark, root, "license_table"), "lic_id")
     return out.select(*licensing.ENRICHED_COLUMNS)
 
 
-def update_license_table(spark: SparkSession, root: str, store: str) -> str:
-    """Incremental enrichment run against a stored license table.
+def update_license_table(spark: SparkSession, root: str, store: str) -> int:
+    """Enrich the pending rows of a license table in place; returns how many of its buckets changed.
 
-    Reads the newest complete copy under ``<store>/licenses`` (the published
-    layer on the first run), sets aside pending rows that cannot be decoded
-    under ``<store>/unknown_codes``, enriches the pending rows and writes the
-    merged table as a new complete copy. Rows that were not pending are
-    carried over unchanged; a run that stops half-way leaves the previous copy
-    as the newest complete one, so rerunning is safe. Returns the new path.
+    The table is ``<store>/licenses``, made from the license layer on the first
+    run. Pending rows that cannot be decoded are stored in
+    ``<store>/unknown_codes``. Other rows are left as they are, and after a stop
+    the table holds either the old or the new rows of a bucket, so a rerun is
+    safe.
     """
-    lt, b = _read(spark, root, "license_types", "boundaries")
-    current = files.read_table(spark, f"{store}/licenses")
-    if current is None:
-        current = read_layer(spark, root, "licenses")
-    pending = current.where(licensing.pending_predicate())
-    files.write_table(licensing.unknown_license_codes(pending, lt), f"{store}/unknown_codes")
-    enriched = licensing.enrich_pending_licenses(current, lt, b, load_flag_areas(spark, root))
-    return files.write_table(licensing.merge_pending(current, enriched), f"{store}/licenses")
+    lic, lt, b = _read(spark, root, "licenses", "license_types", "boundaries")
+    table, areas = f"{store}/licenses", load_flag_areas(spark, root)
+    if tables.read_table(spark, table) is None:
+        nothing_pending = licensing.enrich_pending_licenses(lic.limit(0), lt, b, areas)
+        tables.match_by_key(lic.unionByName(nothing_pending, allowMissingColumns=True), table, "lic_id")
+    waiting = tables.read_table(spark, table).where(licensing.pending_predicate())
+    tables.replace_table(licensing.unknown_license_codes(waiting, lt), f"{store}/unknown_codes")
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        return licensing.enrich_licenses(rows, lt, b, areas, flag_as_yes_no=True)
+
+    return tables.update_rows(spark, table, licensing.pending_predicate(), enrich)
 
 
 def stale_license_counties(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +276,7 @@ def publish_flag_snapshot(spark: SparkSession, root: str, run_date: dt.date | No
     parks, places, civic, osm, parcel = _read(spark, root, "parks", "places", "civic_sites", "osm_elements", "parcels")
     day = run_date or dt.date.today()
     out_root = output_dir(spark, root, "flag_snapshot")
-    stored = files.publish_snapshot(
+    stored = tables.publish_snapshot(
         {
             "flag_locations": flags.flag_locations(parks, places, civic, osm),
             "flag_areas": flags.flag_areas(parks, parcel, places, civic, osm),
@@ -275,7 +286,7 @@ def publish_flag_snapshot(spark: SparkSession, root: str, run_date: dt.date | No
     )
     areas = spark.read.parquet(stored["flag_areas"])
     flagged = flags.flag_parcels(parcel, areas).where(F.col("flagged"))
-    stored.update(files.publish_snapshot({"flagged_parcels": flagged}, out_root, day))
+    stored.update(tables.publish_snapshot({"flagged_parcels": flagged}, out_root, day))
     parts = [spark.read.parquet(p).agg(F.count("*").alias("rows")).select(F.lit(n).alias("layer"), "rows")
              for n, p in stored.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -391,7 +402,7 @@ def license_table_history(spark: SparkSession, root: str) -> DataFrame:
 def address_table_diff(spark: SparkSession, root: str) -> DataFrame:
     """Ids added and removed between exports; the counts per address system are stored beside them."""
     diff = history.address_table_diff(read_layer(spark, root, "address_exports"))
-    files.write_table(history.address_diff_counts(diff), output_dir(spark, root, "address_diff_counts"))
+    tables.replace_table(history.address_diff_counts(diff), output_dir(spark, root, "address_diff_counts"))
     return diff
 
 

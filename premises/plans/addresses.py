@@ -17,7 +17,7 @@ from premises.functions.geometry_sql import strip_sql, utm_inverse_sql
 from premises.functions.hexcell import hex_cell
 from premises.functions.projection import to_lon_lat
 from premises.operators.relational import keep_preferred
-from premises.sources import files
+from premises.sources import tables
 from premises.operators.spatial_join import NearestSpec, nearest_by_layer
 from premises.plans import flags
 from premises.plans.layers import (
@@ -226,10 +226,8 @@ def write_quarantine(ap: DataFrame, folder: str) -> dict[str, str]:
     """Write usable address points and quarantined ones (with ``reason``)
     apart, from one pass over the input; returns both paths."""
     tagged = ap.withColumn("reason", quarantine_reason())
-    base = folder.rstrip("/")
-    path = f"{base}/{files.new_attempt_name()}"
-    tagged.withColumn("usable", F.col("reason").isNull()).write.partitionBy("usable").parquet(path)
-    return {"valid": f"{path}/usable=true", "quarantine": f"{path}/usable=false"}
+    tables.replace_table(tagged.withColumn("usable", F.col("reason").isNull()), folder, by="usable")
+    return {"valid": f"{folder}/usable=true", "quarantine": f"{folder}/usable=false"}
 
 
 def address_points_as_of(ap: DataFrame, loaded_before) -> DataFrame:

@@ -18,7 +18,7 @@ from premises.operators.relational import missing_keys
 from premises.plans import flags
 from premises.plans.addresses import with_flag
 from premises.plans.layers import points_sql
-from premises.sources import files
+from premises.sources import tables
 
 ROSTER_COLUMNS = ("license_no", "dba_name", "holder_name", "premise_address", "license_status", "period", "issued_on")
 
@@ -60,10 +60,10 @@ def write_reconciliation(reconciled: DataFrame, folder: str) -> dict[str, str]:
     """
     remove = reconciled.where(F.col("action") == "remove").select("license_no").orderBy("license_no")
     add = reconciled.where(F.col("action") == "add").select(*ROSTER_COLUMNS)
-    return {
-        "licenses_to_remove": files.write_csv(remove, f"{folder.rstrip('/')}/licenses_to_remove"),
-        "licenses_to_add": files.write_csv(add, f"{folder.rstrip('/')}/licenses_to_add"),
-    }
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in ("licenses_to_remove", "licenses_to_add")}
+    tables.replace_table(remove, paths["licenses_to_remove"], csv=True)
+    tables.replace_table(add, paths["licenses_to_add"], csv=True)
+    return paths
 
 
 def roster_duplicate_lines(roster: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Runs that store every result of a refresh and report on it.
 
 Each table is written once and read back by the steps that need it, so a lost
-executor or a stopped run costs one step. Read a stored table with
-:func:`premises.sources.files.read_table`, which gives its newest complete copy.
+executor or a stopped run costs one step. A rerun replaces the tables.
 """
 
 from __future__ import annotations

@@ -1,10 +1,9 @@
-"""File sinks and sources beyond the Parquet layers.
+"""Dated CSV exports, and sources beyond the Parquet layers.
 
-Writes never delete: every write goes to a fresh ``attempt=<time>_<uuid>``
-folder marked complete by Spark's ``_SUCCESS`` file, and readers take the
-newest complete attempt. Rerunning a date therefore replaces what readers see
-for that date, a crash half-way leaves the previous data visible, and no
-folder that came from an argument is ever removed.
+Every export goes to a fresh ``attempt=<time>_<uuid>`` folder marked complete
+by Spark's ``_SUCCESS`` file, and readers take the newest complete attempt.
+Earlier exports stay for comparison. Tables that are replaced or updated in
+place are in :mod:`premises.sources.tables`.
 """
 
 from __future__ import annotations
@@ -17,24 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds a path, and the class of its paths."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
-    fs, p, _ = _fs_and_path(spark, path)
-    if not fs.exists(p):
+    fs, make = file_system(spark, path)
+    if not fs.exists(make(path)):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in fs.listStatus(make(path)) if s.isDirectory())
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    fs, p, jvm = _fs_and_path(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+    fs, make = file_system(spark, path)
+    return fs.exists(make(f"{path}/_SUCCESS"))
 
 
 def new_attempt_name() -> str:
@@ -64,20 +62,6 @@ def write_csv(df: DataFrame, folder: str) -> str:
     return path
 
 
-def write_table(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as Parquet into a new attempt under ``folder``; returns
-    the attempt path. Readers see it only once Spark marks it complete."""
-    path = f"{folder.rstrip('/')}/{new_attempt_name()}"
-    df.write.parquet(path)
-    return path
-
-
-def read_table(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest complete attempt under ``folder``, or None if there is none."""
-    path = newest_attempt(spark, folder)
-    return None if path is None else spark.read.parquet(path)
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, columns: list[str] | None = None) -> DataFrame:
     """Read a CSV with a header. Without a schema every column is text; a
     leading unnamed index column (from other tools) is dropped."""
@@ -88,48 +72,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return df.select(*columns) if columns else df
 
 
-def read_latest_csv(spark: SparkSession, folder: str, schema=None, columns=None) -> DataFrame | None:
-    path = newest_attempt(spark, folder)
-    return None if path is None else read_csv(spark, path, schema, columns)
-
-
 def run_date_text(run_date: dt.date) -> str:
     return run_date.strftime("%Y%m%d")
 
 
-def publish_snapshot(layers: dict[str, DataFrame], root: str, run_date: dt.date) -> dict[str, str]:
-    """Store each layer under its run date, then refresh its latest copy.
-
-    Layout: ``<root>/<layer>/run_date=<YYYYMMDD>/attempt=...`` and
-    ``<root>/latest/<layer>/attempt=...``. The latest copy is rewritten from
-    the newest date with complete data, which an earlier date's run leaves as
-    it is. Returns the path just written under the run date, per layer.
-    """
-    out = {}
-    day = run_date_text(run_date)
-    for name, df in layers.items():
-        spark = df.sparkSession
-        dated = f"{root.rstrip('/')}/{name}/run_date={day}/{new_attempt_name()}"
-        df.write.parquet(dated)
-        days = sorted((d for d in list_dirs(spark, f"{root.rstrip('/')}/{name}") if d.startswith("run_date=")), reverse=True)
-        source = next(p for d in days if (p := newest_attempt(spark, f"{root.rstrip('/')}/{name}/{d}")))
-        latest = f"{root.rstrip('/')}/latest/{name}/{new_attempt_name()}"
-        spark.read.parquet(source).write.parquet(latest)
-        out[name] = dated
-    return out
-
-
-def read_snapshot(spark: SparkSession, root: str, layer: str, run_date: dt.date | None = None) -> DataFrame:
-    """A layer as of a run date, or its latest copy when no date is given."""
-    if run_date is None:
-        path = newest_attempt(spark, f"{root.rstrip('/')}/latest/{layer}")
-    else:
-        path = newest_attempt(spark, f"{root.rstrip('/')}/{layer}/run_date={run_date_text(run_date)}")
-    if path is None:
-        raise FileNotFoundError(f"no complete snapshot of {layer}")
-    return spark.read.parquet(path)
-
-
 # Schema of one element of a saved map-service response.
 OSM_ELEMENT = T.StructType(
     [

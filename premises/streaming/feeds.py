@@ -11,25 +11,23 @@ from pyspark.sql import functions as F
 from premises.functions import text
 from premises.functions.geometry_sql import strip_sql
 from premises.plans.audits import clean_proposals
-from premises.streaming.latest import latest_per_key, run_lasting, run_to_sink, source_schema
+from premises.sources import tables
+from premises.streaming.latest import run_batches, run_lasting, source_schema
 
 
-def _ingested(
-    spark: SparkSession,
-    source_path: str,
-    transform: Callable[[DataFrame], DataFrame],
-    state_root: str,
-    name: str,
-    compared_path: str | None = None,
+def _current(
+    spark: SparkSession, source_path: str, state: str, rows: Callable[[DataFrame], DataFrame], key: str, order: list[str]
 ) -> DataFrame:
-    """The sink table of a stream, once everything in the source is in it."""
+    """The current table of a stream: per key the greatest row by ``order``, whenever it came."""
     schema = source_schema(spark, source_path)
 
     def stream(folder: str) -> None:
-        run_to_sink(spark, source_path, schema, transform, os.path.join(folder, "table"), os.path.join(folder, "checkpoint"))
+        table = os.path.join(folder, "table")
+        run_batches(spark, source_path, schema, lambda batch, _: tables.upsert(rows(batch), table, key, order), os.path.join(folder, "checkpoint"))
 
-    folder = run_lasting(spark, os.path.join(state_root, name), source_path, stream, compared_path)
-    return spark.read.parquet(os.path.join(folder, "table"))
+    folder = run_lasting(spark, state, source_path, stream)
+    held = tables.rows_by_key(spark, os.path.join(folder, "table"))
+    return held if held is not None else rows(spark.createDataFrame([], schema))
 
 
 def current_addresses(spark: SparkSession, source_path: str, state_root: str) -> DataFrame:
@@ -38,11 +36,14 @@ def current_addresses(spark: SparkSession, source_path: str, state_root: str) ->
     For each non-NULL source_uid the row with the greatest edited_at wins,
     then the greatest loaded_at, then the greatest addr_id.
     """
-    cols = ["source_uid", "addr_id", "edited_at", "loaded_at", "full_add"]
-    log = _ingested(
-        spark, source_path, lambda s: s.where(F.col("source_uid").isNotNull()).select(*cols), state_root, "current_addresses"
+    latest = _current(
+        spark,
+        source_path,
+        os.path.join(state_root, "address_table"),
+        lambda batch: batch.select("source_uid", "addr_id", "edited_at", "loaded_at", "full_add"),
+        "source_uid",
+        ["edited_at", "loaded_at", "addr_id"],
     )
-    latest = latest_per_key(log, "source_uid", [F.col("edited_at"), F.col("loaded_at"), F.col("addr_id")], cols)
     return latest.select("source_uid", "addr_id", "edited_at", "full_add")
 
 
@@ -52,24 +53,26 @@ def current_licenses(spark: SparkSession, source_path: str, state_root: str) ->
     The key is the stripped, upper-cased number; NULL numbers are dropped.
     The greatest edited_at wins, then the greatest lic_id.
     """
-    log = _ingested(
-        spark, source_path,
-        lambda s: s.select(text.upper_strip(F.col("lic_number")).alias("lic_key"), "lic_id", "edited_at", "county")
-        .where(F.col("lic_key").isNotNull()),
-        state_root, "current_licenses",
+    return _current(
+        spark,
+        source_path,
+        os.path.join(state_root, "license_table"),
+        lambda batch: batch.select(text.upper_strip(F.col("lic_number")).alias("lic_key"), "lic_id", "edited_at", "county"),
+        "lic_key",
+        ["edited_at", "lic_id"],
     )
-    return latest_per_key(log, "lic_key", [F.col("edited_at"), F.col("lic_id")], ["lic_key", "lic_id", "edited_at", "county"])
 
 
 def proposal_review(spark: SparkSession, source_path: str, address_path: str, state_root: str) -> DataFrame:
     """Validate proposals as they arrive; count submissions and unmatched per period.
 
-    Each non-blank proposal is matched against the address list (a
-    stream-static join on the cleaned full address). Every validated
-    submission is appended to a submissions table and the unmatched ones to a
-    review table; the counts are read from the submissions table. When the
-    address list changes, all proposals are validated anew.
+    Each non-blank proposal is matched against the address list by its cleaned
+    full address. A batch adds its submissions to one table and those that match
+    nothing to a review table, each as a partition of its own, so a batch that
+    is repeated after a stop adds nothing twice. When the address list changes,
+    all proposals are validated anew.
     """
+    schema = source_schema(spark, source_path)
     keys = (
         spark.read.parquet(address_path)
         .select(text.strip(text.remove_apostrophes(F.col("full_add"))).alias("address"))
@@ -78,16 +81,25 @@ def proposal_review(spark: SparkSession, source_path: str, address_path: str, st
         .withColumn("_matched", F.lit(True))
     )
 
-    def validate(stream: DataFrame) -> DataFrame:
-        clean = clean_proposals(stream)
-        joined = clean.join(keys, "address", "left")
+    def validated(proposals: DataFrame) -> DataFrame:
+        joined = clean_proposals(proposals).join(keys, "address", "left")
         return joined.withColumn("matched", F.coalesce(F.col("_matched"), F.lit(False))).drop("_matched")
 
-    subs = _ingested(spark, source_path, validate, state_root, "proposal_submissions", address_path)
-    _ingested(spark, source_path, lambda s: validate(s).where(~F.col("matched")), state_root, "proposal_review", address_path)
-    return subs.groupBy("period").agg(
-        F.count("*").alias("submissions"), F.count_if(~F.col("matched")).alias("unmatched")
-    )
+    def stream(folder: str) -> None:
+        submissions, review = os.path.join(folder, "submissions"), os.path.join(folder, "review")
+
+        def add(batch: DataFrame, number: int) -> None:
+            part = f"batch={number}"
+            tables.replace_partition(validated(batch), submissions, part)
+            tables.replace_partition(spark.read.parquet(f"{submissions}/{part}").where(~F.col("matched")), review, part)
+
+        run_batches(spark, source_path, schema, add, os.path.join(folder, "checkpoint"))
+
+    folder = run_lasting(spark, os.path.join(state_root, "proposal_tables"), source_path, stream, address_path)
+    held = tables.read_table(spark, os.path.join(folder, "submissions"))
+    if held is None:
+        held = validated(spark.createDataFrame([], schema))
+    return held.groupBy("period").agg(F.count("*").alias("submissions"), F.count_if(~F.col("matched")).alias("unmatched"))
 
 
 # Check SQL (DuckDB) ----------------------------------------------------------

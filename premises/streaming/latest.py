@@ -1,25 +1,18 @@
-"""Streaming ingest with exactly-once file sinks and merge-on-read tables.
+"""Streaming ingest into tables that are updated in place.
 
 Edits arrive as new Parquet files in a source folder. A Structured Streaming
-query reads them, keeps only what the current table needs, and appends it to
-a Parquet file sink. The file sink and the query checkpoint make the ingest
-exactly-once: after a stop the query resumes from its last committed offsets,
-and files of a batch that did not commit are ignored by readers of the sink.
-A query knows a file by its path only, so what it keeps is resumed only while
-the files it has read stand unchanged.
-
-The current table (one row per key) is the sink merged on read: the latest
-version of each key by the given ordering, which a map-side aggregate
-computes without a lateness cutoff, so late rows still compete on their edit
-time.
+query hands them over in batches, and each batch updates the tables that depend
+on it. A batch may be handed over again after a stop, so updates must come out
+the same when repeated; those of :mod:`premises.sources.tables` do. A query
+knows a file by its path only, so what it keeps is resumed only while the files
+it has read stand unchanged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from premises.sources.files import list_dirs
@@ -38,7 +31,7 @@ def run_lasting(
 ) -> str:
     """Bring the state under ``base`` up to date with the source; returns its folder.
 
-    ``stream`` gets a folder for its sink and checkpoint and processes what is
+    ``stream`` gets a folder for its tables and checkpoint and processes what is
     new. If a file changes meanwhile, it runs again.
     """
     folder = None
@@ -77,33 +70,25 @@ def _files(spark: SparkSession, path: str, streamed: bool) -> set[tuple]:
     return {(streamed, *r) for r in found.collect()}
 
 
-def run_to_sink(
+def run_batches(
     spark: SparkSession,
     source_path: str,
     schema: T.StructType,
-    transform: Callable[[DataFrame], DataFrame],
-    sink_path: str,
+    update: Callable[[DataFrame, int], None],
     checkpoint_path: str,
     timeout_s: float | None = None,
 ) -> None:
-    """Process everything available in ``source_path`` into ``sink_path`` and stop."""
+    """Hand everything new in ``source_path`` to ``update``, batch by numbered batch, and stop."""
     folder, name_filter = _stream_source(spark, source_path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).option("maxFileAge", MAX_FILE_AGE)
     if name_filter is not None:
         reader = reader.option("pathGlobFilter", name_filter)
     stream = reader.parquet(folder)
-    query = (
-        transform(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(sink_path)
-    )
+    query = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
-        raise TimeoutError(f"stream into {sink_path} did not finish")
+        raise TimeoutError(f"the stream of {source_path} did not finish")
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
@@ -120,17 +105,6 @@ def _stream_source(spark: SparkSession, source_path: str) -> tuple[str, str | No
     return path.getParent().toString(), path.getName()
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[Column], columns: list[str]) -> DataFrame:
-    """One row per non-NULL key: the greatest by ``order`` (compared in turn).
-
-    ``max`` over a struct combines map-side, so a hot key is reduced within
-    each task before the shuffle.
-    """
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in columns])
-    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_b"))
-    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in columns if c != key])
-
-
 def source_schema(spark: SparkSession, source_path: str) -> T.StructType:
     """Schema of the Parquet files already in the source folder."""
     return spark.read.parquet(source_path).schema

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from premises import jobs, refresh
 from premises.plans import audits, licensing, publishing
-from premises.sources import files
 from premises.sources.layers import read_layer
 
 
@@ -38,13 +37,13 @@ def test_refresh_reports_what_the_single_jobs_give(spark, data_dir, name):
         "proposed_addresses_unmatched": unmatched.where("check = 'address'").count(),
         "proposed_address_cities_unmatched": unmatched.where("check = 'address_city'").count(),
     }
-    stored = files.read_table(spark, jobs.output_dir(spark, root, "refresh/parcels"))
+    stored = spark.read.parquet(jobs.output_dir(spark, root, "refresh/parcels"))
     assert stored.count() == report["parcels"]
 
 
 def test_jobs_store_the_columns_they_write(spark, small):
     zones = {r["lic_id"]: r["comp_zone"] for r in jobs.assign_zones(spark, small).collect()}
-    table = files.read_table(spark, jobs.output_dir(spark, small, "license_zones"))
+    table = spark.read.parquet(jobs.output_dir(spark, small, "license_zones"))
     assert {r["lic_id"]: r["comp_zone"] for r in table.collect()} == zones
     assert set(read_layer(spark, small, "licenses").columns) < set(table.columns)
 

@@ -13,9 +13,9 @@ from premises import jobs
 from premises.functions import geometry as geo
 from premises.operators.spatial_join import NearestSpec, nearest_by_layer, nearest_unbounded, prepare_polygons
 from premises.plans import addresses, history
-from premises.sources import files
+from premises.sources import tables
 from premises.sources.layers import read_layer
-from premises.streaming.latest import run_to_sink
+from premises.streaming.latest import run_batches
 
 POINT = "point struct<x:double,y:double>"
 RINGS = "rings array<array<struct<x:double,y:double>>>"
@@ -55,8 +55,9 @@ def test_old_files_are_streamed(spark, scratch):
         spark.range(value, value + 1).coalesce(1).write.mode("append").parquet(source)
     parts = [f"{source}/{f}" for f in os.listdir(source) if f.endswith(".parquet")]
     os.utime(parts[0], (time.time() - 90 * 86400,) * 2)
-    run_to_sink(spark, source, spark.range(1).schema, lambda s: s, f"{scratch}/out", f"{scratch}/state")
-    assert spark.read.parquet(f"{scratch}/out").count() == 2
+    found = []
+    run_batches(spark, source, spark.range(1).schema, lambda batch, _: found.extend(batch.collect()), f"{scratch}/state")
+    assert len(found) == 2
 
 
 def test_profile_counts_instants(spark):
@@ -79,11 +80,11 @@ def test_address_table_leaves_out_unusable_rows_and_a_second_export_matches_the_
 
 def test_snapshot_of_an_earlier_day_reports_its_own_rows(spark, scratch):
     rows = lambda *v: {"layer": spark.createDataFrame([(x,) for x in v], "v int")}
-    files.publish_snapshot(rows(1, 2), scratch, dt.date(2026, 1, 2))
-    os.makedirs(f"{scratch}/layer/run_date=20260103/attempt=stopped")  # a later day that never finished
-    stored = files.publish_snapshot(rows(3), scratch, dt.date(2026, 1, 1))
+    tables.publish_snapshot(rows(1, 2), scratch, dt.date(2026, 1, 2))
+    os.makedirs(f"{scratch}/layer/_new/stopped/run_date=20260103")  # a later day that never finished
+    stored = tables.publish_snapshot(rows(3), scratch, dt.date(2026, 1, 1))
     assert [r.v for r in spark.read.parquet(stored["layer"]).collect()] == [3]
-    assert sorted(r.v for r in files.read_snapshot(spark, scratch, "layer").collect()) == [1, 2]
+    assert sorted(r.v for r in spark.read.parquet(f"{scratch}/latest/layer").collect()) == [1, 2]
 
 
 def test_crosswalk_names_the_only_candidate(spark):

@@ -10,8 +10,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from premises import jobs
-from premises.plans import addresses, audits
-from premises.sources import files
+from premises.plans import addresses, audits, licensing
+from premises.sources import files, tables
 from premises.sources.layers import read_layer
 from premises.streaming import feeds
 
@@ -29,12 +29,14 @@ def test_snapshot_rerun_replaces_its_date_and_latest_follows_newest(spark, scrat
     a = spark.createDataFrame([(1,), (2,)], "v int")
     b = spark.createDataFrame([(3,)], "v int")
     day1, day2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
-    files.publish_snapshot({"layer": a}, scratch, day1)
-    files.publish_snapshot({"layer": b}, scratch, day2)
-    files.publish_snapshot({"layer": a}, scratch, day2)  # rerun of day 2
-    assert sorted(r.v for r in files.read_snapshot(spark, scratch, "layer", day2).collect()) == [1, 2]
-    assert sorted(r.v for r in files.read_snapshot(spark, scratch, "layer", day1).collect()) == [1, 2]
-    assert sorted(r.v for r in files.read_snapshot(spark, scratch, "layer").collect()) == [1, 2]
+    tables.publish_snapshot({"layer": a}, scratch, day1)
+    first = sorted(os.listdir(f"{scratch}/layer/run_date=20260101"))
+    tables.publish_snapshot({"layer": b}, scratch, day2)
+    tables.publish_snapshot({"layer": a}, scratch, day2)  # rerun of day 2
+    held = sorted((r.run_date, r.v) for r in spark.read.parquet(f"{scratch}/layer").collect())
+    assert held == [(20260101, 1), (20260101, 2), (20260102, 1), (20260102, 2)]
+    assert sorted(os.listdir(f"{scratch}/layer/run_date=20260101")) == first
+    assert sorted(r.v for r in spark.read.parquet(f"{scratch}/latest/layer").collect()) == [1, 2]
 
 
 def test_reconciliation_files(spark, small, scratch):
@@ -58,12 +60,19 @@ def test_quarantine_written_apart(spark, small, scratch):
 
 
 def test_incremental_license_table_is_safe_to_rerun(spark, small, scratch):
-    first = spark.read.parquet(jobs.update_license_table(spark, small, scratch))
-    second = spark.read.parquet(jobs.update_license_table(spark, small, scratch))
-    assert first.count() == read_layer(spark, small, "licenses").count()
-    assert sorted(map(tuple, second.select(*first.columns).collect()), key=str) == sorted(
-        map(tuple, first.collect()), key=str
-    )
+    layer = read_layer(spark, small, "licenses")
+    assert jobs.update_license_table(spark, small, scratch) > 0
+    first = spark.read.parquet(f"{scratch}/licenses")  # read as it stands
+    rows = sorted(map(tuple, first.collect()), key=str)
+    assert len(rows) == layer.count()
+    settled = layer.where(~licensing.pending_predicate())
+    assert first.select(*layer.columns).join(settled.select("lic_id"), "lic_id", "left_semi").exceptAll(settled).count() == 0
+    pending = {tuple(r) for r in jobs.enrich_pending_licenses(spark, small).collect()}
+    assert {tuple(r) for r in first.where("flag IS NOT NULL").select(*licensing.ENRICHED_COLUMNS).collect()} == pending
+    # A rerun changes nothing, so every file stays.
+    held = set(first.inputFiles())
+    assert jobs.update_license_table(spark, small, scratch) == 0
+    assert set(spark.read.parquet(f"{scratch}/licenses").inputFiles()) == held
 
 
 def test_stream_resumes_and_keeps_latest(spark, small, scratch):
@@ -84,9 +93,9 @@ def test_stream_resumes_and_keeps_latest(spark, small, scratch):
     second = {r.source_uid: r for r in feeds.current_addresses(spark, src, state).collect()}
     assert len(second) == len(first)
     assert second[row.source_uid].full_add == "1 NEW ST"
-    # Resumed, not replayed: the sink holds each input row once.
-    log = spark.read.parquet(f"{state}/current_addresses/table")
-    assert log.count() == read_layer(spark, small, "address_points").where(F.col("source_uid").isNotNull()).count() + 1
+    # The stored table, read as it stands, holds one row per key.
+    table = spark.read.parquet(f"{state}/address_table/table")
+    assert table.count() == table.select("source_uid").distinct().count() == len(second)
 
 
 def test_replaced_files_start_a_stream_afresh(spark, scratch):
