@@ -22,8 +22,10 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
@@ -35,6 +37,10 @@ SLACK = 1e-4
 # Items in one broadcast index; more are searched index by index.
 INDEX_ITEMS = 4000
 GRAM = 3
+# With fewer words one change can take more than half of a part's word triples.
+# Four words from beside it make up for that, and yet are no match on their own
+# for an answer of three words or more.
+SHORT_PART, BESIDE = 8, 4
 LEAST_OVERLAP = 0.5
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
 
@@ -46,15 +52,17 @@ def words_of(text: str) -> list[str]:
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     """The words up to the last question mark, then the rest.
 
-    If either has no words, the text is cut in the middle: a last sentence may
-    be so short that one changed word leaves nothing of it.
+    If either has no words, the text is cut in the middle. One changed word may
+    leave nothing of a short part, so that is judged together with the words of
+    the other part beside it.
     """
     head, _, tail = text.rpartition("?")
     question, answer = words_of(head), words_of(tail)
     if not question or not answer:
         every = question + answer
         question, answer = every[: (len(every) + 1) // 2], every[(len(every) + 1) // 2 :]
-    return question, answer
+    beside = answer[:BESIDE] if len(question) < SHORT_PART else [], question[-BESIDE:] if len(answer) < SHORT_PART else []
+    return question + beside[0], beside[1] + answer
 
 
 def overlap(part: list[str], passage: set[tuple[str, ...]], words: set[str]) -> float:
@@ -215,5 +223,15 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no test item."""
-    return docs.join(leaked_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no test item, each row judged by its own text."""
+
+    def holds_none(shared: Broadcast[ItemIndex]) -> Column:
+        @F.pandas_udf("boolean")
+        def clean(texts: pd.Series) -> pd.Series:
+            return pd.Series([not shared.value.search(t or "") for t in texts], dtype=bool)
+
+        return clean(F.col("text").cast("string"))
+
+    for index in _indexes(items):
+        docs = docs.where(holds_none(docs.sparkSession.sparkContext.broadcast(index)))
+    return docs

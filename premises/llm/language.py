@@ -8,7 +8,6 @@ narrow win is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,11 +15,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
-# Texts per language in a dictionary, and characters each one gives at most.
+# Texts per language in a dictionary, and how many stretches of how many
+# characters each one gives at most, from all over it.
 DICTIONARY_TEXTS = 150
-SAMPLE_CHARS = 2000
+STRETCHES, STRETCH_CHARS = 8, 250
 # Long texts are compressed in pieces, so that a piece leans on the dictionary
 # and not on the text before it.
 PIECE_BYTES = 512
@@ -55,7 +54,7 @@ class CompressionClassifier:
         bytes the best one saves over the second. Ties go to the first
         language in code point order. Without a letter: ``und``, 0, False.
         """
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         data = plain(text)
         pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
@@ -70,15 +69,19 @@ def dictionaries(docs: DataFrame, learn: Column | None = None) -> dict[str, byte
     """Dictionary content per value of ``lang``, from a bounded sample of labelled rows.
 
     Each language gives DICTIONARY_TEXTS texts, those with the least hash of
-    their id, and each of them its first SAMPLE_CHARS characters. Rows without
-    a language or a text teach nothing.
+    their id. A text may open or end in another language, so a long one gives
+    stretches spread evenly over it. Rows without a language or a text teach
+    nothing.
     """
+    spare = F.length("text") - STRETCH_CHARS
+    stretches = [F.substring(F.col("text"), (1 + F.floor(spare * i / (STRETCHES - 1))).cast("int"), F.lit(STRETCH_CHARS)) for i in range(STRETCHES)]
+    sample = F.when(F.length("text") <= STRETCHES * STRETCH_CHARS, F.col("text")).otherwise(F.concat_ws(" ", *stretches))
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     if learn is not None:
         known = known.where(learn)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "sample")
     chosen = (
-        known.select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("sample"))
+        known.select("lang", "doc_id", sample.alias("sample"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= DICTIONARY_TEXTS)
     )

@@ -30,7 +30,6 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Any access key or long hex run lies within such a token.
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 END = ""
 # Credentials per kind an automaton is inferred from.
 EXAMPLES = 300
@@ -183,20 +182,22 @@ class SecretScanner:
         self.words = WordModel(pairs)
 
     def gain(self, token: str) -> tuple[float, str]:
-        """The best automaton's gain per character over ordinary words, and its kind."""
+        """The best automaton's gain per character over ordinary words and numbers, and its kind."""
         plain = self.words.log_likelihood(token)
+        if token.isdigit():
+            plain = max(plain, -len(token) * math.log(10))
         return max(((a.log_likelihood(token) - plain) / (len(token) + 1), k) for k, a in self.automata.items())
 
     def scan(self, text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
         """Pattern matches, and further tokens in a learned format.
 
-        A candidate mixes letters and digits and overlaps no pattern match.
+        Every token that overlaps no pattern match is scored.
         """
         base = base_spans(text)
         learned = []
         if self.automata:
             for m in TOKEN.finditer(text):
-                if DIGIT.search(m[0]) and LETTER.search(m[0]) and not any(s < m.end() and m.start() < e for s, e, _ in base):
+                if not any(s < m.end() and m.start() < e for s, e, _ in base):
                     gain, kind = self.gain(m[0])
                     if gain >= MIN_GAIN:
                         learned.append((m.start(), m.end(), f"like_{kind}"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, combinations, islice, repeat
+from itertools import combinations, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -148,7 +148,13 @@ def fingerprint_hex(value: Column) -> Column:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without all but the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti")
+    """The first stored row of each near-duplicate group, whatever the ids.
+
+    Rows are stored once more with numbers of their own, since ids may repeat
+    or be NULL.
+    """
+    number = next(name for name in map("row{}".format, count()) if name not in docs.columns)
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicate_groups(rows, number)
+    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(number))
+    return rows.join(extra, number, "left_anti").drop(number)

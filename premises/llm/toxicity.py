@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,7 +140,9 @@ def fit_on(
     known = labels.where(F.col(label_col).isin(0, 1)).select("doc_id", F.col(label_col).cast("int").alias("label"))
     if learn is not None:
         known = known.where(learn)
-    known = thinned(known.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), F.col("doc_id"), at_most)
+    # An id with several labels counts as the greatest.
+    known = known.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = thinned(known, F.col("doc_id"), at_most)
     rows = docs.select("doc_id", "text").join(known, "doc_id").select("text", "label").collect()
     return fit([(r["text"] or "", r["label"]) for r in rows])
 
@@ -164,6 +167,11 @@ def score_documents(docs: DataFrame, model: SentenceModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents whose toxicity stays below the threshold."""
-    toxic = score_documents(docs, fit_on(docs, labels)).where(F.col("score") >= threshold).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    """The documents whose toxicity stays below the threshold, each row judged by its own text."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_on(docs, labels))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(t or "")[0] for t in texts], dtype="float64")
+
+    return docs.where(score(F.col("text").cast("string")) < threshold)
