@@ -101,6 +101,33 @@ def point_polygon_distance(edges: Column, px: Column, py: Column) -> Column:
     return F.when(point_in_polygon(edges, px, py), F.lit(0.0)).otherwise(edge_distance(edges, px, py))
 
 
+def _crosses_up(e: Column, px: Column, py: Column) -> Column:
+    """Does the edge cross the ray from (px, py) towards +y? (half-open in x)."""
+    straddles = (e["ax"] > px) != (e["bx"] > px)
+    y_at = e["ay"] + (px - e["ax"]) * (e["by"] - e["ay"]) / (e["bx"] - e["ax"])
+    return F.when(straddles, py < y_at).otherwise(F.lit(False))
+
+
+def clipped_polygon_distance(edges: Column, mark: Column, px: Column, py: Column) -> Column:
+    """Distance from a point to a polygon of which only the edges near the point are given.
+
+    ``mark`` is ``struct<x, y, inside>``, a place near the point and whether the
+    polygon holds it. Each edge between the point and that place, first along x
+    and then along y, changes sides. Edges farther away than the point's grid
+    cell and reach are missing, so a distance beyond the reach may come out
+    greater than it is.
+    """
+    mx, my = mark["x"], mark["y"]
+    changes = F.aggregate(
+        edges,
+        F.lit(0),
+        lambda n, e: n
+        + F.when(_crosses(e, px, py) != _crosses(e, mx, py), 1).otherwise(0)
+        + F.when(_crosses_up(e, mx, py) != _crosses_up(e, mx, my), 1).otherwise(0),
+    )
+    return F.when((changes % 2 == 1) != mark["inside"], F.lit(0.0)).otherwise(edge_distance(edges, px, py))
+
+
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
     return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
 

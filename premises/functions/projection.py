@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # WGS84 ellipsoid: semi-major axis (m) and flattening.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
+# GRS 1980, the ellipsoid of NAD83.
+GRS80_F = 1 / 298.257222101
 # UTM: scale on the central meridian, false easting and northing (m).
 UTM_K0 = 0.9996
 UTM_FALSE_EASTING = 500000.0
@@ -76,9 +78,38 @@ class TransverseMercator:
         )
 
 
-def utm_zone(zone: int, north: bool = True) -> TransverseMercator:
-    """The projection of a UTM zone on WGS84."""
+@dataclass(frozen=True)
+class DatumShift:
+    """Seven parameters that turn earth-centred coordinates of one datum into those of another.
+
+    Translations in metres, rotations of the coordinate frame in arc seconds,
+    scale in parts per million.
+    """
+
+    translation: tuple[float, float, float]
+    rotation: tuple[float, float, float]
+    scale: float
+
+    def apply(self, p: Column) -> Column:
+        (tx, ty, tz), (rx, ry, rz) = self.translation, (math.radians(r / 3600) for r in self.rotation)
+        m, x, y, z = 1 + self.scale * 1e-6, p["x"], p["y"], p["z"]
+        return F.struct(
+            (tx + m * (x + rz * y - ry * z)).alias("x"), (ty + m * (y - rz * x + rx * z)).alias("y"), (tz + m * (z + ry * x - rx * y)).alias("z")
+        )
+
+    def reversed(self) -> DatumShift:
+        """The way back; what is left out is far below a thousandth of a millimetre."""
+        return DatumShift(tuple(-t for t in self.translation), tuple(-r for r in self.rotation), -self.scale)
+
+
+# From WGS84 (ITRF00) to NAD83.
+WGS84_TO_NAD83 = DatumShift((0.9956, -1.9013, -0.5215), (0.025915, 0.009426, 0.011599), 0.00062)
+
+
+def utm_zone(zone: int, north: bool = True, f: float = WGS84_F) -> TransverseMercator:
+    """The projection of a UTM zone, on WGS84 unless another flattening is given."""
     return TransverseMercator(
+        f=f,
         central_meridian_deg=zone * 6 - 183,
         false_northing=UTM_FALSE_NORTHING_NORTH if north else UTM_FALSE_NORTHING_SOUTH,
     )
@@ -130,3 +161,43 @@ def from_lon_lat(lon: Column, lat: Column, proj: TransverseMercator = DEFAULT_PR
     x = F.lit(proj.false_easting) + scale * eta
     y = F.lit(proj.false_northing) + scale * xi
     return F.struct(x.alias("x"), y.alias("y"))
+
+
+def _to_earth_centred(p: Column, proj: TransverseMercator) -> Column:
+    """Degrees at height 0 to ``struct<x, y, z>`` in metres from the earth's centre."""
+    e2 = proj.f * (2 - proj.f)
+    phi, lam = F.radians(p["lat"]), F.radians(p["lon"])
+    normal = proj.a / F.sqrt(1 - e2 * F.sin(phi) * F.sin(phi))
+    return F.struct(
+        (normal * F.cos(phi) * F.cos(lam)).alias("x"), (normal * F.cos(phi) * F.sin(lam)).alias("y"), (normal * (1 - e2) * F.sin(phi)).alias("z")
+    )
+
+
+def _from_earth_centred(p: Column, proj: TransverseMercator) -> Column:
+    """The degrees under a place near the ground (Bowring's formula)."""
+    b, e2 = proj.a * (1 - proj.f), proj.f * (2 - proj.f)
+    across = F.sqrt(p["x"] * p["x"] + p["y"] * p["y"])
+    theta = F.atan2(p["z"] * proj.a, across * b)
+    up, out = p["z"] + e2 / (1 - e2) * b * F.pow(F.sin(theta), 3), across - e2 * proj.a * F.pow(F.cos(theta), 3)
+    return F.struct(F.degrees(F.atan2(p["y"], p["x"])).alias("lon"), F.degrees(F.atan2(up, out)).alias("lat"))
+
+
+def reproject_rings(
+    rings: Column, source: TransverseMercator, target: TransverseMercator, shift: DatumShift | None = None
+) -> Column:
+    """Rings of one projection in another; all rings and vertices keep their order.
+
+    ``shift`` leads from the datum of ``source`` to that of ``target``; without
+    it both count as the same. NULL rings stay NULL.
+    """
+    steps = [lambda p: to_lon_lat(p["x"], p["y"], source)]
+    if shift is not None:
+        steps += [lambda p: _to_earth_centred(p, source), shift.apply, lambda p: _from_earth_centred(p, target)]
+    steps.append(lambda p: from_lon_lat(p["lon"], p["lat"], target))
+
+    def moved(ring: Column) -> Column:
+        for step in steps:  # one pass each, so that no step is worked out again inside the next
+            ring = F.transform(ring, step)
+        return ring
+
+    return F.transform(rings, moved)

@@ -215,7 +215,8 @@ def flag_area_buffers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _flagged_parcels(spark: SparkSession, root: str) -> DataFrame:
-    return flags.flag_parcels(read_layer(spark, root, "parcels"), load_flag_areas(spark, root))
+    areas = stored(spark, root, "parcels_flagged_by", load_flag_areas(spark, root))
+    return flags.flag_parcels(read_layer(spark, root, "parcels"), areas)
 
 
 def flag_parcels(spark: SparkSession, root: str) -> DataFrame:
@@ -239,6 +240,10 @@ def parcel_adjacency_groups(spark: SparkSession, root: str) -> DataFrame:
     return parcels.parcel_adjacency_groups(read_layer(spark, root, "parcels"))
 
 
+def reproject_parcel_editions(spark: SparkSession, root: str) -> DataFrame:
+    return parcels.reproject_parcel_editions(read_layer(spark, root, "parcel_editions"))
+
+
 def parcel_centroids(spark: SparkSession, root: str) -> DataFrame:
     return parcels.parcel_centroids(read_layer(spark, root, "parcels"))
 

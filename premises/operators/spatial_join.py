@@ -79,6 +79,47 @@ def _cells_covering(min_x: Column, min_y: Column, max_x: Column, max_y: Column,
     )
 
 
+# Polygons with more edges than this are cut up by grid cell for point searches.
+WHOLE_EDGES = 64
+# Where in a cell it is noted whether the polygon holds that place: off any round coordinate.
+MARK_X, MARK_Y = 0.38196601, 0.61803399
+
+
+def clipped_cells(polygons: DataFrame, reach: float, cell_size: float) -> DataFrame:
+    """One row per (polygon, grid cell) for searches of the points in that cell.
+
+    A polygon of many edges keeps only those within ``reach`` of the cell, and a
+    ``_mark`` that tells for one place in the cell whether it is inside. Others
+    keep all edges and have no mark.
+    """
+    cells, size = polygon_cells(polygons, reach, cell_size), F.lit(float(cell_size))
+    left, low = F.col("gx") * size, F.col("gy") * size
+    r, many = F.lit(float(reach)), F.size("_edges") > WHOLE_EDGES
+
+    def near(e: Column) -> Column:
+        return (
+            (F.greatest(e["ax"], e["bx"]) >= left - r)
+            & (F.least(e["ax"], e["bx"]) <= left + size + r)
+            & (F.greatest(e["ay"], e["by"]) >= low - r)
+            & (F.least(e["ay"], e["by"]) <= low + size + r)
+        )
+
+    x, y = left + size * MARK_X, low + size * MARK_Y
+    mark = F.struct(x.alias("x"), y.alias("y"), geo.point_in_polygon(F.col("_edges"), x, y).alias("inside"))
+    clipped = F.when(many, F.filter("_edges", near)).otherwise(F.col("_edges"))
+    return cells.withColumns({"_mark": F.when(many, mark), "_edges": clipped})
+
+
+def _distance(edges: Column, mark: Column, px: Column, py: Column) -> Column:
+    whole = geo.point_polygon_distance(edges, px, py)
+    return F.when(mark.isNull(), whole).otherwise(geo.clipped_polygon_distance(edges, mark, px, py))
+
+
+def _occupied(cells: DataFrame) -> DataFrame:
+    """The distinct grid cells of a layer, broadcast if a count shows them few."""
+    return sized_broadcast(cells.select("gx", "gy").distinct())
+
+
 def polygon_cells(polygons: DataFrame, reach: float, cell_size: float) -> DataFrame:
     """One row per (polygon, grid cell) for the box grown by ``reach``."""
     r = F.lit(float(reach))
@@ -111,21 +152,26 @@ def point_candidates(
     cell_size: float,
     point: str = "point",
     broadcast_polygons: bool | None = None,
+    few_points: bool = False,
 ) -> DataFrame:
     """Every (point, polygon) pair whose grown box holds the point, with
-    ``distance_m``, the exact point-to-polygon distance.
+    ``distance_m``, the exact point-to-polygon distance if within ``reach``.
 
     ``polygons`` must come from :func:`prepare_polygons`. The caller decides
     what to keep: a filter ``distance_m <= reach`` for all pairs, or the least
     distance per point for the nearest polygon. ``broadcast_polygons`` forces
     or forbids a broadcast of the polygon cells; ``None`` counts them first.
+    With ``few_points``, polygons in cells without a point are left out before
+    anything is shuffled.
     """
-    cells = polygon_cells(polygons, reach, cell_size)
+    pts = point_cells(points, point, cell_size)
+    cells = clipped_cells(polygons, reach, cell_size)
+    if few_points:
+        cells = cells.join(_occupied(pts), ["gx", "gy"], "left_semi")
     if broadcast_polygons is None:
         broadcast_polygons = _fits_broadcast(cells)
     if broadcast_polygons:
         cells = F.broadcast(cells)
-    pts = point_cells(points, point, cell_size)
     r = F.lit(float(reach))
     joined = pts.join(cells, ["gx", "gy"]).where(
         (F.col("_px") >= F.col("min_x") - r)
@@ -134,8 +180,8 @@ def point_candidates(
         & (F.col("_py") <= F.col("max_y") + r)
     )
     return joined.withColumn(
-        "distance_m", geo.point_polygon_distance(F.col("_edges"), F.col("_px"), F.col("_py"))
-    ).drop("gx", "gy", "_edges", "min_x", "min_y", "max_x", "max_y")
+        "distance_m", _distance(F.col("_edges"), F.col("_mark"), F.col("_px"), F.col("_py"))
+    ).drop("gx", "gy", "_edges", "_mark", "min_x", "min_y", "max_x", "max_y")
 
 
 def points_within(
@@ -145,9 +191,10 @@ def points_within(
     cell_size: float,
     point: str = "point",
     broadcast_polygons: bool | None = None,
+    few_points: bool = False,
 ) -> DataFrame:
     """All (point, polygon) pairs at distance ``<= reach`` (inclusive)."""
-    cands = point_candidates(points, polygons, reach, cell_size, point, broadcast_polygons)
+    cands = point_candidates(points, polygons, reach, cell_size, point, broadcast_polygons, few_points)
     # The distance is computed once, inside the generator, and filtered on its
     # output, so the optimizer cannot copy the geometry loop into the filter.
     return (
@@ -188,7 +235,7 @@ def _nearest_from_cell_arrays(points: DataFrame, spec: NearestSpec, cells: DataF
     """
     fields = [*spec.order, *spec.values]
     gx, gy, arr, best = (f"_{spec.name}_{s}" for s in ("gx", "gy", "polys", "best"))
-    packed = F.struct(*fields, "_edges", "min_x", "min_y", "max_x", "max_y")
+    packed = F.struct(*fields, "_edges", "_mark", "min_x", "min_y", "max_x", "max_y")
     per_cell = cells.groupBy(F.col("gx").alias(gx), F.col("gy").alias(gy)).agg(F.collect_list(packed).alias(arr))
     px, py = F.col(point)["x"], F.col(point)["y"]
     tagged = points.withColumn(gx, _cell_of(px, spec.cell_size)).withColumn(gy, _cell_of(py, spec.cell_size))
@@ -200,7 +247,7 @@ def _nearest_from_cell_arrays(points: DataFrame, spec: NearestSpec, cells: DataF
     )
     scored = F.transform(
         in_box,
-        lambda p: F.struct(geo.point_polygon_distance(p["_edges"], px, py).alias("distance_m"), *[p[c].alias(c) for c in fields]),
+        lambda p: F.struct(_distance(p["_edges"], p["_mark"], px, py).alias("distance_m"), *[p[c].alias(c) for c in fields]),
     )
     # The pick is a column of its own, so the reach test and the value read
     # the same computed struct instead of evaluating the geometry twice.
@@ -263,7 +310,7 @@ def nearest_by_layer(points: DataFrame, key: str, specs: list[NearestSpec], poin
     large = []
     for spec in specs:
         polys = spec.polygons.select(*spec.order, *spec.values, "_edges", "min_x", "min_y", "max_x", "max_y")
-        cells = polygon_cells(polys, spec.reach, spec.cell_size)
+        cells = clipped_cells(polys, spec.reach, spec.cell_size)
         small = spec.broadcast_polygons if spec.broadcast_polygons is not None else _fits_broadcast(cells)
         if small:
             out = _nearest_from_cell_arrays(out, spec, cells, point)
@@ -282,6 +329,7 @@ def polygon_pairs_within(
     left_prefix: str = "l_",
     right_prefix: str = "r_",
     exclude_self: str | None = None,
+    few_right: bool = False,
 ) -> DataFrame:
     """All (left, right) polygon pairs at planar distance ``<= distance``.
 
@@ -289,6 +337,8 @@ def polygon_pairs_within(
     returned with the given prefixes, plus ``distance_m``. For a self-join
     pass the same frame twice and name its key in ``exclude_self``: only pairs
     with left key < right key are kept, so each unordered pair appears once.
+    With ``few_right``, left polygons in cells without a right one are left out
+    before anything is shuffled; ``right`` is read once more for that.
     """
     geom = {"rings", "_edges", "min_x", "min_y", "max_x", "max_y"}
 
@@ -297,9 +347,10 @@ def polygon_pairs_within(
 
     lp, rp = left_prefix, right_prefix
     d = F.lit(float(distance))
-    lcells = polygon_cells(left, distance, cell_size)
-    lcells = side(lcells, lp)
-    rcells = side(polygon_cells(right, 0.0, cell_size), rp)
+    lcells, rcells = polygon_cells(left, distance, cell_size), polygon_cells(right, 0.0, cell_size)
+    if few_right:
+        lcells = lcells.join(_occupied(rcells), ["gx", "gy"], "left_semi")
+    lcells, rcells = side(lcells, lp), side(rcells, rp)
     joined = lcells.join(
         rcells, (F.col(lp + "gx") == F.col(rp + "gx")) & (F.col(lp + "gy") == F.col(rp + "gy"))
     )

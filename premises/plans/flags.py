@@ -125,7 +125,7 @@ def site_parcel_matches(sites: DataFrame, parcels: DataFrame) -> DataFrame:
     parcel_id, county_name, distance_m."""
     return points_within(
         sites, parcel_polygons(parcels).select("parcel_id", "county_name", "_edges", "min_x", "min_y", "max_x", "max_y"),
-        SITE_PARCEL_REACH_M, SITE_CELL_M, broadcast_polygons=False,
+        SITE_PARCEL_REACH_M, SITE_CELL_M, broadcast_polygons=False, few_points=True,
     ).drop("point")
 
 
@@ -185,10 +185,10 @@ def area_geometries(areas: DataFrame) -> DataFrame:
 def flag_parcels(parcels: DataFrame, areas: DataFrame, distance: float = FLAG_RADIUS_M) -> DataFrame:
     """Every parcel row with ``flagged``: its polygon lies within ``distance``
     of some flag area's polygon (touching and overlap count as 0). Parcels
-    without a shape are not flagged."""
+    without a shape are not flagged. ``areas`` is read twice, so store it."""
     left = prepare_polygons(parcels.select("parcel_id", "rings"))
     right = prepare_polygons(area_geometries(areas))
-    pairs = polygon_pairs_within(left, right, distance, PARCEL_CELL_M)
+    pairs = polygon_pairs_within(left, right, distance, PARCEL_CELL_M, few_right=True)
     hit = pairs.select(F.col("l_parcel_id").alias("parcel_id")).distinct().withColumn("_hit", F.lit(True))
     out = parcels.join(hit, "parcel_id", "left")
     return out.withColumn("flagged", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
