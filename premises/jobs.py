@@ -210,6 +210,11 @@ def build_flag_areas(spark: SparkSession, root: str) -> DataFrame:
     return areas.select("site_kind", "site_id", "parcel_id", "site_name", "county", "radius_m")
 
 
+def publish_flag_area_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """The flag areas with outlines that include their reach; the latest copy is replaced."""
+    return stored(spark, root, "flag_area_shapes", flags.flag_area_shapes(load_flag_areas(spark, root)))
+
+
 def flag_area_buffers(spark: SparkSession, root: str) -> DataFrame:
     return flags.flag_area_buffers(load_flag_areas(spark, root))
 

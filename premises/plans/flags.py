@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from premises.functions import geometry as geo
 from premises.functions.geometry_sql import bbox_sql, edges_sql, point_polygon_distance_sql, utm_forward_sql
 from premises.functions.projection import from_lon_lat
+from premises.operators.outlines import with_outlines
 from premises.operators.spatial_join import points_within, polygon_pairs_within, prepare_polygons
 from premises.plans.layers import PARCEL_CELL_M, SITE_CELL_M
 
@@ -174,6 +175,19 @@ def flag_area_buffers(areas: DataFrame) -> DataFrame:
     )
 
 
+def flag_area_shapes(areas: DataFrame) -> DataFrame:
+    """Each flag area with the outline of all ground within its reach, to be drawn on a map.
+
+    A parcel matched by several sites is outlined once.
+    """
+    shapes = with_outlines(area_geometries(areas).repartition("area_src", "area_ref"), FLAG_RADIUS_M)
+    keyed = areas.drop("rings").withColumn("area_src", F.when(F.col("parcel_id").isNull(), F.lit("park")).otherwise(F.lit("parcel")))
+    keyed = keyed.withColumn("area_ref", F.coalesce("parcel_id", "site_id"))
+    return keyed.join(shapes, ["area_src", "area_ref"]).select(
+        "site_kind", "site_id", "parcel_id", "site_name", "county", "rings", geo.polygon_area(F.col("rings")).alias("area_m2")
+    )
+
+
 def area_geometries(areas: DataFrame) -> DataFrame:
     """Distinct flag-area polygons: a parcel matched by several sites is one
     shape. Columns: area_src ('park' or 'parcel'), area_ref (id), rings."""
