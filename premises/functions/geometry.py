@@ -108,6 +108,11 @@ def _crosses_up(e: Column, px: Column, py: Column) -> Column:
     return F.when(straddles, py < y_at).otherwise(F.lit(False))
 
 
+def below_polygon_edges(edges: Column, px: Column, py: Column) -> Column:
+    """Even-odd containment of a point, of which only the edges straight above and below it need be given."""
+    return F.aggregate(edges, F.lit(0), lambda n, e: n + F.when(_crosses_up(e, px, py), 1).otherwise(0)) % 2 == 1
+
+
 def clipped_polygon_distance(edges: Column, mark: Column, px: Column, py: Column) -> Column:
     """Distance from a point to a polygon of which only the edges near the point are given.
 
@@ -198,6 +203,60 @@ def polygon_distance(edges_a: Column, rings_a: Column, edges_b: Column, rings_b:
     return F.when(polygons_meet(edges_a, rings_a, edges_b, rings_b), F.lit(0.0)).otherwise(F.sqrt(apart))
 
 
+def _bound(value: Column, then) -> Column:
+    """``then(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
+def _crossing_height(e: Column, f: Column) -> Column:
+    """The y at which two edges cross between their ends, else NULL."""
+    ex, ey, fx, fy = e["bx"] - e["ax"], e["by"] - e["ay"], f["bx"] - f["ax"], f["by"] - f["ay"]
+    gx, gy = f["ax"] - e["ax"], f["ay"] - e["ay"]
+    det = ex * fy - ey * fx
+    t, s = (gx * fy - gy * fx) / det, (gx * ey - gy * ex) / det
+    return F.when(det != 0, F.when((t > 0) & (t < 1) & (s > 0) & (s < 1), e["ay"] + t * ey))
+
+
+def _spans(edges: Column, y: Column) -> Column:
+    """The parts of a horizontal line that an even-odd polygon holds, as ``struct<a, b>``."""
+    straddling = F.filter(edges, lambda e: (e["ay"] > y) != (e["by"] > y))
+    xs = F.array_sort(F.transform(straddling, lambda e: e["ax"] + (y - e["ay"]) * (e["bx"] - e["ax"]) / (e["by"] - e["ay"])))
+    return _bound(xs, lambda v: F.filter(F.transform(v, lambda x, i: F.struct(x.alias("a"), F.get(v, i + 1).alias("b"), i.alias("i"))), lambda p: p["i"] % 2 == 0))
+
+
+def overlap_area(edges_a: Column, edges_b: Column) -> Column:
+    """Area that two even-odd polygons share; with the same polygon twice, its own area.
+
+    Horizontal lines through all vertices and crossings cut both polygons into
+    trapezoids, whose width half-way up times their height is their exact area.
+    Shared and touching edges need no special treatment.
+    """
+    heights = lambda edges: F.flatten(F.transform(edges, lambda e: F.array(e["ay"], e["by"])))
+    low = F.greatest(F.array_min(heights(edges_a)), F.array_min(heights(edges_b)))
+    high = F.least(F.array_max(heights(edges_a)), F.array_max(heights(edges_b)))
+
+    def between(edges: Column, r: Column) -> Column:
+        return F.filter(edges, lambda e: (F.greatest(e["ay"], e["by"]) >= r["low"]) & (F.least(e["ay"], e["by"]) <= r["high"]))
+
+    def width(a: Column, b: Column) -> Column:
+        shared = lambda p, q: F.greatest(F.least(p["b"], q["b"]) - F.greatest(p["a"], q["a"]), F.lit(0.0))
+        return F.aggregate(a, F.lit(0.0), lambda n, p: n + F.aggregate(b, F.lit(0.0), lambda m, q: m + shared(p, q)))
+
+    def area(s: Column) -> Column:
+        crossings = F.flatten(F.transform(s["all"], lambda e: F.transform(s["all"], lambda f: _crossing_height(e, f))))
+        cuts = F.array_sort(F.array_distinct(F.filter(F.concat(heights(s["all"]), crossings), lambda y: (y >= s["low"]) & (y <= s["high"]))))
+        slabs = lambda ys: F.transform(ys, lambda y, i: F.struct(y.alias("y"), F.get(ys, i + 1).alias("top")))
+        part = lambda t: (t["top"] - t["y"]) * _bound(
+            (t["y"] + t["top"]) / 2, lambda y: _bound(_spans(s["b"], y), lambda b: width(_spans(s["a"], y), b))
+        )
+        return F.aggregate(_bound(cuts, slabs), F.lit(0.0), lambda n, t: n + F.coalesce(part(t), F.lit(0.0)))
+
+    reach = F.struct(low.alias("low"), high.alias("high"))
+    cut = lambda r: F.struct(between(edges_a, r).alias("a"), between(edges_b, r).alias("b"), r["low"].alias("low"), r["high"].alias("high"))
+    joined = lambda c: F.struct(c["a"].alias("a"), c["b"].alias("b"), F.concat(c["a"], c["b"]).alias("all"), c["low"].alias("low"), c["high"].alias("high"))
+    return F.coalesce(_bound(_bound(_bound(reach, cut), joined), area), F.lit(0.0))
+
+
 def _ring_signed_terms(ring: Column) -> Column:
     """Shoelace terms of one ring: struct(a2 = twice the signed area, cx6, cy6)."""
     following = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))

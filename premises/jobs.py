@@ -52,6 +52,10 @@ def assign_zones(spark: SparkSession, root: str) -> DataFrame:
     return stored(spark, root, "license_zones", zoning.assign_zones(lic, b)).select("lic_id", "comp_zone", "comp_group")
 
 
+def replay_zone_changes(spark: SparkSession, root: str) -> DataFrame:
+    return zoning.replay_zone_changes(*_read(spark, root, "licenses", "zone_editions"))
+
+
 def assign_address_systems(spark: SparkSession, root: str) -> DataFrame:
     """City of every license by address grid; the license table with it is stored."""
     lic, b = _read(spark, root, "licenses", "boundaries")
@@ -249,6 +253,10 @@ def reproject_parcel_editions(spark: SparkSession, root: str) -> DataFrame:
     return parcels.reproject_parcel_editions(read_layer(spark, root, "parcel_editions"))
 
 
+def parcel_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return parcels.parcel_lineage(read_layer(spark, root, "parcel_editions"))
+
+
 def parcel_centroids(spark: SparkSession, root: str) -> DataFrame:
     return parcels.parcel_centroids(read_layer(spark, root, "parcels"))
 
@@ -460,6 +468,11 @@ def validate_proposed_addresses(spark: SparkSession, root: str) -> DataFrame:
     return unmatched
 
 
+def suggest_proposed_addresses(spark: SparkSession, root: str) -> DataFrame:
+    prop, ap = _read(spark, root, "proposed_addresses", "address_points")
+    return address_links.suggest_proposed_addresses(audits.validate_proposed_addresses(prop, ap), ap)
+
+
 def proposal_site_check(spark: SparkSession, root: str) -> DataFrame:
     prop, ap = _read(spark, root, "proposed_addresses", "address_points")
     return audits.proposal_site_check(prop, ap, load_flag_areas(spark, root))

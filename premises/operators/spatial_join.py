@@ -90,24 +90,28 @@ def clipped_cells(polygons: DataFrame, reach: float, cell_size: float) -> DataFr
 
     A polygon of many edges keeps only those within ``reach`` of the cell, and a
     ``_mark`` that tells for one place in the cell whether it is inside. Others
-    keep all edges and have no mark.
+    keep all edges and have no mark. Polygons are cut into columns of cells
+    first, so that a cell looks through its column's edges, not through all.
     """
-    cells, size = polygon_cells(polygons, reach, cell_size), F.lit(float(cell_size))
+    size, r = F.lit(float(cell_size)), F.lit(float(reach))
     left, low = F.col("gx") * size, F.col("gy") * size
-    r, many = F.lit(float(reach)), F.size("_edges") > WHOLE_EDGES
-
-    def near(e: Column) -> Column:
-        return (
-            (F.greatest(e["ax"], e["bx"]) >= left - r)
-            & (F.least(e["ax"], e["bx"]) <= left + size + r)
-            & (F.greatest(e["ay"], e["by"]) >= low - r)
-            & (F.least(e["ay"], e["by"]) <= low + size + r)
-        )
 
+    def near(e: Column, axis: str, start: Column) -> Column:
+        a, b = e["a" + axis], e["b" + axis]
+        return (F.greatest(a, b) >= start - r) & (F.least(a, b) <= start + size + r)
+
+    def clipped(axis: str, start: Column) -> Column:
+        return F.when(F.col("_many"), F.filter("_edges", lambda e: near(e, axis, start))).otherwise(F.col("_edges"))
+
+    def spread(df: DataFrame, cell: str, axis: str) -> DataFrame:
+        ends = (_cell_of(F.col(f"min_{axis}") - r, cell_size), _cell_of(F.col(f"max_{axis}") + r, cell_size))
+        return df.withColumn(cell, F.explode(F.sequence(*ends)))
+
+    columns = spread(polygons.withColumn("_many", F.size("_edges") > WHOLE_EDGES), "gx", "x").withColumn("_edges", clipped("x", left))
     x, y = left + size * MARK_X, low + size * MARK_Y
-    mark = F.struct(x.alias("x"), y.alias("y"), geo.point_in_polygon(F.col("_edges"), x, y).alias("inside"))
-    clipped = F.when(many, F.filter("_edges", near)).otherwise(F.col("_edges"))
-    return cells.withColumns({"_mark": F.when(many, mark), "_edges": clipped})
+    mark = F.struct(x.alias("x"), y.alias("y"), geo.below_polygon_edges(F.col("_edges"), x, y).alias("inside"))
+    cells = spread(columns, "gy", "y")
+    return cells.withColumns({"_mark": F.when(F.col("_many"), mark), "_edges": clipped("y", low)}).drop("_many")
 
 
 def _distance(edges: Column, mark: Column, px: Column, py: Column) -> Column:
@@ -375,6 +379,21 @@ def polygon_pairs_within(
     )
 
 
+def overlapping_boxes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str, cell_size: float) -> DataFrame:
+    """``on, left_id, right_id`` of all pairs with equal ``on`` whose bounding boxes share an area.
+
+    Both sides have columns ``min_x, min_y, max_x, max_y``. Only ids and boxes
+    are copied into grid cells, whatever the size of a shape.
+    """
+    box = ("min_x", "min_y", "max_x", "max_y")
+    cells = polygon_cells(left.select(on, left_id, *box), 0.0, cell_size)
+    others = polygon_cells(right.select(on, right_id, *[F.col(c).alias(f"_{c}") for c in box], *box), 0.0, cell_size).drop(*box)
+    low = {a: F.greatest(f"min_{a}", f"_min_{a}") for a in "xy"}
+    shared = [low[a] < F.least(f"max_{a}", f"_max_{a}") for a in "xy"]
+    first = [_cell_of(low[a], cell_size) == F.col(f"g{a}") for a in "xy"]
+    return cells.join(others, [on, "gx", "gy"]).where(shared[0] & shared[1] & first[0] & first[1]).select(on, left_id, right_id)
+
+
 def nearest_unbounded(
     points: DataFrame,
     key: str,

@@ -1,4 +1,8 @@
-"""Link each license to the nearby address point whose text fits its address best."""
+"""Find the address on file that a written address most likely means.
+
+Licenses are linked to the address points around them, proposed addresses to
+the nearest text on file.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,8 @@ from pyspark.sql import functions as F
 
 from premises.functions import text
 from premises.functions.geometry_sql import strip_sql
+from premises.operators.similar_text import nearest_text
+from premises.plans import audits
 
 # Address points farther from a license than this are no candidates.
 LINK_REACH_M = 50.0
@@ -51,6 +57,21 @@ def link_licenses_to_addresses(licenses: DataFrame, address_points: DataFrame, r
     )
 
 
+def suggest_proposed_addresses(unmatched: DataFrame, address_points: DataFrame) -> DataFrame:
+    """For every proposed address with city that is not on file, the nearest one that is.
+
+    ``unmatched`` comes from :func:`premises.plans.audits.validate_proposed_addresses`.
+    Returns ``value, suggestion, edits, addr_id``. Among equally near addresses
+    one with the same house number wins. Nothing on file gives NULLs.
+    """
+    keys = audits.address_list_keys(address_points, "addr_id")
+    listed = keys.where(F.col("pair_key").isNotNull()).groupBy(F.col("pair_key").alias("suggestion")).agg(F.min("addr_id").alias("addr_id"))
+    asked = unmatched.where(F.col("check") == "address_city").select(F.col("value").alias("asked"))
+    same_house = F.substring_index("asked", " ", 1) == F.substring_index("suggestion", " ", 1)
+    near = nearest_text(asked, listed, "suggestion", same_house)
+    return near.select(F.col("asked").alias("value"), "suggestion", "edits", "addr_id")
+
+
 # Check SQL (DuckDB) ----------------------------------------------------------
 
 _SOUGHT = strip_sql("replace(trim(address, '(''\\,)\"'), '''', '')")
@@ -72,3 +93,21 @@ best AS (
 )
 SELECT lic_id, addr_id, full_add, edits, distance_m FROM lic LEFT JOIN (SELECT * FROM best WHERE place = 1) USING (n)
 """
+
+# Every address not on file against every address on file.
+SUGGEST_PROPOSED_ADDRESSES_SQL = f"""
+WITH missing AS (SELECT value FROM ({audits.VALIDATE_PROPOSED_ADDRESSES_SQL}) WHERE "check" = 'address_city'),
+listed AS (
+  SELECT pk, min(addr_id) AS addr_id FROM (SELECT {audits.ADDRESS_PAIR_KEY_SQL} AS pk, addr_id FROM address_points)
+  WHERE pk IS NOT NULL GROUP BY pk
+),
+ranked AS (
+  SELECT value, pk, addr_id, levenshtein(upper(value), upper(pk)) AS edits,
+    row_number() OVER (
+      PARTITION BY value
+      ORDER BY levenshtein(upper(value), upper(pk)), split_part(value, ' ', 1) != split_part(pk, ' ', 1), pk
+    ) AS place
+  FROM missing, listed
+)
+SELECT value, pk, edits, addr_id FROM missing LEFT JOIN (SELECT * FROM ranked WHERE place = 1) USING (value)
+"""

@@ -102,12 +102,12 @@ def inactive_published_licenses(licenses: DataFrame, roster: DataFrame, active:
     return lic.join(statuses, "key").select("lic_id", "license_status").distinct()
 
 
-def address_list_keys(address_points: DataFrame) -> DataFrame:
+def address_list_keys(address_points: DataFrame, *keep: str) -> DataFrame:
     """Address-list keys: ``key`` (full address, apostrophes removed, stripped)
-    and ``pair_key`` (with the address-system city)."""
+    and ``pair_key`` (with the address-system city), after the columns in ``keep``."""
     key = text.strip(text.remove_apostrophes(F.col("full_add")))
     city = text.strip_parenthetical(F.col("add_system"))
-    return address_points.select(key.alias("key"), text.address_city_key(key, city).alias("pair_key"))
+    return address_points.select(*keep, key.alias("key"), text.address_city_key(key, city).alias("pair_key"))
 
 
 def audit_license_addresses(licenses: DataFrame, address_points: DataFrame) -> DataFrame:
@@ -182,7 +182,7 @@ _LIC_ADDRESS = "replace(trim(address, '(''\\,)\"'), '''', '')"
 _LIC_CITY = "trim(city, '(\\,)')"
 _AP_KEY = strip_sql("replace(full_add, '''', '')")
 _AP_CITY = strip_sql(r"regexp_replace(add_system, '\([^(]*$', '')")
-_AP_PAIR = _halve_sql(f"trim(concat_ws(' ', {_AP_KEY}, {_AP_CITY}), '(\\,)\"')")
+ADDRESS_PAIR_KEY_SQL = _halve_sql(f"trim(concat_ws(' ', {_AP_KEY}, {_AP_CITY}), '(\\,)\"')")
 
 
 def _pair_sql(a: str, b: str) -> str:
@@ -225,7 +225,7 @@ SELECT DISTINCT lic.lic_id, st.license_status FROM lic JOIN st USING (k) WHERE s
 
 AUDIT_LICENSE_ADDRESSES_SQL = f"""
 WITH lic AS (SELECT {_LIC_ADDRESS} AS k, {_pair_sql(_LIC_ADDRESS, _LIC_CITY)} AS pk FROM licenses),
-mat AS (SELECT {_AP_KEY} AS k, {_AP_PAIR} AS pk FROM address_points)
+mat AS (SELECT {_AP_KEY} AS k, {ADDRESS_PAIR_KEY_SQL} AS pk FROM address_points)
 SELECT 'address' AS "check", count(*) AS unmatched FROM (SELECT DISTINCT k FROM lic WHERE k IS NOT NULL) l
   WHERE NOT EXISTS (SELECT 1 FROM mat WHERE mat.k = l.k)
 UNION ALL
@@ -241,7 +241,7 @@ _PROPOSALS_CTE = f"""prop AS (
 VALIDATE_PROPOSED_ADDRESSES_SQL = f"""
 WITH {_PROPOSALS_CTE},
 keys AS (SELECT address AS k, {_halve_sql(f"trim({_pair_sql('address', 'city')}, '(\\,)\"')")} AS pk FROM prop),
-mat AS (SELECT {_AP_KEY} AS k, {_AP_PAIR} AS pk FROM address_points)
+mat AS (SELECT {_AP_KEY} AS k, {ADDRESS_PAIR_KEY_SQL} AS pk FROM address_points)
 SELECT DISTINCT 'address' AS "check", k AS value FROM keys WHERE k IS NOT NULL AND NOT EXISTS (SELECT 1 FROM mat WHERE mat.k = keys.k)
 UNION ALL
 SELECT DISTINCT 'address_city', pk FROM keys WHERE pk IS NOT NULL AND NOT EXISTS (SELECT 1 FROM mat WHERE mat.pk = keys.pk)
