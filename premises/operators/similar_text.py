@@ -37,7 +37,7 @@ def _within(asked: DataFrame, listed: DataFrame, most: int) -> DataFrame:
     seen = posted.join(sized_broadcast(cut.select("piece").distinct()), "piece", "left_semi").groupBy("piece").count()
     rarest = Window.partitionBy("asked").orderBy(F.coalesce("count", F.lit(0)), "asked_at")
     picked = cut.join(seen, "piece", "left").withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= most + 1)
-    pairs = posted.join(picked.drop("count", "place"), "piece").where(
+    pairs = posted.join(sized_broadcast(picked.drop("count", "place").checkpoint()), "piece").where(
         (F.abs(F.col("at") - F.col("asked_at")) <= most) & (F.abs(F.length("listed_text") - F.length("asked_text")) <= most)
     )
     return pairs.withColumn("edits", F.levenshtein("asked_text", "listed_text", most)).where("edits >= 0")
