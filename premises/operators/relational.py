@@ -20,10 +20,11 @@ def keep_preferred(df: DataFrame, key: str | list[str], order_by: list[Column])
     ``order_by`` must end with a unique column so the pick is deterministic.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cols = df.columns
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_by)], F.struct(*[F.col(c) for c in cols]).alias("_row"))
+    others = [c for c in df.columns if c not in keys]
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_by)], F.struct(*others).alias("_row"))
     best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    # Keys come from the grouping, so that a join on them needs no further shuffle.
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best._row.{c}").alias(c) for c in df.columns])
 
 
 def missing_keys(left: DataFrame, right: DataFrame, on: str) -> DataFrame:

@@ -18,7 +18,7 @@ from premises.functions.hexcell import hex_cell
 from premises.functions.projection import to_lon_lat
 from premises.operators.relational import keep_preferred
 from premises.sources import tables
-from premises.operators.spatial_join import NearestSpec, nearest_by_layer
+from premises.operators.spatial_join import NearestSpec, nearest_by_layer, sized_broadcast
 from premises.plans import flags
 from premises.plans.layers import (
     BOUNDARY_CELL_M,
@@ -62,7 +62,7 @@ def license_address_keys(licenses: DataFrame) -> DataFrame:
 def with_license_membership(ap: DataFrame, licenses: DataFrame) -> DataFrame:
     """``licensed`` = 'yes' when the full address without apostrophes equals
     a license address key exactly (case-sensitive, city ignored)."""
-    keys = license_address_keys(licenses).withColumn("_hit", F.lit(True))
+    keys = sized_broadcast(license_address_keys(licenses)).withColumn("_hit", F.lit(True))
     keyed = ap.withColumn("_k", text.remove_apostrophes(F.col("full_add")))
     joined = keyed.join(keys, keyed["_k"] == keys["key"], "left")
     return joined.withColumn("licensed", F.when(F.col("_hit"), F.lit("yes")).otherwise(F.lit("no"))).drop(
@@ -102,7 +102,7 @@ def dedup_address_sources(ap: DataFrame, licenses: DataFrame) -> DataFrame:
     return keep_preferred(ranked, "source_uid", preference_order())
 
 
-def with_group_and_flag(ap: DataFrame, boundaries: DataFrame, areas: DataFrame) -> DataFrame:
+def with_group_and_flag(ap: DataFrame, boundaries: DataFrame, areas: DataFrame, key: str = "addr_id") -> DataFrame:
     """``comp_group`` of the zone within 1 m ('' if none) and ``flag``
     'yes'/'no' for a flag area within reach, in one shuffle."""
     specs = [
@@ -111,7 +111,7 @@ def with_group_and_flag(ap: DataFrame, boundaries: DataFrame, areas: DataFrame)
         NearestSpec("_flag", flag_polygons(areas), flags.POINT_FLAG_REACH_M, SITE_CELL_M, ["category"],
                     broadcast_polygons=False),
     ]
-    near = nearest_by_layer(ap, "addr_id", specs)
+    near = nearest_by_layer(ap, key, specs)
     return (
         near.withColumn("comp_group", F.when(F.col("_zone").isNotNull(), F.col("_zone.group_name")).otherwise(F.lit("")))
         .withColumn("flag", text.to_yes_no(F.col("_flag.category")))
@@ -132,19 +132,22 @@ def build_address_table(ap: DataFrame, boundaries: DataFrame, areas: DataFrame,
 
     Rows without a point, street or source id can't be told from unrelated
     ones and are left out; :func:`split_quarantine` gives them with a reason.
+
+    Whole rows are shuffled once, by source id. The later choices and searches
+    work on a few columns and find their rows by that id.
     """
     usable, _ = split_quarantine(ap)
-    base = with_group_and_flag(usable, boundaries, areas)
-    base = base.withColumn("city", system_city(F.col("add_system"), F.col("city")))
-    base = with_labels(base)
-    base = with_license_membership(base, licenses)
-    base = base.withColumn("full_add", text.remove_apostrophes(F.col("full_add")))
-    base = with_address_ids(with_lon_lat(base))
+    # Said again, as otherwise Spark adds it for the join alone and shuffles the rows for both uses.
+    usable = usable.where(F.col("source_uid").isNotNull())
+    raw = [c for c in (*MAT_COLUMNS, "source_uid", "unit_type", "unit_id", "add_system", "point", "cell") if c in ap.columns]
+    base = with_address_ids(with_license_membership(usable.select(*raw), licenses)).drop("unit", "cell")
     per_source = keep_preferred(base, "source_uid", preference_order())
-    slim = per_source.select(*MAT_COLUMNS, "licensed")
-    slim = text.normalize_strings(slim)
-    per_id = keep_preferred(slim, "mat_id", preference_order())
-    return per_id.select(*MAT_COLUMNS)
+    per_id = keep_preferred(per_source.select("source_uid", "licensed", "mat_id", "addr_id", "point"), "mat_id", preference_order())
+    near = with_group_and_flag(per_id.select("source_uid", "point"), boundaries, areas, "source_uid")
+    rows = with_lon_lat(with_labels(per_source.join(near.drop("point"), "source_uid")))
+    rows = rows.withColumn("city", system_city(F.col("add_system"), F.col("city")))
+    rows = rows.withColumn("full_add", text.remove_apostrophes(F.col("full_add")))
+    return text.normalize_strings(rows.select(*MAT_COLUMNS))
 
 
 def address_dedup_report(ap: DataFrame) -> DataFrame:
