@@ -47,11 +47,20 @@ def link_licenses_to_addresses(licenses: DataFrame, address_points: DataFrame, r
     around = F.array(*[F.struct((cell("lx") + i).alias("gx"), (cell("ly") + j).alias("gy")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     places = asked.where(F.col("lx").isNotNull() & F.col("ly").isNotNull()).select("sought", "lx", "ly").distinct()
     places = places.withColumn("cell", F.explode(around)).select("sought", "lx", "ly", "cell.gx", "cell.gy")
-    pairs = places.join(listed.withColumns({"gx": cell("ax"), "gy": cell("ay")}), ["gx", "gy"])
-    distance = F.sqrt((F.col("lx") - F.col("ax")) ** 2 + (F.col("ly") - F.col("ay")) ** 2)
-    near = pairs.withColumn("distance_m", distance).where(F.col("distance_m") <= reach)
-    edits = F.levenshtein("sought", "listed").cast("long").alias("edits")
-    best = near.groupBy("sought", "lx", "ly").agg(F.min(F.struct(edits, "distance_m", "first.addr_id", "first.full_add")).alias("best"))
+    cells = listed.groupBy(cell("ax").alias("gx"), cell("ay").alias("gy")).agg(
+        F.collect_list(F.struct("listed", "ax", "ay", "first.addr_id", "first.full_add")).alias("there")
+    )
+
+    def distance(p: F.Column) -> F.Column:
+        return F.sqrt((F.col("lx") - p["ax"]) ** 2 + (F.col("ly") - p["ay"]) ** 2)
+
+    def scored(p: F.Column) -> F.Column:
+        edits = F.levenshtein("sought", p["listed"]).cast("long")
+        return F.struct(edits.alias("edits"), distance(p).alias("distance_m"), p["addr_id"].alias("addr_id"), p["full_add"].alias("full_add"))
+
+    # The best of a cell is picked within one row, so the pairs of a crowded area are never sorted or held.
+    best_there = F.array_min(F.transform(F.filter("there", lambda p: distance(p) <= reach), scored))
+    best = places.join(cells, ["gx", "gy"]).groupBy("sought", "lx", "ly").agg(F.min(best_there).alias("best"))
     return asked.join(best, ["sought", "lx", "ly"], "left").select(
         "lic_id", "best.addr_id", "best.full_add", "best.edits", "best.distance_m"
     )
