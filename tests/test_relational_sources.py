@@ -82,3 +82,12 @@ def test_read_roster_csv_by_period(spark, scratch):
 def test_flagged_parcel_count(spark):
     df = spark.createDataFrame([(1, True), (2, False), (3, True)], "parcel_id long, flagged boolean")
     assert tuple(flags.flagged_parcel_count(df).collect()[0]) == (3, 2)
+
+
+def test_rows_kept_per_key_are_joined_where_they_are(spark):
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 1, "z")], "k string, o int, v string")
+    kept = rel.keep_preferred(df, "k", [F.col("o")])
+    other = rel.keep_preferred(df.withColumnRenamed("v", "w"), "k", [-F.col("o")]).drop("o")
+    joined = kept.join(other, "k")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert set(map(tuple, joined.collect())) == {("a", 1, "y", "x"), ("b", 1, "z", "z")}
