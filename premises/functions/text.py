@@ -23,14 +23,20 @@ LICENSE_ADDRESS_EDGES = "(',)\""
 LICENSE_CITY_EDGES = "(,)"
 ADDRESS_KEY_EDGES = "(,)\""
 
+# Every character with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def strip(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing Unicode white space.
+
+    Trimming looks at the ends only; a regular expression would search the whole text.
+    """
+    return trim_chars(col, WHITE_SPACE)
 
 
 def is_blank(col: Column | str, blanks: Iterable[str | None] = BLANK_BASIC) -> Column:
@@ -117,7 +123,7 @@ def address_id(cell: Column | str, number: Column | str, unit: Column | str) ->
     """``cell_number_unit``: trailing ``_`` removed, then spaces turned into
     ``_``, then stripped. NULL parts count as ``''``."""
     joined = F.concat_ws("_", F.coalesce(_c(cell), F.lit("")), F.coalesce(_c(number), F.lit("")), F.coalesce(_c(unit), F.lit("")))
-    no_tail = F.regexp_replace(joined, r"_+$", "")
+    no_tail = F.rtrim(joined, F.lit("_"))
     return strip(F.translate(no_tail, " ", "_"))
 
 

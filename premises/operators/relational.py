@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to so many distinct text keys are sent to every task, about 100 bytes each.
+BROADCAST_MAX_KEYS = 2_000_000
+
 
 def keep_preferred(df: DataFrame, key: str | list[str], order_by: list[Column]) -> DataFrame:
     """Keep one row per key: the least by ``order_by`` (ascending; build
@@ -28,10 +31,18 @@ def keep_preferred(df: DataFrame, key: str | list[str], order_by: list[Column])
 
 
 def missing_keys(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """Distinct non-NULL ``on`` values of ``left`` that ``right`` lacks."""
+    """Distinct non-NULL ``on`` values of ``left`` that ``right`` lacks.
+
+    If a count shows those of ``left`` to be few, ``right`` is searched for them
+    where it is read, and only the values found are shuffled.
+    """
+    # Worked out once, inside the generator; a filter on the value itself would do so again.
+    right = right.select(F.explode(F.array(on)).alias(on))
     lk = left.select(on).where(F.col(on).isNotNull()).distinct()
-    rk = right.select(on).where(F.col(on).isNotNull()).distinct()
-    return lk.join(rk, on, "left_anti")
+    rk = right.select(on).where(F.col(on).isNotNull())
+    if lk.count() <= BROADCAST_MAX_KEYS:
+        rk = rk.join(F.broadcast(lk), on, "left_semi")
+    return lk.join(rk.distinct(), on, "left_anti")
 
 
 def diff_keys(wanted: DataFrame, actual: DataFrame, on: str) -> DataFrame:

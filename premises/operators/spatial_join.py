@@ -25,6 +25,8 @@ changes only the work, never the result.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -371,7 +373,11 @@ def polygon_pairs_within(
     if exclude_self is not None:
         cond = cond & (F.col(lp + exclude_self) < F.col(rp + exclude_self))
     cands = joined.where(cond)
-    dist = geo.polygon_distance(F.col(lp + "_edges"), F.col(lp + "rings"), F.col(rp + "_edges"), F.col(rp + "rings"))
+    boxes_meet = reduce(
+        and_,
+        [F.col(f"{one}min_{axis}") <= F.col(f"{other}max_{axis}") for axis in "xy" for one, other in ((lp, rp), (rp, lp))],
+    )
+    dist = geo.polygon_distance(F.col(lp + "_edges"), F.col(lp + "rings"), F.col(rp + "_edges"), F.col(rp + "rings"), boxes_meet)
     keep = [lp + c for c in left.columns if c not in geom] + [rp + c for c in right.columns if c not in geom]
     return (
         cands.select(*keep, F.explode(F.array(dist)).alias("distance_m"))

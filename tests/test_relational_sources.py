@@ -39,6 +39,17 @@ def test_missing_keys_is_distinct(spark):
     assert [r.k for r in rel.missing_keys(left, right, "k").collect()] == ["A"]
 
 
+def test_missing_keys_are_searched_where_the_other_side_is_read(spark, monkeypatch):
+    left = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "k string")
+    right = spark.createDataFrame([("a",), ("c",), ("c",), (None,)], "k string")
+    few = rel.missing_keys(left, right, "k")
+    assert "LeftSemi" in few._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(rel, "BROADCAST_MAX_KEYS", 1)
+    many = rel.missing_keys(left, right, "k")
+    assert "LeftSemi" not in many._jdf.queryExecution().executedPlan().toString()
+    assert [r.k for r in few.collect()] == [r.k for r in many.collect()] == ["b"]
+
+
 def test_keep_preferred_null_keys_form_one_group(spark):
     df = spark.createDataFrame([(None, 2, "b"), (None, 1, "a"), ("x", 5, "c"), ("x", 3, "d")], "k string, o int, v string")
     got = set(map(tuple, rel.keep_preferred(df, "k", [F.col("o")]).collect()))

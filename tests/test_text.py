@@ -17,6 +17,14 @@ def test_strip_removes_unicode_white_space(spark):
     assert _one(spark, text.strip("s"), rows, "s string") == ["a b", "", None, "x"]
 
 
+def test_strip_looks_at_the_ends_only(spark):
+    df = spark.createDataFrame([(c + "a" + c + "b" + c * 2,) for c in text.WHITE_SPACE + "_\u200b"], "s string")
+    stripped = df.select("s", text.strip("s").alias("v"))
+    assert stripped.where(F.col("v") != F.regexp_replace("s", r"(?U)^\s+|\s+$", "")).count() == 0
+    assert stripped.where(F.length("v") == 3).count() == len(text.WHITE_SPACE)
+    assert "regexp" not in stripped._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unit_label_blank_forms_and_double_spaces(spark):
     rows = [("STE", "4"), (None, "None"), (" ", ""), ("APT", None), ("UNIT", "  5"), ("BLDG", "A     B")]
     got = _one(spark, text.unit_label("t", "i"), rows, "t string, i string")
