@@ -16,7 +16,7 @@ from premises.functions import text
 from premises.functions.geometry_sql import strip_sql, utm_inverse_sql
 from premises.functions.hexcell import hex_cell
 from premises.functions.projection import to_lon_lat
-from premises.operators.relational import keep_preferred
+from premises.operators.relational import BROADCAST_MAX_KEYS, keep_preferred
 from premises.sources import tables
 from premises.operators.spatial_join import NearestSpec, nearest_by_layer, sized_broadcast
 from premises.plans import flags
@@ -62,7 +62,7 @@ def license_address_keys(licenses: DataFrame) -> DataFrame:
 def with_license_membership(ap: DataFrame, licenses: DataFrame) -> DataFrame:
     """``licensed`` = 'yes' when the full address without apostrophes equals
     a license address key exactly (case-sensitive, city ignored)."""
-    keys = sized_broadcast(license_address_keys(licenses)).withColumn("_hit", F.lit(True))
+    keys = sized_broadcast(license_address_keys(licenses), BROADCAST_MAX_KEYS).withColumn("_hit", F.lit(True))
     keyed = ap.withColumn("_k", text.remove_apostrophes(F.col("full_add")))
     joined = keyed.join(keys, keyed["_k"] == keys["key"], "left")
     return joined.withColumn("licensed", F.when(F.col("_hit"), F.lit("yes")).otherwise(F.lit("no"))).drop(

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from premises.operators import relational as rel
-from premises.plans import flags
+from premises.plans import addresses, flags
 from premises.sources import files
 
 
@@ -102,3 +102,13 @@ def test_rows_kept_per_key_are_joined_where_they_are(spark):
     joined = kept.join(other, "k")
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
     assert set(map(tuple, joined.collect())) == {("a", 1, "y", "x"), ("b", 1, "z", "z")}
+
+
+def test_license_keys_are_sent_out_if_few(spark, monkeypatch):
+    points = spark.createDataFrame([(1, "1 O'NEIL ST"), (2, "2 ELM ST"), (3, None)], "addr_id int, full_add string")
+    licenses = spark.createDataFrame([("1 O'NEIL ST,",), ("9 ASH ST",), (None,)], "address string")
+    for most, sent in ((2, True), (1, False)):
+        monkeypatch.setattr(addresses, "BROADCAST_MAX_KEYS", most)
+        found = addresses.with_license_membership(points, licenses)
+        assert ("ResolvedHint (strategy=broadcast)" in found._jdf.queryExecution().analyzed().toString()) == sent
+        assert dict(found.select("addr_id", "licensed").collect()) == {1: "yes", 2: "no", 3: "no"}
